@@ -75,7 +75,11 @@ def time_to_seconds(col: Column) -> Column:
     The text is trimmed first. It needs at least three ``:``-separated parts whose first
     three are optionally signed integers; otherwise, or on overflow, the result is NULL.
     """
-    parts = F.split(java_trim(col), ":")
+    return seconds_of_parts(F.split(java_trim(col), ":"))
+
+
+def seconds_of_parts(parts: Column) -> Column:
+    """``h*3600 + m*60 + s`` from the first three parts of a split time; NULL if malformed."""
     h, m, s = (to_long(F.get(parts, i)) for i in range(3))
     return F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
 

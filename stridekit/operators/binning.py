@@ -34,15 +34,16 @@ def speed_limits_minutes(km: Column, speeds: Sequence[int], limits: str) -> list
     return [int_div(k * 60, F.lit(v).cast("bigint")) for v in speeds]
 
 
-def speed_band(km: Column, seconds: Column, speeds: Sequence[int] = SPEEDS_KMH, limits: str = "whole_hours") -> Column:
+def speed_band_of_limits(seconds: Column, limits_minutes: Sequence[Column], closed_last: bool) -> Column:
     """Label ``lo..hi`` (minutes) of the band a finishing time falls in; NULL if dropped.
 
-    The first test that holds wins: ``t > 60*L1`` gives ``L1..+``, ``t > 60*L(i+1)`` gives
-    ``L(i+1)..Li``, and the last band ``0..Ln`` takes ``t < 60*Ln`` (``whole_hours``) or
-    ``t <= 60*Ln`` (``exact``, which drops nothing).
+    ``limits_minutes`` decrease (slowest speed first). The first test that holds wins:
+    ``t > 60*L1`` gives ``L1..+``, ``t > 60*L(i+1)`` gives ``L(i+1)..Li``, and the last band
+    ``0..Ln`` takes ``t < 60*Ln``, or ``t <= 60*Ln`` when ``closed_last``.
     """
-    lims = speed_limits_minutes(km, speeds, limits)
     t = seconds.cast("bigint")
+    lims = list(limits_minutes)
+
     def label(lo: Column, hi: Column) -> Column:
         return F.concat(lo.cast("string"), F.lit(".."), hi)
 
@@ -50,10 +51,23 @@ def speed_band(km: Column, seconds: Column, speeds: Sequence[int] = SPEEDS_KMH,
     for upper, lower in zip(lims, lims[1:]):
         expr = expr.when(t > lower * 60, label(lower, upper.cast("string")))
     last = lims[-1]
-    closing = (t <= last * 60) if limits == "exact" else (t < last * 60)
+    closing = (t <= last * 60) if closed_last else (t < last * 60)
     return expr.when(closing, label(F.lit(0), last.cast("string")))
 
 
+def with_speed_band(df, km: str, seconds: str, speeds: Sequence[int] = SPEEDS_KMH, limits: str = "whole_hours", out: str = "band"):
+    """Add the speed band of each row (see ``speed_band_of_limits``).
+
+    The limits are computed in their own projection first, so the band expression works on
+    plain columns and stays small enough for whole-stage code generation.
+    """
+    lims = speed_limits_minutes(F.col(km), speeds, limits)
+    names = [f"_limit{i}" for i in range(len(lims))]
+    staged = df.select("*", *[c.alias(n) for c, n in zip(lims, names)])
+    band = speed_band_of_limits(F.col(seconds), [F.col(n) for n in names], closed_last=(limits == "exact"))
+    return staged.select(*df.columns, band.alias(out))
+
+
 def decade_bounds(x: Column) -> tuple[Column, Column]:
     """``(lo, hi)`` of the decade of ``x``: ``10^(d-1), 10^d`` for d digits; ``0, 0`` for 0."""
     digits = F.length(x.cast("string"))

@@ -49,7 +49,8 @@ def radius_profile_of(points_df: DataFrame, radii=PROFILE_RADII) -> DataFrame:
         idx = idx.when(d2 <= F.lit(r * r), F.lit(i))
     counts = points_df.select(idx.alias("i")).groupBy("i").agg(F.count(F.lit(1)).alias("n"))
     spark = points_df.sparkSession
-    grid = spark.createDataFrame([(i, r) for i, r in enumerate(radii)], "i int, r double")
+    values = F.array(*[F.lit(r) for r in radii])
+    grid = spark.range(len(radii)).select(F.col("id").cast("int").alias("i"), F.get(values, F.col("id")).alias("r"))
     total = counts.select(F.sum("n")).scalar()
     inner = counts.where(F.col("i").isNotNull())
     joined = grid.join(inner, "i", "left").select("i", "r", F.coalesce(F.col("n"), F.lit(0)).alias("n"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stridekit.functions.categories import category_tail, category_word
 from stridekit.functions.text import java_trim
-from stridekit.operators.binning import SPEEDS_KMH, speed_band
+from stridekit.operators.binning import SPEEDS_KMH, with_speed_band
 from stridekit.operators.numbering import number_small
 from stridekit.operators.ranking import top_k
 from stridekit.operators.standings import cohort_counts, cumulative_from_top, place_from_fraction, value_at_place
@@ -191,10 +191,9 @@ def speed_histogram_of(results: DataFrame, speeds=SPEEDS_KMH, limits: str = "who
     rows = results.where(
         F.col("category").isNotNull() & F.col("distance_km").isNotNull() & F.col("time_s").isNotNull()
     )
-    band = speed_band(F.col("distance_km"), F.col("time_s"), speeds, limits)
+    banded = with_speed_band(rows.select("category", "distance", "distance_km", "time_s"), "distance_km", "time_s", speeds, limits)
     return (
-        rows.select("category", "distance", band.alias("band"))
-        .where(F.col("band").isNotNull())
+        banded.where(F.col("band").isNotNull())
         .groupBy("category", "distance", "band")
         .agg(F.count(F.lit(1)).alias("participants"))
     )

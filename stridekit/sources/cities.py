@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.functions.text import to_long
+from stridekit.operators.projection import select_where
 from stridekit.sources.tables import read_table
 
 
@@ -16,16 +17,11 @@ def parse_city_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     later fields and the row is judged on the shifted field. The header (``Population``)
     and empty or non-numeric populations give no row.
     """
-    fields = F.split(F.col(line_col), ",")
-    country, city, pop_text = F.get(fields, 0), F.get(fields, 1), F.get(fields, 4)
-    population = to_long(pop_text)
-    return lines.select(
-        country.alias("country"), city.alias("city"), population.alias("population")
-    ).where(
-        (F.col("country") != "")
-        & (F.col("city") != "")
-        & F.col("population").isNotNull()
-    )
+    split = lines.select(F.split(F.col(line_col), ",").alias("_f"))
+    fields = split.select(*[F.get(F.col("_f"), i).alias(n) for i, n in ((0, "country"), (1, "city"), (4, "_pop"))])
+    typed = fields.select("country", "city", to_long(F.col("_pop")).alias("population"))
+    valid = (F.col("country") != "") & (F.col("city") != "") & F.col("population").isNotNull()
+    return select_where(typed, valid, F.col("country"), F.col("city"), F.col("population"))
 
 
 def read_cities(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stridekit.functions.categories import category_token
 from stridekit.functions.text import java_trim, strip_trailing_separators
-from stridekit.functions.times import time_to_seconds
+from stridekit.functions.times import seconds_of_parts
+from stridekit.operators.projection import select_where
 from stridekit.sources.tables import read_table
 
 RESULT_FIELDS = ("city", "year", "distance", "time", "category_raw", "rank_raw", "name", "club")
@@ -25,22 +26,29 @@ def parse_result_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     one is ``''``; lines without any non-empty field are dropped. ``time`` loses the tab
     the text layout puts in front of it. Derived columns: ``time_s`` (seconds),
     ``distance_km`` (numeric distance) and ``category`` (the category word).
+
+    The line is split once, the time once, and the typed row is emitted by a generator,
+    so filters on the derived columns never repeat the parsing.
     """
     stripped = strip_trailing_separators(F.col(line_col), ";")
-    fields = F.split(stripped, ";")
-    parsed = lines.where(stripped != "").select(
-        *[F.get(fields, i).alias(name) for i, name in enumerate(RESULT_FIELDS)]
-    )
-    return parsed.select(
-        "city",
-        "year",
-        "distance",
-        java_trim(F.col("time")).alias("time"),
-        "category_raw",
-        "rank_raw",
-        "name",
-        "club",
-        time_to_seconds(F.col("time")).alias("time_s"),
+    split = lines.select((stripped != "").alias("_ok"), F.split(stripped, ";").alias("_f"))
+    fields = split.select(
+        "_ok",
+        *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(RESULT_FIELDS)],
+    ).select("*", java_trim(F.col("time")).alias("_time"))
+    timed = fields.select("*", F.split(F.col("_time"), ":").alias("_parts"))
+    return select_where(
+        timed,
+        F.col("_ok"),
+        F.col("city"),
+        F.col("year"),
+        F.col("distance"),
+        F.col("_time").alias("time"),
+        F.col("category_raw"),
+        F.col("rank_raw"),
+        F.col("name"),
+        F.col("club"),
+        seconds_of_parts(F.col("_parts")).alias("time_s"),
         distance_km(F.col("distance")).alias("distance_km"),
         category_token(F.col("category_raw")).alias("category"),
     )
