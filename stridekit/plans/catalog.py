@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from stridekit.plans import cities, cleaning, files, jobs, points, prediction, races, results, texts
+from stridekit.streaming import incremental
+from stridekit.streaming import jobs as streams
 
 QUERIES = {
     "clean_and_top_races": jobs.clean_and_top_races,
@@ -69,4 +71,9 @@ QUERIES = {
     "approx_population_quantiles": cities.approx_population_quantiles,
     "share_within_radius": points.share_within_radius,
     "radius_profile": points.radius_profile,
+    "stream_clean_race_files": streams.stream_clean_race_files,
+    "stream_race_participation": streams.stream_race_participation,
+    "stream_top_races": streams.stream_top_races,
+    "stream_share_within_radius": streams.stream_share_within_radius,
+    "incremental_clean_upsert": incremental.incremental_clean_upsert,
 }
