@@ -31,6 +31,20 @@ def contains_category(col: Column) -> Column:
     return col.rlike(_ALTERNATION)
 
 
+_CATEGORY_FIELD = r"[^;]*(?:" + _ALTERNATION + r")[^;]*"
+
+
+def last_category_field(upper_fields_text: Column) -> Column:
+    """The last field of an upper-cased ``;``-joined text containing a category word."""
+    found = F.regexp_extract_all(upper_fields_text, F.lit(r"(?:\A|;)(" + _CATEGORY_FIELD + ")"), 1)
+    return F.try_element_at(found, F.lit(-1))
+
+
+def without_category_fields(upper_fields_text: Column) -> Column:
+    """The upper-cased ``;``-joined text with every field containing a category word emptied."""
+    return F.regexp_replace(upper_fields_text, r"(?<=\A|;)" + _CATEGORY_FIELD, "")
+
+
 def category_word(col: Column) -> Column:
     """First space-separated word equal to a category word, case-sensitive; else NULL."""
     word = F.regexp_extract(col, _WORD_PATTERN, 1)

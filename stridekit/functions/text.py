@@ -55,3 +55,8 @@ def is_integer_text(col: Column) -> Column:
 def to_long(col: Column) -> Column:
     """Parse an optionally signed base-10 integer into bigint; NULL if malformed or too big."""
     return F.when(is_integer_text(col), col.try_cast("bigint"))
+
+
+def last_field(col: Column, sep: str = ";") -> Column:
+    """The last non-empty field of a separated text (``''`` when there is none)."""
+    return F.substring_index(strip_trailing_separators(col, sep), sep, -1)

@@ -38,6 +38,37 @@ SHORT_TIME_PATTERN = (
 )
 
 
+def _field_token_pattern(short_times: bool) -> str:
+    """A time token as a ``;``-separated field of a line, before trimming.
+
+    Same shapes as ``TIME_PATTERN`` with two changes for matching inside the line: no part
+    may cross a ``;``, and the token's last character is above U+0020 (what trimming
+    leaves), with any characters up to U+0020 around it belonging to the field.
+    """
+    s = r"[^ \t\n\x0B\f\r;]"
+    last = r"[^\x00-\x20;]"
+    d = DIGIT
+    shapes = [
+        d + "{1,2}" + s + d + "{2}" + s + d + "{2}" + last + "?",
+        d + "{1,2}" + s + d + "{2}" + s + s + d + "{2}" + last,
+        d + "{1,2}" + s + s + d + "{2}" + s + d + "{2}",
+    ]
+    if short_times:
+        shapes += [d + "{2}" + s + d + "{2}" + last + "?", d + "{2}" + s + s + d + "{2}" + last]
+    return r"[\x00-\x20]*(" + "|".join(f"(?:{x})" for x in shapes) + r")[\x00-\x20]*(?=;|\z)"
+
+
+def last_time_field(fields_text: Column, short_times: bool = False) -> Column:
+    """The trimmed last field of a ``;``-joined text that is a time token; NULL if none."""
+    found = F.regexp_extract_all(fields_text, F.lit(r"(?:\A|;)" + _field_token_pattern(short_times)), 1)
+    return F.try_element_at(found, F.lit(-1))
+
+
+def without_time_fields(fields_text: Column, short_times: bool = False) -> Column:
+    """The ``;``-joined text with every time-token field emptied."""
+    return F.regexp_replace(fields_text, r"(?<=\A|;)" + _field_token_pattern(short_times), "")
+
+
 def is_time_token(col: Column, short_times: bool = False) -> Column:
     """True when the (already trimmed) text is a time token."""
     test = col.rlike(TIME_PATTERN)

@@ -19,41 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.functions.categories import contains_category
+from stridekit.functions.categories import last_category_field, without_category_fields
 from stridekit.functions.race_keys import race_key
-from stridekit.functions.text import java_split, java_trim
-from stridekit.functions.times import is_time_token, normalize_time
+from stridekit.functions.text import java_split, java_trim, last_field
+from stridekit.functions.times import is_time_token, last_time_field, normalize_time, without_time_fields
 from stridekit.sources.raw_files import read_race_files
 from stridekit.sources.tables import spread_rows
 
 CLEAN_COLUMNS = ("city", "year", "distance", "time", "category_raw", "rank_raw", "name", "club")
 FIELD_COLUMNS = ("rank_raw", "name", "category_raw", "time", "club")
 
-def _classify_fields(rest: Column, short_times: bool) -> Column:
-    """Fold the fields after the name into ``(cat, tok, club)``; later fields win.
-
-    One pass over the array: each field is trimmed and tested once, and an empty field
-    leaves the accumulator unchanged.
-    """
-
-    def step(acc: Column, x: Column) -> Column:
-        t = java_trim(x)
-        up = F.upper(t)
-        as_cat = F.struct(up.alias("cat"), acc["tok"].alias("tok"), acc["club"].alias("club"))
-        as_time = F.struct(acc["cat"].alias("cat"), t.alias("tok"), acc["club"].alias("club"))
-        as_club = F.struct(acc["cat"].alias("cat"), acc["tok"].alias("tok"), up.alias("club"))
-        return (
-            F.when(x == "", acc)
-            .when(contains_category(up), as_cat)
-            .when(is_time_token(t, short_times), as_time)
-            .otherwise(as_club)
-        )
-
-    nothing = F.lit(None).cast("string")
-    start = F.struct(nothing.alias("cat"), nothing.alias("tok"), nothing.alias("club"))
-    return F.aggregate(rest, start, step)
-
-
 def with_line_values(df: DataFrame, short_times: bool = False, line_col: str = "line") -> DataFrame:
     """Add the five values the cleaning rules read from a raw line:
     ``rank_raw, name, category_raw, time, club``.
@@ -63,9 +38,12 @@ def with_line_values(df: DataFrame, short_times: bool = False, line_col: str = "
     field 2, and the others start at field 3. Values never set are ``''``; a line with one
     field or none only has a rank.
 
-    The work is staged in three projections (split, fold, derive). Catalyst keeps an
-    expensive column that is used several times as its own projection, so the split and
-    the fold run once per line instead of once per value derived from them.
+    The fields after the name are rejoined with ``;`` and read with regular expressions,
+    all compiled code: the category is the last field containing a category word, the
+    time the last field that is a time token (a token has no run of five letters, so it
+    never contains a category word), and the club the last non-empty field left once
+    category and time fields are emptied. The work is staged in projections so that
+    Catalyst keeps each expensive column (split, rejoined text) computed once per line.
     """
     base = df.columns
     split = df.select(*base, java_split(F.col(line_col), ";").alias("_fields"))
@@ -83,20 +61,28 @@ def with_line_values(df: DataFrame, short_times: bool = False, line_col: str = "
         .when(joined, F.slice(fields, 3, n))
         .otherwise(F.slice(fields, 4, n))
     )
-    folded = split.select(
+    joined_rest = split.select(
         *base,
         F.coalesce(F.get(fields, 0), F.lit("")).alias("rank_raw"),
         name.alias("name"),
-        _classify_fields(rest, short_times).alias("_found"),
+        F.array_join(rest, ";").alias("_rest"),
+    )
+    rest_text = F.col("_rest")
+    found = joined_rest.select(
+        *base,
+        "rank_raw",
+        "name",
+        last_category_field(F.upper(rest_text)).alias("_cat"),
+        last_time_field(rest_text, short_times).alias("_tok"),
+        last_field(without_category_fields(F.upper(without_time_fields(rest_text, short_times)))).alias("_club"),
     )
-    found = F.col("_found")
-    return folded.select(
+    return found.select(
         *base,
         "rank_raw",
         "name",
-        F.coalesce(found["cat"], F.lit("")).alias("category_raw"),
-        F.coalesce(normalize_time(found["tok"]), F.lit("")).alias("time"),
-        F.coalesce(found["club"], F.lit("")).alias("club"),
+        F.coalesce(java_trim(F.col("_cat")), F.lit("")).alias("category_raw"),
+        F.coalesce(normalize_time(F.col("_tok")), F.lit("")).alias("time"),
+        java_trim(F.col("_club")).alias("club"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,12 +21,14 @@ def spread_rows(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
 
     A table stored as one file with one row group is read by a single task; the cleaning
-    rules are CPU-bound, so such an input is round-robin repartitioned first. A large
-    table already has at least as many splits as cores and is left untouched (no shuffle).
+    rules are CPU-bound, so such an input is hash-partitioned on all its columns first
+    (no pre-sort, unlike round-robin, and the same rows land in the same partition on a
+    retry). A large table already has at least as many splits as cores and is left
+    untouched (no shuffle).
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *[F.col(c) for c in df.columns])
