@@ -109,9 +109,15 @@ def city_log_histogram_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def top_cities(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most populous distinct (country, city, population) rows; ties go to the
     greater ``country,city`` text."""
+    return top_city_rows(read_cities(spark, tables_dir), k)
+
+
+def top_city_rows(valid_rows: DataFrame, k: int = 10) -> DataFrame:
+    """Global top-k of distinct valid rows: a sort with a limit (``TakeOrderedAndProject``
+    keeps k rows per task), then numbering of the k rows."""
     if not isinstance(k, int) or isinstance(k, bool):
         raise ValueError("k must be an integer")
-    rows = read_cities(spark, tables_dir).distinct()
+    rows = valid_rows.distinct()
     order = [F.col("population").desc(), F.concat_ws(",", "country", "city").desc()]
     top = rows.orderBy(*order).limit(max(k, 0))
     ranked = number_small(top, order, "position")
@@ -127,9 +133,14 @@ def country_population(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_cities_per_country(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k most populous de-duplicated cities of each country (ties by city name)."""
+    return top_cities_by_country(city_population(spark, tables_dir), k)
+
+
+def top_cities_by_country(cities: DataFrame, k: int = 5) -> DataFrame:
+    """Per country the k most populous cities; ``row_number() <= k`` gets a per-partition
+    group limit before the shuffle, so a country holding most cities is cut early."""
     if not isinstance(k, int) or isinstance(k, bool):
         raise ValueError("k must be an integer")
-    cities = city_population(spark, tables_dir)
     w = Window.partitionBy("country").orderBy(F.col("population").desc(), F.col("city").asc())
     ranked = cities.withColumn("position", F.row_number().over(w))
     kept = ranked.where(F.col("position") <= F.lit(k)) if k > 0 else ranked.where(F.lit(False))
@@ -138,7 +149,11 @@ def top_cities_per_country(spark: SparkSession, tables_dir: str, k: int = 5) ->
 
 def conflicting_city_populations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities listed more than once with different populations."""
-    rows = read_cities(spark, tables_dir)
+    return conflicts(read_cities(spark, tables_dir))
+
+
+def conflicts(rows: DataFrame) -> DataFrame:
+    """Cities with at least two distinct population values among their valid rows."""
     return rows.groupBy(*CITY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("population").alias("values"),

@@ -117,16 +117,21 @@ def predict_time(
     next_distance: str = "21",
 ) -> DataFrame:
     """Predict a runner's time at ``next_distance`` from their time at ``prev_distance``."""
+    return predict_one(read_results(spark, tables_dir), category, prev_distance, prev_time, next_distance)
+
+
+def predict_one(results: DataFrame, category: str, prev_distance: str, prev_time: str, next_distance: str) -> DataFrame:
+    """One prediction over a table of typed results (one row, or none)."""
     for v, n in ((category, "category"), (prev_distance, "prev_distance"), (next_distance, "next_distance")):
         _require(v, n)
     seconds = time_param_seconds(_require(prev_time, "prev_time"))
-    keys = spark.range(1).select(
+    keys = results.sparkSession.range(1).select(
         F.upper(F.lit(category)).alias("category"),
         F.lit(prev_distance).alias("prev_distance"),
         F.lit(seconds).cast("bigint").alias("prev_time_s"),
         F.lit(next_distance).alias("next_distance"),
     )
-    answers = predict(keys, cohort_table(read_results(spark, tables_dir)))
+    answers = predict(keys, cohort_table(results))
     return answers.select("pct", "category", F.col("next_distance").alias("distance"), "time_s")
 
 
@@ -134,8 +139,13 @@ def runner_standing(
     spark: SparkSession, tables_dir: str, category: str = "SENIOR", distance: str = "10", time: str = "00:45:00"
 ) -> DataFrame:
     """Share of a cohort's results as slow as or slower than ``time``."""
+    return standing_of(read_results(spark, tables_dir), category, distance, time)
+
+
+def standing_of(results: DataFrame, category: str, distance: str, time: str) -> DataFrame:
+    """Standing of one time in one cohort of a table of typed results."""
     seconds = time_param_seconds(time)
-    rows = cohort_rows(read_results(spark, tables_dir)).where(
+    rows = cohort_rows(results).where(
         (F.col("category") == F.upper(F.lit(category))) & (F.col("distance") == F.lit(distance))
     )
     agg = rows.agg(
@@ -154,12 +164,17 @@ def time_at_standing(
     spark: SparkSession, tables_dir: str, category: str = "SENIOR", distance: str = "21", slower: int = 3, total: int = 4
 ) -> DataFrame:
     """The time at place ``floor(m * slower / total)`` from the slowest of a cohort."""
+    return time_at_standing_of(read_results(spark, tables_dir), category, distance, slower, total)
+
+
+def time_at_standing_of(results: DataFrame, category: str, distance: str, slower: int, total: int) -> DataFrame:
+    """The time at place ``floor(m * slower / total)`` from the slowest, over typed results."""
     for v in (slower, total):
         if not isinstance(v, int) or isinstance(v, bool):
             raise ValueError("slower and total must be integers")
     if not (total > 0 and 0 <= slower <= total):
         raise ValueError("need 0 <= slower <= total and total > 0")
-    results = read_results(spark, tables_dir).where(
+    results = results.where(
         (F.col("category") == F.upper(F.lit(category))) & (F.col("distance") == F.lit(distance))
     )
     cum = cohort_table(results)

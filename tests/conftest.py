@@ -23,3 +23,17 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def tables_from_rows(spark, tmp_path):
+    """Write small tables as Parquet files in a fresh folder and return the folder."""
+
+    def make(**tables):
+        for name, lines in tables.items():
+            spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.parquet(
+                str(tmp_path / f"{name}.parquet")
+            )
+        return str(tmp_path)
+
+    return make
