@@ -117,7 +117,8 @@ def clean_results(raw: DataFrame, short_times: bool = False, keep: tuple[str, ..
     emitted by a generator rather than a filter: a filter would be pushed below the field
     extraction and repeat the per-field work for every condition it tests.
     """
-    fielded = with_line_fields(spread_rows(raw), short_times)
+    needed = ["file_name", "line", *[c for c in keep if c not in ("file_name", "line")]]
+    fielded = with_line_fields(spread_rows(raw.select(*needed)), short_times)
     out = F.struct(*[F.col(c) for c in (*keep, *CLEAN_COLUMNS)])
     return fielded.select(F.inline(F.when(rejection_reason().isNull(), F.array(out))))
 
@@ -141,7 +142,7 @@ def raw_result_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_lines(raw: DataFrame, short_times: bool = False) -> DataFrame:
     """The lines the cleaning job drops, with ``reason`` (emitted by a generator, as in
     ``clean_results``)."""
-    fielded = with_line_fields(spread_rows(raw), short_times)
+    fielded = with_line_fields(spread_rows(raw.select("file_name", "line")), short_times)
     reason = rejection_reason()
     out = F.struct(F.col("file_name"), F.col("line"), reason.alias("reason"))
     return fielded.select(F.inline(F.when(reason.isNotNull(), F.array(out))))
