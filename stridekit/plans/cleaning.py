@@ -185,7 +185,8 @@ def race_file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_tokens(raw: DataFrame, short_times: bool = False) -> DataFrame:
     """Every distinct time token of the raw lines with its normalised form."""
-    tokens = raw.select(F.explode(F.split(F.col("line"), ";")).alias("f")).select(java_trim(F.col("f")).alias("token"))
+    lines = spread_rows(raw.select("line"))
+    tokens = lines.select(F.explode(F.split(F.col("line"), ";")).alias("f")).select(java_trim(F.col("f")).alias("token"))
     distinct = tokens.where(is_time_token(F.col("token"), short_times)).distinct()
     return distinct.select("token", normalize_time(F.col("token")).alias("time"))
 

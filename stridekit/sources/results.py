@@ -9,7 +9,7 @@ from stridekit.functions.categories import category_token
 from stridekit.functions.text import java_trim, strip_trailing_separators
 from stridekit.functions.times import seconds_of_parts
 from stridekit.operators.projection import select_where
-from stridekit.sources.tables import read_table
+from stridekit.sources.tables import read_table, spread_rows
 
 RESULT_FIELDS = ("city", "year", "distance", "time", "category_raw", "rank_raw", "name", "club")
 
@@ -56,7 +56,7 @@ def parse_result_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def read_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``result_lines`` table as typed rows."""
-    return parse_result_lines(read_table(spark, tables_dir, "result_lines"))
+    return parse_result_lines(spread_rows(read_table(spark, tables_dir, "result_lines")))
 
 
 def read_result_text(spark: SparkSession, path: str) -> DataFrame:

@@ -12,23 +12,40 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Column types of the input tables. Declaring them spares every read a pass over the
+# Parquet footers to infer the schema.
+TABLE_SCHEMAS = {
+    "race_files": "file_name string, file_modified timestamp, line string",
+    "result_lines": "line string",
+    "city_lines": "line string",
+    "points": "id bigint, x double, y double",
+    "prediction_requests": "request_id bigint, category string, prev_distance string, prev_time string, next_distance string",
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
 
-    A table stored as one file with one row group is read by a single task; the cleaning
-    rules are CPU-bound, so such an input is hash-partitioned on all its columns first
-    (no pre-sort, unlike round-robin, and the same rows land in the same partition on a
-    retry). A large table already has at least as many splits as cores and is left
-    untouched (no shuffle).
+    A table stored as one file with one row group is read by a single task; the parsing
+    rules are CPU-bound, so such an input is hash-partitioned on a per-row id first. The id
+    is unique, so even a line repeated across a third of the table is spread evenly (a hash
+    of the columns would send all copies to one task); it depends only on the row's place
+    in its input split, so a retried task sends every row where it went before; and unlike
+    round-robin it needs no local sort. A large table already has at least as many splits
+    as cores and is left untouched (no shuffle).
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *[F.col(c) for c in df.columns])
+    tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
+    return tagged.repartition(cores, "_row_id").drop("_row_id")
