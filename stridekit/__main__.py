@@ -3,7 +3,10 @@
 Commands:
     clean INPUT OUTPUT                 clean every raw result file of INPUT into OUTPUT/clean
     top-races INPUT OUTPUT K           clean, then write the K best-attended races per distance
+    cleaned-text INPUT OUTPUT          clean, then write the cleaned lines as text in race-key order
+    cities INPUT OUTPUT                one text line per city from city list files; prints the counters
     query NAME TABLES OUTPUT [k=v ...] run a named query over a folder of tables, write Parquet
+    report NAME TABLES OUTPUT [k=v ...] the same, written as the query's ordered text lines
     list                               list the named queries
 
 Add --local to run on this machine instead of the session of spark-submit.
@@ -17,7 +20,14 @@ import sys
 from pyspark.sql import SparkSession
 
 from stridekit.plans.catalog import QUERIES
-from stridekit.plans.jobs import parse_k, run_clean, run_clean_and_top_races
+from stridekit.plans.jobs import (
+    parse_k,
+    run_city_population,
+    run_clean,
+    run_clean_and_top_races,
+    run_cleaned_text,
+    run_report,
+)
 from stridekit.session import local_session
 
 
@@ -46,6 +56,14 @@ def main(argv: list[str]) -> int:
         run_clean(spark, args[0], args[1])
     elif cmd == "top-races" and len(args) == 3:
         run_clean_and_top_races(spark, args[0], args[1], args[2])
+    elif cmd == "cleaned-text" and len(args) == 2:
+        run_cleaned_text(spark, args[0], args[1])
+    elif cmd == "cities" and len(args) == 2:
+        print(run_city_population(spark, args[0], args[1]))
+    elif cmd == "report" and len(args) >= 3:
+        fn = QUERIES[args[0]]
+        kwargs = {k: _param(fn, k, v) for k, v in (a.split("=", 1) for a in args[3:])}
+        run_report(spark, args[0], args[1], args[2], **kwargs)
     elif cmd == "query" and len(args) >= 3:
         fn = QUERIES[args[0]]
         params = dict(a.split("=", 1) for a in args[3:])

@@ -8,14 +8,39 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results
+
+from stridekit.plans import layouts
+from stridekit.plans.cities import deduplicate
+from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results, rejected_lines
 from stridekit.plans.races import participation, rank_races
+from stridekit.plans.texts import cleaned_lines
+from stridekit.sources.cities import read_city_text
 from stridekit.sources.raw_files import read_race_files, read_raw_results
 from stridekit.sources.text_sink import write_grouped, write_lines
 
+# Queries that have a text layout, and the function making their lines.
+REPORT_LAYOUTS = {
+    "race_participation": layouts.race_count_lines,
+    "race_participation_by_category": layouts.race_count_lines,
+    "top_races": layouts.race_ranking_lines,
+    "top_races_by_category": layouts.race_ranking_lines,
+    "top_races_ties_keep": layouts.race_ranking_lines,
+    "clean_and_top_races": layouts.race_ranking_lines,
+    "top_performances": layouts.performance_ranking_lines,
+    "top_performances_by_category": layouts.performance_ranking_lines,
+    "top_performances_per_category": layouts.performance_ranking_lines,
+    "top_performances_ties_break": layouts.performance_ranking_lines,
+    "top_performances_ties_keep": layouts.performance_ranking_lines,
+    "top_clubs": layouts.club_ranking_lines,
+    "top_clubs_ties_keep": layouts.club_ranking_lines,
+    "predict_time": layouts.prediction_lines,
+    "city_population": layouts.city_population_lines,
+    "city_log_histogram": layouts.decade_lines,
+}
+
 
 def parse_k(value) -> int:
     """``k`` from a command-line or API value; anything but an integer is rejected."""
@@ -54,8 +79,46 @@ def write_clean_table(clean: DataFrame, output: str) -> None:
 
 
 def run_clean(spark: SparkSession, input_folder: str, output_folder: str) -> None:
-    """Clean every raw file of ``input_folder`` into ``output_folder/clean``."""
-    write_clean_table(clean_results(read_raw_results(spark, input_folder)), os.path.join(output_folder, "clean"))
+    """Clean every raw file of ``input_folder`` into ``output_folder/clean`` and put the
+    dropped lines, with their reason, in the quarantine table ``output_folder/rejected``."""
+    raw = read_raw_results(spark, input_folder)
+    write_clean_table(clean_results(raw), os.path.join(output_folder, "clean"))
+    rejected_lines(raw).write.mode("overwrite").parquet(os.path.join(output_folder, "rejected"))
+
+
+def run_cleaned_text(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    """Clean the raw files and write the cleaned lines as text files in race-key order
+    (rows of one race follow each other)."""
+    lines = cleaned_lines(clean_results(read_raw_results(spark, input_folder)))
+    write_lines(lines, os.path.join(output_folder, "cleaned_text"), order=["line_no"])
+
+
+def run_report(spark: SparkSession, query: str, tables_dir: str, output: str, **params) -> None:
+    """Run a query over a folder of tables and write its text layout as ordered lines."""
+    from stridekit.plans.catalog import QUERIES
+
+    make_lines = REPORT_LAYOUTS[query]
+    lines = make_lines(QUERIES[query](spark, tables_dir, **params))
+    write_lines(lines, output, order=layouts.ordered(lines))
+
+
+def run_city_population(spark: SparkSession, input_folder: str, output_folder: str) -> dict:
+    """Write one ``country,city<TAB>population`` line per city from city list text files
+    and return the counters, gathered by observations while the lines are written (no
+    second pass over the data)."""
+    rows = read_city_text(spark, input_folder)
+    rows_seen = Observation("valid_rows")
+    totals = Observation("city_totals")
+    cities = deduplicate(rows.observe(rows_seen, F.count(F.lit(1)).alias("nb_cities")))
+    counted = cities.observe(
+        totals, F.count(F.lit(1)).alias("nb_pop"), F.coalesce(F.sum("population"), F.lit(0)).alias("total_pop")
+    )
+    lines = layouts.city_population_lines(counted)
+    # Sorted inside each file only: a global sort would sample the rows in an extra job
+    # and count them twice in the observation.
+    path = os.path.join(output_folder, "city_population")
+    lines.sortWithinPartitions("_order").select("line").write.mode("overwrite").text(path)
+    return {**rows_seen.get, **totals.get}
 
 
 def run_clean_and_top_races(spark: SparkSession, input_folder: str, output_folder: str, k) -> None:

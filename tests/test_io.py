@@ -100,3 +100,41 @@ def test_report_is_one_file(spark, tmp_path):
     assert len(parts) == 1
     with open(os.path.join(out, parts[0])) as f:
         assert f.read().splitlines() == ["a", "b"]
+
+
+def test_reports_of_rankings(spark, sf001, tmp_path):
+    from stridekit.plans.jobs import REPORT_LAYOUTS, run_report
+
+    for name in REPORT_LAYOUTS:
+        out = str(tmp_path / name)
+        run_report(spark, name, sf001, out)
+        assert spark.read.text(out).count() > 0
+    out = str(tmp_path / "clubs")
+    run_report(spark, "top_clubs", sf001, out, k=3)
+    lines = [r[0] for r in spark.read.text(out).collect()]
+    assert [x.split("\t")[0] for x in lines] == ["1", "2", "3"]
+
+
+def test_city_population_job_reports_counters(spark, tmp_path):
+    from stridekit.plans.jobs import run_city_population
+
+    folder = tmp_path / "cities"
+    folder.mkdir()
+    # Invented city list lines.
+    (folder / "part.csv").write_text(
+        "Country,City,Name,Region,Population,Lat,Lon\naa,alpha,Alpha,01,250,0,0\naa,alpha,Alpha,02,120,0,0\n"
+        "aa,beta,Beta,01,401,0,0\nbb,gamma,Gamma,01,1000,0,0\nbb,delta,Delta,01,,0,0\nbb,zeta,Zeta,01,0,0,0\n"
+    )
+    counters = run_city_population(spark, str(folder), str(tmp_path / "out"))
+    assert counters == {"nb_cities": 5, "nb_pop": 4, "total_pop": 1651}
+    lines = sorted(r[0] for r in spark.read.text(str(tmp_path / "out" / "city_population")).collect())
+    assert lines == ["aa,alpha\t250", "aa,beta\t401", "bb,gamma\t1000", "bb,zeta\t0"]
+
+
+def test_cleaned_text_job(spark, tmp_path):
+    from stridekit.plans.jobs import run_cleaned_text
+
+    folder = make_folder(str(tmp_path / "raw"))
+    run_cleaned_text(spark, folder, str(tmp_path / "out"))
+    lines = [r[0] for r in spark.read.text(str(tmp_path / "out" / "cleaned_text")).collect()]
+    assert len(lines) == 4 and all(line.endswith(";") and ";\t" in line for line in lines)
