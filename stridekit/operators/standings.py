@@ -38,6 +38,18 @@ def cumulative_from_top(counts: DataFrame, cohort_cols: Sequence[str], value: st
     )
 
 
+def reuse(counts_table: DataFrame) -> DataFrame:
+    """Materialise a per-value count table once, for plans that read it several times.
+
+    The table holds one row per cohort and distinct value, so its size does not grow
+    with the number of rows. It is written with a reliable ``checkpoint`` to the folder
+    the session names in ``spark.checkpoint.dir`` (shared storage on a cluster, so a lost
+    executor does not lose it), and every later use reads that copy instead of scanning
+    and aggregating the source again.
+    """
+    return counts_table.checkpoint(eager=True)
+
+
 def cohort_totals(cum: DataFrame, cohort_cols: Sequence[str]) -> DataFrame:
     """One row per non-empty cohort with its size."""
     return cum.groupBy(*cohort_cols).agg(F.max("total").alias("total"))

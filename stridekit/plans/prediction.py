@@ -22,6 +22,7 @@ from stridekit.operators.standings import (
     cohort_totals,
     cumulative_from_top,
     place_from_fraction,
+    reuse,
     rows_at_or_above,
     value_at_place,
 )
@@ -39,10 +40,15 @@ def cohort_rows(results: DataFrame) -> DataFrame:
     ).select(*COHORT, "time_s")
 
 
-def cohort_table(results: DataFrame) -> DataFrame:
-    """Per cohort and distinct time: ``n``, ``cum_ge`` (results at that time or slower), ``total``."""
+def cohort_table(results: DataFrame, materialise: bool = True) -> DataFrame:
+    """Per cohort and distinct time: ``n``, ``cum_ge`` (results at that time or slower), ``total``.
+
+    The lookups read it several times, so by default it is computed once and reused
+    (see ``stridekit.operators.standings.reuse``).
+    """
     rows = cohort_rows(results)
-    return cumulative_from_top(cohort_counts(rows, COHORT, "time_s"), COHORT, "time_s")
+    table = cumulative_from_top(cohort_counts(rows, COHORT, "time_s"), COHORT, "time_s")
+    return reuse(table) if materialise else table
 
 
 def _pct(slower: Column, total: Column) -> Column:
@@ -205,7 +211,7 @@ def result_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = read_results(spark, tables_dir).where(
         F.col("rank_raw").isNotNull() & F.col("time_s").isNotNull() & F.col("category").isNotNull()
     )
-    cum = cohort_table(results).select(*COHORT, "time_s", "cum_ge", "total")
+    cum = cohort_table(results, materialise=False).select(*COHORT, "time_s", "cum_ge", "total")
     joined = results.join(cum, [*COHORT, "time_s"], "inner")
     return joined.select(
         "city", "year", "distance", "category", "name", "time_s", _pct(F.col("cum_ge"), F.col("total")).alias("pct")
