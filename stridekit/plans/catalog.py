@@ -71,6 +71,8 @@ QUERIES = {
     "approx_population_quantiles": cities.approx_population_quantiles,
     "share_within_radius": points.share_within_radius,
     "radius_profile": points.radius_profile,
+    "runner_progression": races.runner_progression,
+    "race_growth": races.race_growth,
     "stream_clean_race_files": streams.stream_clean_race_files,
     "stream_race_participation": streams.stream_race_participation,
     "stream_top_races": streams.stream_top_races,

@@ -352,3 +352,36 @@ def approx_finish_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     agg = rows.groupBy("distance").agg(F.percentile_approx("time_s", qs, 10000).alias("v"))
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("time_s"))
     return agg.select("distance", F.inline(pairs)).select("distance", "q", F.col("time_s").cast("bigint"))
+
+
+# --- trends -------------------------------------------------------------------------
+
+def runner_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per runner, distance and year: best time and results, with the previous year the
+    runner ran that distance and the change in best time since then (negative = faster).
+
+    Rows are first reduced to one per (name, distance, year); the window that compares a
+    year with the previous one then sees at most one row per year of one runner.
+    """
+    rows = timed(read_results(spark, tables_dir)).where(F.col("year").isNotNull())
+    per_year = rows.groupBy("name", "distance", "year").agg(
+        F.min("time_s").alias("best_s"), F.count(F.lit(1)).alias("results")
+    )
+    w = Window.partitionBy("name", "distance").orderBy("year")
+    return per_year.select(
+        "name", "distance", "year", "best_s", "results",
+        F.lag("year").over(w).alias("prev_year"),
+        (F.col("best_s") - F.lag("best_s").over(w)).alias("change_s"),
+    )
+
+
+def race_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per race series (city and distance) and edition year: entrants, the previous
+    edition's year and the change in entrants since then."""
+    counts = race_participation(spark, tables_dir)
+    w = Window.partitionBy("city", "distance").orderBy("year")
+    return counts.select(
+        "city", "distance", "year", "participants",
+        F.lag("year").over(w).alias("prev_year"),
+        (F.col("participants") - F.lag("participants").over(w)).alias("change"),
+    )

@@ -98,3 +98,21 @@ def test_race_summary_median(spark, tables_from_rows):
     lines = [result_line("paris", "16", "10", t, "SENIOR", i, f"R{i}") for i, t in enumerate([100, 300, 200, 400, 300])]
     out = race_summary(spark, tables_from_rows(result_lines=lines)).first()
     assert (out["finishers"], out["best_s"], out["median_s"], out["worst_s"]) == (5, 100, 300, 400)
+
+
+def test_runner_progression_and_race_growth(spark, tables_from_rows):
+    from stridekit.plans.races import race_growth, runner_progression
+
+    lines = [
+        result_line("paris", "16", "10", 3000, "SENIOR", 1, "A"),
+        result_line("paris", "16", "10", 2900, "SENIOR", 2, "A"),
+        result_line("paris", "18", "10", 2800, "SENIOR", 1, "A"),
+        result_line("paris", "18", "10", 3100, "JUNIOR", 2, "B"),
+        result_line("paris", "18", "10", 3200, "JUNIOR", 3, "C"),
+    ]
+    folder = tables_from_rows(result_lines=lines)
+    prog = {(r["name"], r["year"]): (r["best_s"], r["results"], r["prev_year"], r["change_s"]) for r in runner_progression(spark, folder).collect()}
+    assert prog[("A", "16")] == (2900, 2, None, None)
+    assert prog[("A", "18")] == (2800, 1, "16", -100)
+    growth = {r["year"]: (r["participants"], r["prev_year"], r["change"]) for r in race_growth(spark, folder).collect()}
+    assert growth == {"16": (2, None, None), "18": (3, "16", 1)}
