@@ -14,21 +14,25 @@ FILE_STEM_PATTERN = r"\A" + DIGIT + "{2}" + NON_SPACE + "{2,30}(?:" + DIGIT + r"
 
 
 def file_stem(file_name: Column) -> Column:
-    """File name without one final lower-case ``.csv``."""
-    return F.regexp_replace(file_name, r"\.csv\z", "")
+    """File name without one final lower-case ``.csv`` (plain string functions, no regex)."""
+    n = F.length(file_name)
+    return F.when(file_name.endswith(".csv"), file_name.substr(F.lit(1), n - 4)).otherwise(file_name)
 
 
 def race_key(file_name: Column) -> Column:
     """Struct ``(valid, city, year, distance)`` parsed from a file name.
 
     ``valid`` is false and the parts are NULL when the stem does not have the race shape.
+    The shape is tested once and decides between two whole structs.
     """
     stem = file_stem(file_name)
-    valid = stem.rlike(FILE_STEM_PATTERN)
     n = F.length(stem)
-    return F.struct(
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.when(valid, stem.substr(F.lit(3), n - 4)).alias("city"),
-        F.when(valid, stem.substr(F.lit(1), F.lit(2))).alias("year"),
-        F.when(valid, stem.substr(n - 1, F.lit(2))).alias("distance"),
+    found = F.struct(
+        F.lit(True).alias("valid"),
+        stem.substr(F.lit(3), n - 4).alias("city"),
+        stem.substr(F.lit(1), F.lit(2)).alias("year"),
+        stem.substr(n - 1, F.lit(2)).alias("distance"),
     )
+    nothing = F.lit(None).cast("string")
+    missing = F.struct(F.lit(False).alias("valid"), nothing.alias("city"), nothing.alias("year"), nothing.alias("distance"))
+    return F.when(stem.rlike(FILE_STEM_PATTERN), found).otherwise(missing)
