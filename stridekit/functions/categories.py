@@ -31,7 +31,12 @@ def contains_category(col: Column) -> Column:
     return col.rlike(_ALTERNATION)
 
 
-_CATEGORY_FIELD = r"[^;]*(?:" + _ALTERNATION + r")[^;]*"
+# For "contains a category word" a word that contains another listed word adds nothing
+# (CADETTE contains CADET), and a one-character lookahead on the words' first letters lets
+# the search skip most positions without trying every alternative.
+_CONTAINED = [w for w in CATEGORY_WORDS if not any(o != w and o in w for o in CATEGORY_WORDS)]
+_FIRST_LETTERS = "".join(sorted({w[0] for w in _CONTAINED}))
+_CATEGORY_FIELD = r"[^;]*?(?=[" + _FIRST_LETTERS + r"])(?:" + "|".join(_CONTAINED) + r")[^;]*+"
 
 
 def last_category_field(upper_fields_text: Column) -> Column:
@@ -42,7 +47,7 @@ def last_category_field(upper_fields_text: Column) -> Column:
 
 def without_category_fields(upper_fields_text: Column) -> Column:
     """The upper-cased ``;``-joined text with every field containing a category word emptied."""
-    return F.regexp_replace(upper_fields_text, r"(?<=\A|;)" + _CATEGORY_FIELD, "")
+    return F.regexp_replace(upper_fields_text, r"(\A|;)" + _CATEGORY_FIELD, "$1")
 
 
 def category_word(col: Column) -> Column:
