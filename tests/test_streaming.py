@@ -70,3 +70,23 @@ def test_incremental_upsert_any_split_and_rerun(spark, sf001, tmp_path):
     newest = raw.groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
     latest_only = raw.join(newest, ["file_name", "file_modified"], "left_semi")
     assert len(expected) == clean_results(latest_only.select("file_name", "line")).count()
+
+
+def test_stream_queries_equal_batch_queries_on_odd_tables(spark, odd_dir):
+    from stridekit.plans.catalog import QUERIES
+
+    pairs = [
+        ("stream_clean_race_files", "clean_race_files"),
+        ("stream_race_participation", "race_participation"),
+        ("stream_top_races", "top_races"),
+        ("stream_share_within_radius", "share_within_radius"),
+    ]
+    for streamed, batch in pairs:
+        expected = QUERIES[batch](spark, odd_dir)
+        got = QUERIES[streamed](spark, odd_dir).select(*expected.columns)
+        assert_same_rows(spark_rows(got), spark_rows(expected))
+    raw = read_table(spark, odd_dir, "race_files")
+    newest = raw.groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
+    expected = clean_results(raw.join(newest, ["file_name", "file_modified"], "left_semi"), keep=("file_name", "file_modified"))
+    got = QUERIES["incremental_clean_upsert"](spark, odd_dir).select(*expected.columns)
+    assert_same_rows(spark_rows(got), spark_rows(expected))
