@@ -100,6 +100,17 @@ def with_line_fields(raw: DataFrame, short_times: bool = False) -> DataFrame:
     )
 
 
+def with_race_key(raw: DataFrame) -> DataFrame:
+    """Add ``city, year, distance`` parsed from ``file_name`` (NULL when the name is not a race)."""
+    key = race_key(F.col("file_name"))
+    return raw.select("*", key["city"].alias("city"), key["year"].alias("year"), key["distance"].alias("distance"))
+
+
+def drop_incomplete(fielded: DataFrame) -> DataFrame:
+    """Keep the rows of ``with_line_fields`` that have a race key, a name, a time and a category."""
+    return fielded.where(rejection_reason().isNull())
+
+
 def rejection_reason() -> Column:
     """Why a line is dropped (the first reason that applies), NULL when it is kept."""
     return (

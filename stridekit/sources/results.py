@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.functions.categories import category_token
+from stridekit.functions.categories import category_tail, category_token
 from stridekit.functions.text import java_trim, strip_trailing_separators
-from stridekit.functions.times import seconds_of_parts
+from stridekit.functions.times import seconds_of_parts, time_to_seconds
 from stridekit.operators.projection import select_where
 from stridekit.sources.tables import read_table, spread_rows
 
@@ -62,3 +62,24 @@ def read_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_result_text(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned result lines written as text files (any folder of text) as typed rows."""
     return parse_result_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+
+
+def with_measures(df: DataFrame) -> DataFrame:
+    """Add ``time_s`` and ``distance_km`` to a table with ``time`` and ``distance`` text
+    (for example the output of the cleaning job)."""
+    return df.withColumns(
+        {"time_s": time_to_seconds(F.col("time")), "distance_km": distance_km(F.col("distance"))}
+    )
+
+
+def with_category(df: DataFrame, rule: str = "token") -> DataFrame:
+    """Add ``category`` from ``category_raw``.
+
+    ``token``: the first space-separated word of the upper-cased text that is a category
+    word (NULL if none). ``tail``: the upper-cased text after its first word, trimmed.
+    """
+    if rule == "token":
+        return df.withColumn("category", category_token(F.col("category_raw")))
+    if rule == "tail":
+        return df.withColumn("category", category_tail(F.col("category_raw")))
+    raise ValueError(f"rule must be 'token' or 'tail', got {rule!r}")

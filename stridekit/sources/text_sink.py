@@ -36,3 +36,21 @@ def write_grouped(df: DataFrame, path: str, partition_cols: Sequence[str], sort_
     keys = [*partition_cols, *sort_cols]
     arranged = df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     arranged.write.mode("overwrite").partitionBy(*partition_cols).format(fmt).save(path)
+
+
+def write_results(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write cleaned result rows grouped by race key, replacing earlier output.
+
+    ``parquet`` (or any other table format): folders per year and distance, rows sorted by
+    city. ``text``: the cleaned-line layout ``city;yy;dd;<TAB>time;category;rank;name;club;``
+    in race-key order. Repeated rows are kept.
+    """
+    if fmt == "text":
+        line = F.concat(
+            F.concat_ws(";", "city", "year", "distance"), F.lit(";\t"),
+            F.concat_ws(";", "time", "category_raw", "rank_raw", "name", "club"), F.lit(";"),
+        )
+        lines = df.select(F.concat_ws(";", "city", "year", "distance").alias("_race"), line.alias("line"))
+        write_lines(lines, path, order=[F.concat(F.col("_race"), F.lit(";")), F.col("line")])
+    else:
+        write_grouped(df, path, ["year", "distance"], ["city"], fmt)

@@ -138,3 +138,18 @@ def test_cleaned_text_job(spark, tmp_path):
     run_cleaned_text(spark, folder, str(tmp_path / "out"))
     lines = [r[0] for r in spark.read.text(str(tmp_path / "out" / "cleaned_text")).collect()]
     assert len(lines) == 4 and all(line.endswith(";") and ";\t" in line for line in lines)
+
+
+def test_write_results_and_type_them_back(spark, sf001, tmp_path):
+    from stridekit.sources.results import with_category, with_measures
+    from stridekit.sources.text_sink import write_results
+
+    clean = clean_results(read_table(spark, sf001, "race_files").select("file_name", "line"))
+    write_results(clean, str(tmp_path / "text"), "text")
+    back = read_result_text(spark, str(tmp_path / "text"))
+    typed = with_category(with_measures(clean)).select("time_s", "distance_km", "category")
+    assert_same_rows(spark_rows(back.select("time_s", "distance_km", "category")), spark_rows(typed))
+    write_results(clean, str(tmp_path / "pq"))
+    assert spark.read.schema(", ".join(f"{c} string" for c in CLEAN_COLUMNS)).parquet(str(tmp_path / "pq")).count() == clean.count()
+    with pytest.raises(ValueError):
+        with_category(clean, "other")
