@@ -19,7 +19,7 @@ from stridekit.plans.races import participation, rank_races
 from stridekit.plans.texts import cleaned_lines
 from stridekit.sources.cities import read_city_text
 from stridekit.sources.raw_files import read_race_files, read_raw_results
-from stridekit.sources.text_sink import write_grouped, write_lines
+from stridekit.sources.text_sink import write_grouped, write_lines, write_report
 
 # Queries that have a text layout, and the function making their lines.
 REPORT_LAYOUTS = {
@@ -94,11 +94,18 @@ def run_cleaned_text(spark: SparkSession, input_folder: str, output_folder: str)
 
 
 def run_report(spark: SparkSession, query: str, tables_dir: str, output: str, **params) -> None:
-    """Run a query over a folder of tables and write its text layout as ordered lines."""
+    """Run a query over a folder of tables and write its text layout as ordered lines.
+
+    Queries that already return numbered report lines (``line_no, line``) are written as
+    one ordered file.
+    """
     from stridekit.plans.catalog import QUERIES
 
-    make_lines = REPORT_LAYOUTS[query]
-    lines = make_lines(QUERIES[query](spark, tables_dir, **params))
+    result = QUERIES[query](spark, tables_dir, **params)
+    if query not in REPORT_LAYOUTS and {"line_no", "line"} <= set(result.columns):
+        write_report(result, output)
+        return
+    lines = REPORT_LAYOUTS[query](result)
     write_lines(lines, output, order=layouts.ordered(lines))
 
 

@@ -153,3 +153,17 @@ def test_write_results_and_type_them_back(spark, sf001, tmp_path):
     assert spark.read.schema(", ".join(f"{c} string" for c in CLEAN_COLUMNS)).parquet(str(tmp_path / "pq")).count() == clean.count()
     with pytest.raises(ValueError):
         with_category(clean, "other")
+
+
+def test_line_reports_are_single_files(spark, sf001, tmp_path):
+    from stridekit.plans.catalog import QUERIES
+    from stridekit.plans.jobs import run_report
+
+    for name in ("speed_histogram_report", "city_log_histogram_report"):
+        out = tmp_path / name
+        run_report(spark, name, sf001, str(out))
+        parts = [p for p in os.listdir(out) if p.startswith("part-")]
+        assert len(parts) == 1
+        text = (out / parts[0]).read_text().splitlines()
+        expected = [r["line"] for r in QUERIES[name](spark, sf001).orderBy("line_no").collect()]
+        assert text == expected
