@@ -73,9 +73,10 @@ def ranking_lines(ranking: DataFrame) -> DataFrame:
 
 
 def write_clean_table(clean: DataFrame, output: str) -> None:
-    """Write cleaned rows as Parquet grouped by race key (year and distance folders,
-    rows sorted by city inside them)."""
-    write_grouped(clean.select(*CLEAN_COLUMNS), output, ["year", "distance"], ["city"])
+    """Write cleaned rows as Parquet grouped by race key (year and distance folders, rows
+    sorted by city inside them). Time and name extend the sort key so that one very large
+    race is split across several writer tasks instead of one."""
+    write_grouped(clean.select(*CLEAN_COLUMNS), output, ["year", "distance"], ["city", "time", "name"])
 
 
 def run_clean(spark: SparkSession, input_folder: str, output_folder: str) -> None:

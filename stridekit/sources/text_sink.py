@@ -42,7 +42,7 @@ def write_results(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write cleaned result rows grouped by race key, replacing earlier output.
 
     ``parquet`` (or any other table format): folders per year and distance, rows sorted by
-    city. ``text``: the cleaned-line layout ``city;yy;dd;<TAB>time;category;rank;name;club;``
+    city (then time and name, which lets one very large race be split across writers). ``text``: the cleaned-line layout ``city;yy;dd;<TAB>time;category;rank;name;club;``
     in race-key order. Repeated rows are kept.
     """
     if fmt == "text":
@@ -53,4 +53,4 @@ def write_results(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         lines = df.select(F.concat_ws(";", "city", "year", "distance").alias("_race"), line.alias("line"))
         write_lines(lines, path, order=[F.concat(F.col("_race"), F.lit(";")), F.col("line")])
     else:
-        write_grouped(df, path, ["year", "distance"], ["city"], fmt)
+        write_grouped(df, path, ["year", "distance"], ["city", "time", "name"], fmt)
