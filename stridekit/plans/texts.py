@@ -20,12 +20,18 @@ def cleaned_result_line(df: DataFrame) -> Column:
 
 
 def cleaned_lines(clean: DataFrame) -> DataFrame:
-    """Numbered text lines of cleaned rows, in byte order of ``city;year;distance;``."""
+    """Numbered text lines of cleaned rows, in byte order of ``city;year;distance;``.
+
+    A per-row id ends the sort key, so that even many copies of one line get distinct keys
+    and the range partitioning of the sort can split them over several tasks.
+    """
     lines = clean.select(
         F.concat_ws(";", "city", "year", "distance").alias("_race"),
         cleaned_result_line(clean).alias("line"),
+        F.monotonically_increasing_id().alias("_copy"),
     )
-    return number_rows(lines, [F.concat(F.col("_race"), F.lit(";")), F.col("line")]).select("line_no", "line")
+    order = [F.concat(F.col("_race"), F.lit(";")), F.col("line"), F.col("_copy")]
+    return number_rows(lines, order).select("line_no", "line")
 
 
 def cleaned_results_text(spark: SparkSession, tables_dir: str) -> DataFrame:
