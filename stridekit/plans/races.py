@@ -19,7 +19,7 @@ from stridekit.functions.text import java_trim
 from stridekit.operators.binning import SPEEDS_KMH, with_speed_band
 from stridekit.operators.numbering import number_small
 from stridekit.operators.ranking import top_k
-from stridekit.operators.standings import cohort_counts, cumulative_from_top, place_from_fraction, value_at_place
+from stridekit.operators.standings import cohort_counts, cumulative_from_top, value_at_place
 from stridekit.sources.results import read_results
 from stridekit.sources.tables import read_table
 
