@@ -29,21 +29,13 @@ from stridekit.sources.tables import spread_rows
 CLEAN_COLUMNS = ("city", "year", "distance", "time", "category_raw", "rank_raw", "name", "club")
 FIELD_COLUMNS = ("rank_raw", "name", "category_raw", "time", "club")
 
-def with_line_values(df: DataFrame, short_times: bool = False, line_col: str = "line") -> DataFrame:
-    """Add the five values the cleaning rules read from a raw line:
-    ``rank_raw, name, category_raw, time, club``.
+def with_runner(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``rank_raw``, ``name`` and ``rest`` (the fields after the name, rejoined by ``;``).
 
     ``rank_raw`` is field 0. If field 1 has a space followed by a non-space it is the whole
     name and the other fields start at field 2; otherwise the name is field 1, a space and
-    field 2, and the others start at field 3. Values never set are ``''``; a line with one
-    field or none only has a rank.
-
-    The fields after the name are rejoined with ``;`` and read with regular expressions,
-    all compiled code: the category is the last field containing a category word, the
-    time the last field that is a time token (a token has no run of five letters, so it
-    never contains a category word), and the club the last non-empty field left once
-    category and time fields are emptied. The work is staged in projections so that
-    Catalyst keeps each expensive column (split, rejoined text) computed once per line.
+    field 2, and the others start at field 3. A line with one field or none only has a rank.
+    The name is upper-cased and not trimmed.
     """
     base = df.columns
     split = df.select(*base, java_split(F.col(line_col), ";").alias("_fields"))
@@ -61,31 +53,57 @@ def with_line_values(df: DataFrame, short_times: bool = False, line_col: str = "
         .when(joined, F.slice(fields, 3, n))
         .otherwise(F.slice(fields, 4, n))
     )
-    joined_rest = split.select(
+    return split.select(
         *base,
         F.coalesce(F.get(fields, 0), F.lit("")).alias("rank_raw"),
         name.alias("name"),
-        F.array_join(rest, ";").alias("_rest"),
+        F.array_join(rest, ";").alias("rest"),
     )
-    rest_text = F.col("_rest")
-    found = joined_rest.select(
-        *base,
-        "rank_raw",
-        "name",
-        last_category_field(F.upper(rest_text)).alias("_cat"),
-        last_time_field(rest_text, short_times).alias("_tok"),
-        last_field(without_category_fields(F.upper(without_time_fields(rest_text, short_times)))).alias("_club"),
+
+
+def classify_fields(df: DataFrame, short_times: bool = False, rest_col: str = "rest") -> DataFrame:
+    """Replace ``rest`` by ``category_raw``, ``time_raw`` and ``club``.
+
+    Each non-empty field is trimmed; one containing a category word is the category
+    (upper-cased), else a time token is the time, else it is the club (upper-cased); later
+    fields win, and a blank field erases the club. Read with regular expressions over the
+    rejoined text, all compiled code: the category is the last field containing a category
+    word, the time the last field that is a time token (a token has no run of five letters,
+    so it never contains a category word), and the club the last non-empty field left once
+    category and time fields are emptied. Unset values are ``''`` (``time_raw``: NULL).
+    """
+    keep = [c for c in df.columns if c != rest_col]
+    rest = F.col(rest_col)
+    found = df.select(
+        *keep,
+        last_category_field(F.upper(rest)).alias("_cat"),
+        last_time_field(rest, short_times).alias("time_raw"),
+        last_field(without_category_fields(F.upper(without_time_fields(rest, short_times)))).alias("_club"),
     )
     return found.select(
-        *base,
-        "rank_raw",
-        "name",
+        *keep,
         F.coalesce(java_trim(F.col("_cat")), F.lit("")).alias("category_raw"),
-        F.coalesce(normalize_time(F.col("_tok")), F.lit("")).alias("time"),
+        "time_raw",
         java_trim(F.col("_club")).alias("club"),
     )
 
 
+def normalize_times(df: DataFrame, token_col: str = "time_raw") -> DataFrame:
+    """Replace the time token column by ``time`` in ``HH:MM:SS`` (``''`` when there is none)."""
+    keep = [c for c in df.columns if c != token_col]
+    return df.select(*keep, F.coalesce(normalize_time(F.col(token_col)), F.lit("")).alias("time"))
+
+
+def with_line_values(df: DataFrame, short_times: bool = False, line_col: str = "line") -> DataFrame:
+    """Add the five values the cleaning rules read from a raw line:
+    ``rank_raw, name, category_raw, time, club`` (values never set are ``''``).
+
+    The steps are separate projections so that Catalyst keeps each expensive column (the
+    split line, the rejoined fields) computed once per line.
+    """
+    return normalize_times(classify_fields(with_runner(df, line_col), short_times))
+
+
 def with_line_fields(raw: DataFrame, short_times: bool = False) -> DataFrame:
     """Add the race key (``key_valid, city, year, distance``) and the five line values."""
     keyed = raw.select("*", race_key(F.col("file_name")).alias("_key"))
