@@ -1,18 +1,19 @@
 """Keeping the cleaned results table current as raw files arrive in batches.
 
 A raw file may be re-sent under the same name with corrected content; only the rows of
-the newest version of each name (greatest ``file_modified``) may remain. The state is two
-versioned tables: the newest modification time seen per file name, and the cleaned rows
-tagged with ``file_name, file_modified``. Merging a batch:
-
-1. newest time per name = max over the previous state and the batch (an aggregate with
-   one row per file name);
-2. rows = previous rows plus the batch's cleaned rows, kept only where
-   ``(file_name, file_modified)`` is the newest for its name (a left-semi join against the
-   per-name table, which is one row per file and small next to the rows).
-
-Versions are written with ``overwrite`` and numbered by batch, so re-running a batch after
-a stop rewrites the same version from the same inputs and changes nothing.
+the newest version of each name (greatest ``file_modified``) may remain visible. The state
+is two tables in one folder:
+
+* ``rows``: the cleaned rows of every batch, tagged with ``file_name, file_modified``,
+  partitioned by ``batch_id``. A batch writes only its own partition (dynamic partition
+  overwrite), so the work per batch is proportional to the batch, not to the table, and
+  re-running a batch after a stop replaces exactly what an earlier attempt wrote.
+* ``newest``: one row per file name with its newest ``file_modified``, written as a new
+  version per batch (it is small: one row per file).
+
+The current table is ``rows`` restricted to committed batches and semi-joined with the
+newest versions, so rows of superseded versions stay on disk but are never returned;
+``compact`` rewrites the rows without them when that garbage matters.
 """
 
 from __future__ import annotations
@@ -22,41 +23,51 @@ from pyspark.sql import functions as F
 
 from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results
 from stridekit.sources.raw_files import read_race_files
-from stridekit.streaming.storage import committed_versions, fresh_run_dir, latest_before, read_version, write_version
+from stridekit.streaming.storage import fresh_run_dir, latest_before, path_exists, read_version, write_version
 
 VERSION_KEYS = ("file_name", "file_modified")
 ROW_COLUMNS = (*VERSION_KEYS, *CLEAN_COLUMNS)
-
-
-def _state(spark: SparkSession, table_dir: str, before: int) -> tuple[DataFrame | None, DataFrame | None]:
-    v_names = latest_before(spark, f"{table_dir}/newest", before)
-    v_rows = latest_before(spark, f"{table_dir}/rows", before)
-    if v_names is None or v_rows is None or v_names != v_rows:
-        return None, None
-    return read_version(spark, f"{table_dir}/newest", v_names), read_version(spark, f"{table_dir}/rows", v_rows)
+ROW_SCHEMA = "file_name string, file_modified timestamp, " + ", ".join(f"{c} string" for c in CLEAN_COLUMNS) + ", batch_id int"
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch_raw: DataFrame, batch_id: int) -> None:
     """Merge one batch of raw lines (``file_name, file_modified, line``) into the table."""
-    newest_prev, rows_prev = _state(spark, table_dir, batch_id)
+    cleaned = clean_results(batch_raw, keep=VERSION_KEYS).select(*ROW_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+    (
+        cleaned.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(f"{table_dir}/rows")
+    )
     batch_newest = batch_raw.groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
-    cleaned = clean_results(batch_raw, keep=VERSION_KEYS)
-    if newest_prev is None:
-        newest, candidates = batch_newest, cleaned
+    prev = latest_before(spark, f"{table_dir}/newest", batch_id)
+    if prev is None:
+        newest = batch_newest
     else:
-        newest = newest_prev.unionByName(batch_newest).groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
-        candidates = rows_prev.unionByName(cleaned)
-    rows = candidates.join(newest, list(VERSION_KEYS), "left_semi").select(*ROW_COLUMNS)
-    write_version(rows, f"{table_dir}/rows", batch_id)
+        newest = (
+            read_version(spark, f"{table_dir}/newest", prev)
+            .unionByName(batch_newest)
+            .groupBy("file_name")
+            .agg(F.max("file_modified").alias("file_modified"))
+        )
     write_version(newest, f"{table_dir}/newest", batch_id)
 
 
 def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The cleaned table as of the newest batch committed in both parts of the state."""
-    both = set(committed_versions(spark, f"{table_dir}/rows")) & set(committed_versions(spark, f"{table_dir}/newest"))
-    if not both:
+    """The cleaned table as of the newest committed batch: rows of each file's newest version."""
+    last = latest_before(spark, f"{table_dir}/newest")
+    if last is None:
         raise ValueError(f"no committed batch in {table_dir}")
-    return read_version(spark, f"{table_dir}/rows", max(both))
+    newest = read_version(spark, f"{table_dir}/newest", last)
+    if not path_exists(spark, f"{table_dir}/rows"):
+        return spark.createDataFrame([], ROW_SCHEMA).select(*ROW_COLUMNS)
+    rows = spark.read.schema(ROW_SCHEMA).parquet(f"{table_dir}/rows").where(F.col("batch_id") <= last)
+    return rows.join(newest, list(VERSION_KEYS), "left_semi").select(*ROW_COLUMNS)
+
+
+def compact(spark: SparkSession, table_dir: str, target_dir: str) -> None:
+    """Write the current rows (superseded versions dropped) as a fresh table at ``target_dir``."""
+    current_rows(spark, table_dir).write.mode("overwrite").parquet(target_dir)
 
 
 def arrival_years(raw: DataFrame) -> list[int]:

@@ -33,6 +33,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed version numbers of a versioned table, ascending."""
     fs, root = _fs(spark, table_dir)

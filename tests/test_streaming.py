@@ -90,3 +90,16 @@ def test_stream_queries_equal_batch_queries_on_odd_tables(spark, odd_dir):
     expected = clean_results(raw.join(newest, ["file_name", "file_modified"], "left_semi"), keep=("file_name", "file_modified"))
     got = QUERIES["incremental_clean_upsert"](spark, odd_dir).select(*expected.columns)
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_incremental_batch_without_kept_rows(spark, tmp_path):
+    # Made-up raw lines that the cleaning job drops, then a re-sent version that it keeps.
+    first = spark.createDataFrame([("16paris10.csv", "Place;Nom;Temps")], "file_name string, line string").withColumn(
+        "file_modified", F.to_timestamp(F.lit("2016-01-01 00:00:00")))
+    table = str(tmp_path / "t")
+    merge_batch(spark, table, first, 0)
+    assert current_rows(spark, table).count() == 0
+    second = spark.createDataFrame([("16paris10.csv", "1;Dupont Jean;0:35:12;Senior")], "file_name string, line string").withColumn(
+        "file_modified", F.to_timestamp(F.lit("2016-02-01 00:00:00")))
+    merge_batch(spark, table, second, 1)
+    assert [r["name"] for r in current_rows(spark, table).collect()] == ["DUPONT JEAN"]
