@@ -16,10 +16,9 @@ from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results
 from stridekit.plans.points import share_within
 from stridekit.plans.races import RACE, participation, rank_races
 from stridekit.sources.results import parse_result_lines
-from stridekit.streaming.storage import fresh_run_dir, read_latest, upsert_version, write_version
+from stridekit.streaming.storage import fresh_run_dir, latest_by_key, read_latest, write_batch_updates, write_version
 
 COUNT_SCHEMA = "city string, year string, distance string, participants bigint"
-RANKING_SCHEMA = "distance string, position int, city string, year string, participants bigint"
 
 
 def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -76,44 +75,48 @@ def race_counts_stream(lines: DataFrame) -> DataFrame:
 
 
 def start_participation_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                               ranking_dir: str | None = None, k: int = 10, available_now: bool = True,
-                               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> StreamingQuery:
+                               available_now: bool = True, max_files_per_trigger: int | None = None,
+                               file_glob: str | None = None) -> StreamingQuery:
     """Keep a table of per-race counts (keyed by race) up to date from a stream.
 
-    The running counts live in the query's state store (in ``checkpoint``); each
-    micro-batch upserts the changed races into a new version of ``table_dir``. With
-    ``ranking_dir``, the k best-attended races per distance are rewritten after each
-    batch from the new counts.
+    The running counts live in the query's state store (in ``checkpoint``); in update
+    mode each micro-batch emits only the races whose count changed, with their new total,
+    and stores them in its own partition of ``table_dir`` (``write_batch_updates``).
+    ``race_counts`` reads the current count of every race.
     """
     counts = race_counts_stream(read_stream(spark, source, max_files_per_trigger, file_glob))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merged = upsert_version(spark, table_dir, batch, list(RACE), batch_id)
-        if ranking_dir is not None:
-            write_version(rank_races(merged, k), ranking_dir, batch_id)
+        write_batch_updates(batch, table_dir, batch_id)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now).start()
 
 
+def race_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current per-race counts of a participation stream's table."""
+    return latest_by_key(spark, table_dir, COUNT_SCHEMA, list(RACE))
+
+
 def stream_race_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-race entrant counts maintained over a stream of the cleaned result lines."""
     run = fresh_run_dir(spark, "stream_race_participation")
     q = start_participation_stream(spark, table_dir=f"{run}/counts", checkpoint=f"{run}/checkpoint",
                                    **_table_stream_args(tables_dir, "result_lines"))
     q.awaitTermination()
-    return read_latest(spark, f"{run}/counts", COUNT_SCHEMA)
+    return race_counts(spark, f"{run}/counts")
 
 
 def stream_top_races(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The k best-attended races per distance, maintained over a stream of result lines."""
+    """The k best-attended races per distance over a stream of result lines: the stream
+    keeps the per-race counts current and the ranking is taken from them."""
     run = fresh_run_dir(spark, "stream_top_races")
     q = start_participation_stream(
-        spark, table_dir=f"{run}/counts", checkpoint=f"{run}/checkpoint", ranking_dir=f"{run}/ranking", k=k,
+        spark, table_dir=f"{run}/counts", checkpoint=f"{run}/checkpoint",
         **_table_stream_args(tables_dir, "result_lines"),
     )
     q.awaitTermination()
-    return read_latest(spark, f"{run}/ranking", RANKING_SCHEMA)
+    return rank_races(race_counts(spark, f"{run}/counts"), k)
 
 
 def start_radius_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str, r: float = 1.0,

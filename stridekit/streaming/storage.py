@@ -1,10 +1,11 @@
-"""Where streaming jobs keep their checkpoints and output, and versioned keyed tables.
-
-Without a transactional table format, a keyed upsert is done by writing each new state
-of the table as a complete version folder ``v=<n>``; Spark's output committer writes the
-``_SUCCESS`` marker last, so a version without it is ignored by readers. A micro-batch that
-is replayed after a failure rewrites the same version from the same previous version,
-which makes the upsert idempotent.
+"""Where streaming jobs keep their checkpoints and output, and two table patterns that
+make writes from micro-batches idempotent without a transactional table format:
+
+* versioned folders ``v=<n>`` for small tables rewritten whole (the per-file newest
+  versions, the one-row radius result): Spark's output committer writes ``_SUCCESS`` last,
+  so a version without it is ignored, and a replayed batch rewrites its own version;
+* per-batch partitions of changed rows for keyed tables (``write_batch_updates``), read
+  back as the latest row per key (``latest_by_key``).
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -79,14 +81,27 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(table_dir, version))
 
 
-def upsert_version(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[str], version: int) -> DataFrame:
-    """Write version ``version`` = the previous version with the rows of ``updates``
-    replacing those with the same keys. Returns the new version as a DataFrame."""
-    prev = latest_before(spark, table_dir, version)
-    if prev is None:
-        merged = updates
-    else:
-        old = read_version(spark, table_dir, prev)
-        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    write_version(merged, table_dir, version)
-    return read_version(spark, table_dir, version)
+def write_batch_updates(updates: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store the rows a micro-batch changed in the batch's own ``batch_id`` partition.
+
+    Dynamic partition overwrite replaces only that partition, so a replayed batch rewrites
+    exactly what its earlier attempt wrote and the cost is that of the changed rows.
+    """
+    (
+        updates.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(table_dir)
+    )
+
+
+def latest_by_key(spark: SparkSession, table_dir: str, schema: str, keys: list[str]) -> DataFrame:
+    """Per key, the row of the latest batch that changed it (an aggregate: partial
+    results are combined map-side, so a key changed in many batches costs little)."""
+    values = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in keys]
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema + ", batch_id bigint").parquet(table_dir)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])

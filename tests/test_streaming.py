@@ -9,7 +9,7 @@ from stridekit.plans.points import share_within
 from stridekit.sources.results import read_results
 from stridekit.sources.tables import read_table
 from stridekit.streaming.incremental import current_rows, merge_batch
-from stridekit.streaming.jobs import start_clean_stream, start_participation_stream, start_radius_stream
+from stridekit.streaming.jobs import race_counts, start_clean_stream, start_participation_stream, start_radius_stream
 from stridekit.streaming.storage import read_latest
 from tests.frames import assert_same_rows, spark_rows
 
@@ -30,15 +30,16 @@ def test_clean_stream_restart(spark, sf001, tmp_path):
 
 def test_participation_stream_restart(spark, sf001, tmp_path):
     lines = read_table(spark, sf001, "result_lines").withColumn("_id", F.monotonically_increasing_id())
-    src, table, ck, ranking = (str(tmp_path / n) for n in ("src", "counts", "ck", "ranking"))
+    src, table, ck = (str(tmp_path / n) for n in ("src", "counts", "ck"))
     ranked = lines.withColumn("_b", F.ntile(4).over(Window.orderBy("_id"))).drop("_id")
     for b in (1, 2):
         ranked.where(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(src)
-    start_participation_stream(spark, src, table, ck, ranking_dir=ranking, max_files_per_trigger=1).awaitTermination()
+    start_participation_stream(spark, src, table, ck, max_files_per_trigger=1).awaitTermination()
     for b in (3, 4):
         ranked.where(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(src)
-    start_participation_stream(spark, src, table, ck, ranking_dir=ranking, max_files_per_trigger=1).awaitTermination()
-    got = read_latest(spark, table, "city string, year string, distance string, participants bigint")
+    start_participation_stream(spark, src, table, ck, max_files_per_trigger=1).awaitTermination()
+    start_participation_stream(spark, src, table, ck, max_files_per_trigger=1).awaitTermination()
+    got = race_counts(spark, table)
     assert_same_rows(spark_rows(got.select("city", "year", "distance", "participants")), spark_rows(participation(read_results(spark, sf001))))
 
 
