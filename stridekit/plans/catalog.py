@@ -73,6 +73,7 @@ QUERIES = {
     "radius_profile": points.radius_profile,
     "runner_progression": races.runner_progression,
     "race_growth": races.race_growth,
+    "club_results_by_category": races.club_results_by_category,
     "stream_clean_race_files": streams.stream_clean_race_files,
     "stream_race_participation": streams.stream_race_participation,
     "stream_top_races": streams.stream_top_races,

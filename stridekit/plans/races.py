@@ -385,3 +385,14 @@ def race_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lag("year").over(w).alias("prev_year"),
         (F.col("participants") - F.lag("participants").over(w)).alias("change"),
     )
+
+
+def club_results_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per club and category word: entries, distinct runners and best time (the figures
+    behind club trophies). Rows need a non-blank club, a category word and a time."""
+    rows = with_club(read_results(spark, tables_dir)).where(F.col("category").isNotNull() & F.col("time_s").isNotNull())
+    return rows.groupBy("club", "category").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.countDistinct("name").alias("runners"),
+        F.min("time_s").alias("best_s"),
+    )
