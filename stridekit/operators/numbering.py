@@ -21,6 +21,9 @@ _LOW_MASK = (1 << _LOW_BITS) - 1
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "line_no") -> DataFrame:
     """Add ``name`` = 1, 2, 3 ... following ``order`` (ties in any order)."""
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     fixed = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _LOW_BITS)

@@ -47,6 +47,9 @@ def reuse(counts_table: DataFrame) -> DataFrame:
     executor does not lose it), and every later use reads that copy instead of scanning
     and aggregating the source again.
     """
+    spark = counts_table.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     return counts_table.checkpoint(eager=True)
 
 
