@@ -19,7 +19,7 @@ from stridekit.functions.text import java_trim
 from stridekit.operators.binning import SPEEDS_KMH, with_speed_band
 from stridekit.operators.numbering import number_small
 from stridekit.operators.ranking import top_k
-from stridekit.operators.standings import cohort_counts, cumulative_from_top, value_at_place
+from stridekit.operators.standings import cohort_counts, cumulative_from_top, reuse, value_at_place
 from stridekit.sources.results import read_results
 from stridekit.sources.tables import read_table
 
@@ -253,23 +253,23 @@ def race_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
 def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per race: finishers, distinct runners and clubs, fastest, median and slowest time.
 
-    The median is found on the race's count per distinct time (a running count from the
-    fastest), so a very large race is never sorted row by row in one task.
+    The race's count per distinct time (one row per race and second, far fewer than the
+    results) is computed once and reused: finishers, fastest and slowest come from it, and
+    the median is an as-of lookup into its running count, so a very large race is never
+    sorted row by row in one task. The rows are read a second time only for the distinct
+    runner and club counts.
     """
     rows = read_results(spark, tables_dir).where(F.col("time_s").isNotNull())
-    club = F.when(F.col("club").isNotNull() & (java_trim(F.col("club")) != ""), F.col("club"))
-    stats = rows.groupBy(*RACE).agg(
-        F.count(F.lit(1)).alias("finishers"),
-        F.countDistinct("name").alias("runners"),
-        F.countDistinct(club).alias("clubs"),
-        F.min("time_s").alias("best_s"),
-        F.max("time_s").alias("worst_s"),
+    cum = reuse(cumulative_from_top(cohort_counts(rows, RACE, "time_s"), RACE, "time_s"))
+    times = cum.groupBy(*RACE).agg(
+        F.max("total").alias("finishers"), F.min("time_s").alias("best_s"), F.max("time_s").alias("worst_s")
     )
     # Place ceil(m/2) from the fastest is place m - ceil(m/2) + 1 from the slowest.
-    cum = cumulative_from_top(cohort_counts(rows, RACE, "time_s"), RACE, "time_s")
-    queries = stats.select(*RACE, (F.col("finishers") - F.ceil(F.col("finishers") / 2) + 1).alias("place"))
+    queries = times.select(*RACE, (F.col("finishers") - F.ceil(F.col("finishers") / 2) + 1).alias("place"))
     median = value_at_place(queries, cum, RACE, "place", "time_s", "median_s").drop("place")
-    return stats.join(median, list(RACE), "inner").select(
+    club = F.when(F.col("club").isNotNull() & (java_trim(F.col("club")) != ""), F.col("club"))
+    distinct = rows.groupBy(*RACE).agg(F.countDistinct("name").alias("runners"), F.countDistinct(club).alias("clubs"))
+    return times.join(median, list(RACE)).join(distinct, list(RACE)).select(
         *RACE, "finishers", "runners", "clubs", "best_s", "median_s", "worst_s"
     )
 
