@@ -104,3 +104,30 @@ def test_incremental_batch_without_kept_rows(spark, tmp_path):
         "file_modified", F.to_timestamp(F.lit("2016-02-01 00:00:00")))
     merge_batch(spark, table, second, 1)
     assert [r["name"] for r in current_rows(spark, table).collect()] == ["DUPONT JEAN"]
+
+
+def test_latest_by_key_takes_the_newest_batch(spark, tmp_path):
+    from stridekit.streaming.storage import latest_by_key, write_batch_updates
+
+    table = str(tmp_path / "counts")
+    schema = "city string, year string, distance string, participants bigint"
+    write_batch_updates(spark.createDataFrame([("a", "16", "10", 1), ("b", "16", "10", 5)], schema), table, 0)
+    write_batch_updates(spark.createDataFrame([("a", "16", "10", 3)], schema), table, 1)
+    write_batch_updates(spark.createDataFrame([("a", "16", "10", 4)], schema), table, 1)
+    got = {r["city"]: r["participants"] for r in latest_by_key(spark, table, schema, ["city", "year", "distance"]).collect()}
+    assert got == {"a": 4, "b": 5}
+    assert latest_by_key(spark, str(tmp_path / "none"), schema, ["city", "year", "distance"]).count() == 0
+
+
+def test_compact_keeps_only_visible_rows(spark, sf001, tmp_path):
+    from stridekit.streaming.incremental import compact
+
+    raw = read_table(spark, sf001, "race_files")
+    table = str(tmp_path / "t")
+    years = sorted(r[0] for r in raw.select(F.year("file_modified")).distinct().collect())
+    for i, y in enumerate(years):
+        merge_batch(spark, table, raw.where(F.year("file_modified") == y), i)
+    compact(spark, table, str(tmp_path / "compacted"))
+    back = spark.read.parquet(str(tmp_path / "compacted"))
+    assert_same_rows(spark_rows(back), spark_rows(current_rows(spark, table)))
+    assert back.count() <= spark.read.parquet(table + "/rows").count()
