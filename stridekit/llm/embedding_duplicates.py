@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.llm.components import connected_components
-from stridekit.llm.tables import block_pairs, by_group, grouped_batches, store
+from stridekit.llm.tables import block_pairs, by_group, grouped_batches, in_groups, store
 from stridekit.sources.tables import read_table
 
 TABLES, TABLE_BITS = 16, 16
@@ -152,7 +152,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int
     entries = codes.select("rep", "label", "code", tables.alias("tbl"))
     entries = entries.withColumn("entry", F.hex(F.substring("code", F.col("tbl") * (TABLE_BITS // 8) + 1, F.lit(TABLE_BITS // 8))))
     entries = entries.select("rep", "tbl", "entry", F.xxhash64("label", "tbl", "entry").alias("key"))
-    met = block_pairs(entries, "key", "rep", BLOCK).withColumnRenamed("rep", "_rep")
+    met = block_pairs(in_groups(entries, "key"), "rows", ["rep"], BLOCK).withColumnRenamed("rep", "_rep")
     met = met.join(codes, F.col("_rep") == F.col("rep")).drop("_rep", "key")
     keys = ["label", "tbl", "entry", "block_a", "block_b"]
     pairs = store(by_group(met, *keys).mapInArrow(_compare(size, cosine), "a long, b long, links long"), "pairs")

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.llm.components import connected_components
-from stridekit.llm.tables import block_pairs, by_group, grouped_batches, map_texts, store
-from stridekit.llm.text_arrays import NOT_SPACE, Texts, as_long, find_words, mix, run_hashes, word_hashes
+from stridekit.llm.tables import block_pairs, by_group, grouped_batches, in_groups, map_texts, store
+from stridekit.llm.text_arrays import NOT_SPACE, Texts, as_long, find_words, mix, run_hashes, text_buffers, word_hashes
 from stridekit.sources.tables import read_table
 
 COORDINATES = 64
 MIN_AGREED = 35
+SIGNATURES_AT_ONCE = 4096
 BLOCK = 128
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -69,9 +70,10 @@ def _sign(size: int):
             sets = shingle_sets(texts, size)
             counts = np.array([len(s) for s in sets], dtype=np.int64)
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            signed = iter(signatures(sets))
-            minima = [next(signed).tobytes() if n else None for n in counts]
-            return [rows.column(0), counts, pa.array(digests, pa.binary()), pa.array(minima, pa.binary())]
+            signed = signatures(sets)
+            row = np.cumsum(counts > 0) - 1
+            minima, brief = ([x[i].tobytes() if n else None for i, n in zip(row, counts)] for x in (signed, signed.astype(np.uint8)))
+            return [rows.column(0), counts, pa.array(digests, pa.binary()), pa.array(minima, pa.binary()), pa.array(brief, pa.binary())]
 
         return step
 
@@ -79,8 +81,8 @@ def _sign(size: int):
 
 
 def _postings(distinct: DataFrame) -> DataFrame:
-    """``key, rep`` for the rarest shared values of every signature that can still agree with
-    another one often enough."""
+    """``key, rep, brief, rows`` for the rarest shared values of every signature that can still
+    agree with another one often enough. ``rows`` counts the signatures with that value."""
 
     def flat(batches):
         place = np.arange(COORDINATES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -92,17 +94,19 @@ def _postings(distinct: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([as_long(keys.ravel()), pa.array(ids)], ["key", "rep"])
 
     values = distinct.select("rep", "minima").mapInArrow(flat, "key long, rep long")
-    shared = values.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    seen = values.join(shared, F.col("key") == F.col("_key")).groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    # A text has one row for each coordinate, so no value can fill more than a 64th of these rows.
+    seen = in_groups(values, "key").groupBy(F.col("rep").alias("_rep")).agg(F.sort_array(F.collect_list(F.struct("rows", "key"))).alias("keys"))
+    seen = seen.where(F.size("keys") >= MIN_AGREED).join(distinct.select("rep", "brief"), F.col("_rep") == F.col("rep"))
     prefix = F.slice("keys", 1, F.size("keys") - MIN_AGREED + 1)
-    return seen.where(F.size("keys") >= MIN_AGREED).select("rep", F.explode(prefix).alias("k")).select("k.key", "rep")
+    return seen.select("rep", "brief", F.explode(prefix).alias("k")).select("k.key", "rep", "brief", "k.rows")
 
 
 def _candidate_links(batches):
     """Links that join up all texts of a block pair whose signatures agree often enough."""
     for table, bounds in grouped_batches(batches, ["key", "block_a", "block_b"]):
         ids = table["rep"].to_numpy()
-        minima = np.frombuffer(b"".join(table["minima"].to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES)
+        # One byte of each minimum will do here: pairs that agree by chance fail the exact check.
+        minima = np.frombuffer(b"".join(table["brief"].to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
         left, right = [], []
         for a, b in zip(bounds[:-1], bounds[1:]):
             waiting = np.arange(a, b)
@@ -126,11 +130,15 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _with_leader(percent: int):
+def _all_sets(column: pa.Array, size: int) -> list[np.ndarray]:
+    return [s for texts in text_buffers(column) for s in shingle_sets(texts, size)]
+
+
+def _with_leader(size: int, percent: int):
     def check(batches):
         for batch in batches:
-            own, lead = (batch.column(i).to_pylist() for i in (2, 3))
-            linked = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(own, lead)]
+            own, lead = (_all_sets(batch.column(i), size) for i in (2, 3))
+            linked = [_similar(x, y, percent) for x, y in zip(own, lead)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["grp", "rep", "linked"])
 
     return check
@@ -146,17 +154,17 @@ def _deal_rest(members: DataFrame, checked: DataFrame) -> DataFrame:
     blocks = {c: F.ceil(F.col(c) / F.lit(BLOCK)).cast("int") for c in "nr"}
     own = {c: F.pmod(F.xxhash64("rep", F.lit(7)), n).cast("int") for c, n in blocks.items()}
     every = {c: F.explode(F.sequence(F.lit(0), n - 1)) for c, n in blocks.items()}
-    columns = ["grp", "rep", "shingles", "linked"]
+    columns = ["grp", "rep", "text", "linked"]
     asked = rows.select(*columns, F.lit(False).alias("asks"), own["n"].alias("block_a"), every["r"].alias("block_b"))
     asking = rows.where("not linked").select(*columns, F.lit(True).alias("asks"), every["n"].alias("block_a"), own["r"].alias("block_b"))
     return by_group(asked.union(asking), "grp", "block_a", "block_b")
 
 
-def _confirm_blocks(percent: int):
+def _confirm_blocks(size: int, percent: int):
     def check(batches):
         for table, bounds in grouped_batches(batches, ["grp", "block_a", "block_b"], rows=2_000):
             ids, linked, asks = (table[c].to_pylist() for c in ("rep", "linked", "asks"))
-            sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+            sets = _all_sets(table["text"], size)
             left, right = [], []
             for a, b in zip(bounds[:-1], bounds[1:]):
                 # Texts that match the leader are in one group already.
@@ -184,30 +192,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     null component and is kept. Other columns are ignored. ``doc_id`` must be an integer.
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, digest binary, minima binary"
+    schema = "doc_id long, n_shingles long, digest binary, minima binary, brief binary"
     signed = store(map_texts(ids, "text", schema, _sign(shingle_words)), "signatures")
     sets = signed.where("doc_id is not null and digest is not null")
-    distinct = store(sets.groupBy("digest", "minima").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("n")), "distinct")
+    distinct = store(sets.groupBy("digest", "minima", "brief").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("n")), "distinct")
 
-    postings = block_pairs(_postings(distinct), "key", "rep", BLOCK)
-    met = postings.join(distinct.select(F.col("rep").alias("_rep"), "minima"), F.col("rep") == F.col("_rep"))
-    candidates = by_group(met.select("key", "block_a", "block_b", "rep", "minima"), "key", "block_a", "block_b")
+    postings = block_pairs(_postings(distinct), "rows", ["rep"], SIGNATURES_AT_ONCE).drop("block")
+    candidates = by_group(postings, "key", "block_a", "block_b")
     grouped = store(connected_components(candidates.mapInArrow(_candidate_links, "a long, b long"), "a", "b"), "groups")
 
-    def shingle_bytes():
-        def step(rows, texts):
-            return [rows.column(0), rows.column(1), pa.array([s.tobytes() for s in shingle_sets(texts, shingle_words)], pa.binary())]
-
-        return step
-
-    # A repeated id can bring another text along; its digest tells the texts apart.
-    texts = grouped.join(ids, F.col("vertex") == F.col("doc_id")).select(F.col("component").alias("grp"), F.col("vertex").alias("rep"), "text")
-    members = store(map_texts(texts.distinct(), "text", "grp long, rep long, shingles binary", shingle_bytes), "members")
-    leaders = members.where("rep = grp").select(F.col("grp").alias("_grp"), F.col("shingles").alias("lead"))
-    with_leader = members.join(leaders, F.col("grp") == F.col("_grp")).select("grp", "rep", "shingles", "lead")
-    checked = store(with_leader.mapInArrow(_with_leader(percent), "grp long, rep long, linked boolean"), "checked")
+    texts = grouped.hint("merge").join(ids, F.col("vertex") == F.col("doc_id"))
+    members = store(texts.select(F.col("component").alias("grp"), F.col("vertex").alias("rep"), "text"), "members")
+    leaders = members.where("rep = grp").select(F.col("grp").alias("_grp"), F.col("text").alias("lead"))
+    with_leader = members.join(leaders.hint("merge"), F.col("grp") == F.col("_grp")).select("grp", "rep", "text", "lead")
+    checked = store(with_leader.mapInArrow(_with_leader(shingle_words, percent), "grp long, rep long, linked boolean"), "checked")
     checked = checked.groupBy("grp", "rep").agg(F.max("linked").alias("linked"))
-    confirmed = _deal_rest(members, checked).mapInArrow(_confirm_blocks(percent), "a long, b long")
+    confirmed = _deal_rest(members, checked).mapInArrow(_confirm_blocks(shingle_words, percent), "a long, b long")
     # Several rows with one id are one vertex: their sets are linked through it.
     same_id = sets.join(distinct.select(F.col("digest").alias("_digest"), "rep"), F.col("digest") == F.col("_digest"))
     copies = same_id.where("doc_id <> rep").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridekit.llm.anchors import find_stretches
-from stridekit.llm.tables import by_group, grouped_batches, map_texts
+from stridekit.llm.tables import block_pairs, by_group, grouped_batches, map_texts
 from stridekit.llm.text_arrays import Texts, as_long, binary_column
 
 CONTENTS_AT_ONCE = 20_000
@@ -58,8 +58,10 @@ def _cut(unit: Unit):
                 rows.column(1).take(owner),
                 at.astype(np.int32),
                 found.count.astype(np.int32),
-                as_long(found.anchor),
-                as_long(content(found.start, found.start + found.count + unit.window - 1)),
+                # Short hashes shuffle less. Anchors that fall together are told apart by the
+                # index; contents are compared only under one anchor.
+                as_long(found.anchor >> np.uint64(24)),
+                as_long(content(found.start, found.start + found.count + unit.window - 1) >> np.uint64(12)),
             ]
 
         return step
@@ -108,7 +110,7 @@ def _search(window: int, index: Callable):
     """Run the index over whole groups and report windows to remove as runs."""
 
     def run(batches):
-        for table, _ in grouped_batches(batches, ["anchor", "block_a", "block_b"], rows=1_500):
+        for table, _ in grouped_batches(batches, ["anchor", "block_a", "block_b"], rows=400):
             ids, marks, at = (table[c].to_numpy() for c in ("id", "mark", "at"))
             pieces = table["piece"].combine_chunks()
             offsets = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset : pieces.offset + len(pieces) + 1].astype(np.int64)
@@ -139,12 +141,11 @@ def find_repeats(docs: DataFrame, unit: Unit, index: Callable, spare_first: bool
     """
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_FIRST_ID)).alias("id"),
-        F.xxhash64("text").alias("mark"),
+        F.hash("text").alias("mark"),
         "text",
-        F.col("doc_id").isNull().alias("no_id"),
     )
-    schema = "id long, mark long, at int, count int, anchor long, content long"
-    stretches = map_texts(texts.select("id", "mark", "text"), "text", schema, _cut(unit))
+    schema = "id long, mark int, at int, count int, anchor long, content long"
+    stretches = map_texts(texts, "text", schema, _cut(unit))
     order = Window.partitionBy("anchor").orderBy("content", "id", "mark", "at")
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position = F.struct("id", "mark", "at")
@@ -163,18 +164,15 @@ def find_repeats(docs: DataFrame, unit: Unit, index: Callable, spare_first: bool
     entry = F.struct("at", "count", "anchor", F.col("rows").cast("int").alias("rows"), gone.alias("gone"), look.alias("look"))
     settled = seen.where(gone | look).groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_list(entry).alias("settled"))
     same = (F.col("id") == F.col("_id")) & (F.col("mark") == F.col("_mark"))
-    joined = texts.join(settled, same, "left").drop("_id", "_mark")
-
-    schema = "anchor long, rows int, id long, mark long, at int, piece binary"
-    pieces = map_texts(joined.select("id", "mark", "text", "settled").where("settled is not null"), "text", schema, _pieces(unit))
-    blocks = F.ceil(F.col("rows") / F.lit(CONTENTS_AT_ONCE)).cast("int")
-    own = F.pmod(F.xxhash64("id", "mark", "at"), blocks).cast("int")
-    dealt = pieces.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")})
-    dealt = by_group(dealt.drop("rows", "own", "other"), "anchor", "block_a", "block_b")
-    found = dealt.mapInArrow(_search(unit.window, index), "id long, mark long, at int, count int")
+    joined = texts.join(settled.hint("merge"), same, "left").drop("_id", "_mark")
+
+    schema = "anchor long, rows int, id long, mark int, at int, piece binary"
+    pieces = map_texts(joined, "text", schema, _pieces(unit))
+    dealt = block_pairs(pieces, "rows", ["id", "mark", "at"], CONTENTS_AT_ONCE).drop("block")
+    dealt = by_group(dealt, "anchor", "block_a", "block_b")
+    found = dealt.mapInArrow(_search(unit.window, index), "id long, mark int, at int, count int")
     found = found.groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_list(F.struct("at", "count")).alias("found"))
-    doc_id = F.when(~F.col("no_id"), F.col("id")).alias("doc_id")
+    doc_id = F.when(F.col("id") != _FIRST_ID, F.col("id")).alias("doc_id")
     return joined.join(found, same, "left").select(doc_id, "text", "settled", "found")
 
 

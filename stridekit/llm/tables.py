@@ -68,26 +68,25 @@ def by_group(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(*keys).sortWithinPartitions(*keys)
 
 
-def block_pairs(df: DataFrame, group: str, member: str, size: int) -> DataFrame:
+def block_pairs(df: DataFrame, rows: str, member: Sequence[str], size: int) -> DataFrame:
     """Deal each group's members into blocks and each pair of blocks into a group of its own.
 
-    A group of g rows is cut into ceil(g / size) blocks by a hash of ``member``. A row goes
-    once to every pair of blocks that holds its own, so any two rows of a group meet and
-    no task needs more than about two blocks at once, however large the group. Adds
-    ``block_a`` <= ``block_b`` and ``block``, the row's own.
+    ``rows`` has the number of rows of a row's group (or more). A group of g rows is cut into
+    ceil(g / size) blocks by a hash of ``member``. A row goes once to every pair of blocks
+    that holds its own, so any two rows of a group meet and no task needs more than about two
+    blocks at once, however large the group. Replaces ``rows`` by ``block_a`` <= ``block_b``
+    and ``block``, the row's own.
     """
-    counts = df.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
-    counts = counts.where("_rows > 1")
-    blocks = F.ceil(F.col("_rows") / F.lit(size)).cast("int")
-    dealt = df.join(counts, F.col(group) == F.col("_group")).withColumn("_blocks", blocks)
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64(F.col(member), F.lit(7)), F.col("_blocks")).cast("int"))
-    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    return dealt.select(
-        *df.columns,
-        "block",
-        F.least("block", "_other").alias("block_a"),
-        F.greatest("block", "_other").alias("block_b"),
-    )
+    blocks = F.ceil(F.col(rows) / F.lit(size)).cast("int")
+    own = F.pmod(F.xxhash64(*member, F.lit(7)), blocks).cast("int")
+    dealt = df.withColumn("block", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    pair = {"block_a": F.least("block", "_other"), "block_b": F.greatest("block", "_other")}
+    return dealt.withColumns(pair).drop(rows, "_other")
+
+
+def in_groups(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` stands in other rows too, with ``rows``, their number."""
+    return df.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy(key))).where("rows > 1")
 
 
 def map_texts(rows: DataFrame, text: str, schema: str, start) -> DataFrame:
