@@ -64,27 +64,32 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
 def prefix_borders(transform: np.ndarray, minimum: int) -> np.ndarray:
     """Mark the borders between neighbouring suffixes that share fewer than ``minimum`` symbols.
 
-    ``transform`` holds the symbol before each suffix, in suffix order. The string of an
-    interval extended by a symbol c begins where the earlier suffixes with c before them end.
+    ``transform`` holds the symbol before each suffix, in suffix order. The interval behind a
+    new border is extended backwards by each of its symbols: the first suffix there with a
+    symbol before it leads to a border whose common prefix is one symbol longer. Occurrences
+    behind the next border belong to that one, so short intervals cost little.
     """
     n = len(transform)
-    symbols, codes = np.unique(transform, return_inverse=True)
-    totals = np.bincount(codes, minlength=len(symbols))
-    first = np.cumsum(totals) - totals
-    before = np.zeros((n + 1, len(symbols)), dtype=np.int32)
-    before[np.arange(1, n + 1), codes] = 1
-    np.cumsum(before, axis=0, out=before)
-    before += first.astype(np.int32)
-    marked = np.zeros(n + 1, dtype=bool)
-    marked[first] = marked[n] = True
-    fresh = first[first > 0]
+    by_symbol = np.argsort(transform, kind="stable")
+    extended = np.empty(n, dtype=np.int64)  # where the suffix with one more symbol stands
+    extended[by_symbol] = np.arange(n)
+    ordered = transform[by_symbol]
+    same = np.append(False, ordered[1:] == ordered[:-1])
+    before = np.empty(n, dtype=np.int64)  # the previous suffix with the same symbol
+    before[by_symbol] = np.where(same, np.append(-1, by_symbol[:-1]), -1)
+    marked = np.append(~same, True)
+    fresh = np.flatnonzero(~same)
     for _ in range(1, minimum):
-        reached = before[fresh].ravel()
-        reached = reached[~marked[reached]]
-        if not len(reached):
+        borders = np.flatnonzero(marked)
+        sizes = borders[np.searchsorted(borders, fresh, side="right")] - fresh
+        ends = np.cumsum(sizes)
+        inside = np.repeat(fresh - ends + sizes, sizes) + np.arange(ends[-1])
+        reached = extended[inside[before[inside] < np.repeat(fresh, sizes)]]
+        fresh = reached[~marked[reached]]
+        if not len(fresh):
             break
-        marked[reached] = True
-        fresh = np.unique(reached)
+        marked[fresh] = True
+        fresh.sort()
     return marked[:n]
 
 
