@@ -149,7 +149,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     All columns stay as they are but ``text``. Overlapping spans are replaced together. A null
     text stays null.
     """
-    spans = [F.transform(k, lambda s, k=k: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(k).alias("kind"))) for k in KINDS]
+    named = lambda kind: lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"))
+    spans = [F.transform(kind, named(kind)) for kind in KINDS]
     learned = F.coalesce("learned", F.array().cast("array<struct<start:int,end:int,kind:string>>"))
     found = find_personal_data(docs).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), F.array_sort(F.concat(*spans, learned)).alias("_spans"))
     found = found.where(F.size("_spans") > 0).distinct()
@@ -158,8 +159,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     def add(state, span):
         between = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        named = F.when(span["start"] >= state["at"], F.concat(between, F.lit("<"), span["kind"], F.lit(">"))).otherwise(F.lit(""))
-        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), F.concat(state["out"], named).alias("out"))
+        shown = F.when(span["start"] >= state["at"], F.concat(between, F.lit("<"), span["kind"], F.lit(">"))).otherwise(F.lit(""))
+        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), F.concat(state["out"], shown).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate("_spans", start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
