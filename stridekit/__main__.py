@@ -2,6 +2,7 @@
 
 Commands:
     clean INPUT OUTPUT                 clean every raw result file of INPUT into OUTPUT/clean
+    clean-short-times INPUT OUTPUT     the same, also accepting times such as 42:10
     top-races INPUT OUTPUT K           clean, then write the K best-attended races per distance
     cleaned-text INPUT OUTPUT          clean, then write the cleaned lines as text in race-key order
     cities INPUT OUTPUT                one text line per city from city list files; prints the counters
@@ -52,8 +53,8 @@ def main(argv: list[str]) -> int:
         return 0
     spark = local_session() if "--local" in args else SparkSession.builder.getOrCreate()
     args = [a for a in args if a != "--local"]
-    if cmd == "clean" and len(args) == 2:
-        run_clean(spark, args[0], args[1])
+    if cmd in ("clean", "clean-short-times") and len(args) == 2:
+        run_clean(spark, args[0], args[1], short_times=cmd == "clean-short-times")
     elif cmd == "top-races" and len(args) == 3:
         run_clean_and_top_races(spark, args[0], args[1], args[2])
     elif cmd == "cleaned-text" and len(args) == 2:

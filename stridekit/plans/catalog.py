@@ -15,6 +15,8 @@ QUERIES = {
     "cleaning_summary_per_file": cleaning.cleaning_summary_per_file,
     "race_file_catalog": cleaning.race_file_catalog,
     "normalize_time_tokens": cleaning.normalize_time_tokens,
+    "consolidated_results": files.consolidated_results,
+    "category_time_standards": prediction.category_time_standards,
     "repeated_race_files": files.repeated_race_files,
     "cleaned_results_text": texts.cleaned_results_text,
     "points_text": texts.points_text,

@@ -24,7 +24,6 @@ from stridekit.functions.race_keys import race_key
 from stridekit.functions.text import java_split, java_trim, last_field
 from stridekit.functions.times import is_time_token, last_time_field, normalize_time, without_time_fields
 from stridekit.sources.raw_files import read_race_files
-from stridekit.sources.tables import spread_rows
 
 CLEAN_COLUMNS = ("city", "year", "distance", "time", "category_raw", "rank_raw", "name", "club")
 FIELD_COLUMNS = ("rank_raw", "name", "category_raw", "time", "club")
@@ -147,7 +146,7 @@ def clean_results(raw: DataFrame, short_times: bool = False, keep: tuple[str, ..
     extraction and repeat the per-field work for every condition it tests.
     """
     needed = ["file_name", "line", *[c for c in keep if c not in ("file_name", "line")]]
-    fielded = with_line_fields(spread_rows(raw.select(*needed)), short_times)
+    fielded = with_line_fields(raw.select(*needed), short_times)
     out = F.struct(*[F.col(c) for c in (*keep, *CLEAN_COLUMNS)])
     return fielded.select(F.inline(F.when(rejection_reason().isNull(), F.array(out))))
 
@@ -164,14 +163,14 @@ def clean_race_files_short_times(spark: SparkSession, tables_dir: str) -> DataFr
 
 def raw_result_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every raw line, kept or not, the values the cleaning rules read from it."""
-    raw = spread_rows(read_race_files(spark, tables_dir).select("file_name", "line"))
+    raw = read_race_files(spark, tables_dir).select("file_name", "line")
     return with_line_values(raw).select("file_name", "line", "rank_raw", "name", "category_raw", "time", "club")
 
 
 def rejected_lines(raw: DataFrame, short_times: bool = False) -> DataFrame:
     """The lines the cleaning job drops, with ``reason`` (emitted by a generator, as in
     ``clean_results``)."""
-    fielded = with_line_fields(spread_rows(raw.select("file_name", "line")), short_times)
+    fielded = with_line_fields(raw.select("file_name", "line"), short_times)
     reason = rejection_reason()
     out = F.struct(F.col("file_name"), F.col("line"), reason.alias("reason"))
     return fielded.select(F.inline(F.when(reason.isNotNull(), F.array(out))))
@@ -184,7 +183,7 @@ def rejected_race_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaning_summary_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw file: lines read, kept and rejected (partial counts combine map-side)."""
-    fielded = with_line_fields(spread_rows(read_race_files(spark, tables_dir).select("file_name", "line")))
+    fielded = with_line_fields(read_race_files(spark, tables_dir).select("file_name", "line"))
     kept = rejection_reason().isNull().cast("bigint")
     return fielded.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -214,7 +213,7 @@ def race_file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_tokens(raw: DataFrame, short_times: bool = False) -> DataFrame:
     """Every distinct time token of the raw lines with its normalised form."""
-    lines = spread_rows(raw.select("line"))
+    lines = raw.select("line")
     tokens = lines.select(F.explode(F.split(F.col("line"), ";")).alias("f")).select(java_trim(F.col("f")).alias("token"))
     distinct = tokens.where(is_time_token(F.col("token"), short_times)).distinct()
     return distinct.select("token", normalize_time(F.col("token")).alias("time"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridekit.functions.race_keys import race_key
+from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results
 from stridekit.sources.raw_files import read_race_files
 
 _WIDE = "decimal(38,0)"
@@ -39,3 +41,20 @@ def repeated_files(raw: DataFrame) -> DataFrame:
 def repeated_race_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw race files sent again under another name with the same content."""
     return repeated_files(read_race_files(spark, tables_dir).select("file_name", "line"))
+
+
+def consolidate(raw: DataFrame) -> DataFrame:
+    """Each result once: newest version of every race file, without copies sent under other
+    names (the first name in byte order counts) and without repeated rows."""
+    races = raw.where(race_key(F.col("file_name"))["valid"])
+    newest = races.groupBy(F.col("file_name").alias("_name")).agg(F.max("file_modified").alias("_newest"))
+    current = races.join(newest, (F.col("file_name") == F.col("_name")) & (F.col("file_modified") == F.col("_newest")))
+    current = current.select("file_name", "line")
+    originals = content_fingerprints(current).groupBy("lines", "h1", "h2", "h3").agg(F.min("file_name").alias("_name"))
+    kept = current.join(originals.select("_name"), F.col("file_name") == F.col("_name"), "left_semi")
+    return clean_results(kept).select(*CLEAN_COLUMNS).distinct()
+
+
+def consolidated_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One results table from everything delivered, with each result once."""
+    return consolidate(read_race_files(spark, tables_dir))

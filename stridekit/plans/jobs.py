@@ -39,7 +39,10 @@ REPORT_LAYOUTS = {
     "predict_time": layouts.prediction_lines,
     "city_population": layouts.city_population_lines,
     "city_log_histogram": layouts.decade_lines,
+    "points_text": layouts.point_text_lines,
 }
+# Aggregates whose report is small enough for one file.
+SINGLE_FILE_REPORTS = ("speed_histogram_report", "city_log_histogram_report")
 
 
 def parse_k(value) -> int:
@@ -79,12 +82,13 @@ def write_clean_table(clean: DataFrame, output: str) -> None:
     write_grouped(clean.select(*CLEAN_COLUMNS), output, ["year", "distance"], ["city", "time", "name"])
 
 
-def run_clean(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+def run_clean(spark: SparkSession, input_folder: str, output_folder: str, short_times: bool = False) -> None:
     """Clean every raw file of ``input_folder`` into ``output_folder/clean`` and put the
-    dropped lines, with their reason, in the quarantine table ``output_folder/rejected``."""
+    dropped lines, with their reason, in the quarantine table ``output_folder/rejected``.
+    With ``short_times``, minutes-and-seconds times such as ``42:10`` count as times."""
     raw = read_raw_results(spark, input_folder)
-    write_clean_table(clean_results(raw), os.path.join(output_folder, "clean"))
-    rejected_lines(raw).write.mode("overwrite").parquet(os.path.join(output_folder, "rejected"))
+    write_clean_table(clean_results(raw, short_times), os.path.join(output_folder, "clean"))
+    rejected_lines(raw, short_times).write.mode("overwrite").parquet(os.path.join(output_folder, "rejected"))
 
 
 def run_cleaned_text(spark: SparkSession, input_folder: str, output_folder: str) -> None:
@@ -97,15 +101,17 @@ def run_cleaned_text(spark: SparkSession, input_folder: str, output_folder: str)
 def run_report(spark: SparkSession, query: str, tables_dir: str, output: str, **params) -> None:
     """Run a query over a folder of tables and write its text layout as ordered lines.
 
-    Queries that already return numbered report lines (``line_no, line``) are written as
-    one ordered file.
+    Small reports make one file; other lines, however many, make ordered part files.
     """
     from stridekit.plans.catalog import QUERIES
 
     result = QUERIES[query](spark, tables_dir, **params)
-    if query not in REPORT_LAYOUTS and {"line_no", "line"} <= set(result.columns):
+    if query in SINGLE_FILE_REPORTS:
         write_report(result, output)
         return
+    if query == "cleaned_results_text":
+        write_lines(result, output)
+        return
     lines = REPORT_LAYOUTS[query](result)
     write_lines(lines, output, order=layouts.ordered(lines))
 

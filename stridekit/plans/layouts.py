@@ -11,6 +11,7 @@
 | club ranking | ``pos<TAB>club : n`` |
 | prediction | ``pct;category;dd : time`` |
 | city population | ``country,city<TAB>population`` |
+| points | ``id<TAB>Point2D.Double[x, y]`` |
 | decade histogram | ``lo..hi<TAB>n`` |
 """
 
@@ -29,6 +30,10 @@ def _hms(seconds: Column) -> Column:
     )
 
 
+def point_text_lines(points: DataFrame) -> DataFrame:
+    return points.select(F.col("id").alias("_order"), "line")
+
+
 def race_count_lines(counts: DataFrame) -> DataFrame:
     key = ["city", "year", "distance"] + (["category"] if "category" in counts.columns else [])
     text = F.concat(F.concat_ws(";", *key), F.lit(" : "), F.col("participants").cast("string"))

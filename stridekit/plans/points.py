@@ -18,7 +18,7 @@ def share_within(points_df: DataFrame, r: float = 1.0) -> DataFrame:
     """``inside`` (x^2 + y^2 <= r^2), ``total``, ``share`` and ``area = 4 * share``.
 
     One global aggregate: each task counts its rows and only the partial counts move.
-    A row with a NULL coordinate counts in ``total`` only.
+    A row with a NULL coordinate counts in ``total`` only. An empty table has no share (NULL).
     """
     if r is None or r < 0:
         raise ValueError("r must be >= 0")
@@ -26,7 +26,7 @@ def share_within(points_df: DataFrame, r: float = 1.0) -> DataFrame:
     agg = points_df.agg(
         F.count_if(_squared(points_df) <= F.lit(rr)).alias("inside"), F.count(F.lit(1)).alias("total")
     )
-    share = F.col("inside") / F.col("total")
+    share = F.try_divide("inside", "total")
     return agg.select("inside", "total", share.alias("share"), (F.lit(4.0) * share).alias("area"))
 
 

@@ -34,10 +34,10 @@ COMMON_DISTANCES = ("05", "10", "21", "42")
 DECILES = tuple(range(10, 100, 10))
 
 
-def cohort_rows(results: DataFrame) -> DataFrame:
+def cohort_rows(results: DataFrame, *more: str) -> DataFrame:
     return results.where(
         F.col("rank_raw").isNotNull() & F.col("time_s").isNotNull() & F.col("category").isNotNull()
-    ).select(*COHORT, "time_s")
+    ).select(*COHORT, *more, "time_s")
 
 
 def cohort_table(results: DataFrame, materialise: bool = True) -> DataFrame:
@@ -225,3 +225,19 @@ def finish_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries = per.select(*COHORT, "p", place_from_fraction(F.col("total"), F.col("p"), F.lit(100)).alias("place"))
     found = value_at_place(queries.where(F.col("place") >= 1), cum, COHORT, "place", "time_s", "time_s")
     return found.where(F.col("time_s").isNotNull()).select("distance", "category", F.col("p").cast("int"), "time_s")
+
+
+def category_time_standards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, distance and year, the time at each tenth of the field counted from the
+    slowest: qualifying standards that follow the field year by year.
+
+    A place p of m is found on the running count over distinct times, so no field is sorted
+    row by row.
+    """
+    field = (*COHORT, "year")
+    cum = cumulative_from_top(cohort_counts(cohort_rows(read_results(spark, tables_dir), "year"), field, "time_s"), field, "time_s")
+    places = F.transform(F.array(*[F.lit(p) for p in DECILES]), lambda p: F.struct(p.alias("p"), F.expr("total").alias("m")))
+    tenths = cum.select(*field, "time_s", "n", "cum_ge", F.explode(places).alias("t"))
+    place = place_from_fraction(F.col("t.m"), F.col("t.p"), F.lit(100))
+    held = (place >= 1) & (place <= F.col("cum_ge")) & (place > F.col("cum_ge") - F.col("n"))
+    return tenths.where(held).select(*field, F.col("t.p").cast("int").alias("p"), F.col("time_s").cast("bigint").alias("time_s"))

@@ -19,7 +19,6 @@ from stridekit.functions.text import java_trim
 from stridekit.operators.binning import SPEEDS_KMH, with_speed_band
 from stridekit.operators.numbering import number_small
 from stridekit.operators.ranking import top_k
-from stridekit.operators.standings import cohort_counts, cumulative_from_top, reuse, value_at_place
 from stridekit.sources.results import read_results
 from stridekit.sources.tables import read_table
 
@@ -242,36 +241,34 @@ def pace_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- per race, runner and city --------------------------------------------------------
 
 def race_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fastest finisher(s) of every race in every category; tied winners all appear."""
+    """The fastest finisher(s) of every race in every category; tied winners all appear.
+
+    One row per runner is left before the ranking, which then drops all but the leaders of
+    each task before rows move.
+    """
     rows = timed(read_results(spark, tables_dir)).where(F.col("category").isNotNull())
     groups = [*RACE, "category"]
-    best = rows.groupBy(*groups).agg(F.min("time_s").alias("time_s"))
-    winners = rows.select(*groups, "time_s", "name").join(best, [*groups, "time_s"], "left_semi")
-    return winners.distinct().select(*groups, "time_s", "name")
+    best = rows.groupBy(*groups, "name").agg(F.min("time_s").alias("time_s"))
+    place = F.rank().over(Window.partitionBy(*groups).orderBy("time_s"))
+    return best.withColumn("_place", place).where(F.col("_place") == 1).select(*groups, "time_s", "name")
 
 
 def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per race: finishers, distinct runners and clubs, fastest, median and slowest time.
 
-    The race's count per distinct time (one row per race and second, far fewer than the
-    results) is computed once and reused: finishers, fastest and slowest come from it, and
-    the median is an as-of lookup into its running count, so a very large race is never
-    sorted row by row in one task. The rows are read a second time only for the distinct
-    runner and club counts.
+    The median is the time at place ceil(m / 2), taken from counts per distinct time that
+    are combined before the shuffle.
     """
     rows = read_results(spark, tables_dir).where(F.col("time_s").isNotNull())
-    cum = reuse(cumulative_from_top(cohort_counts(rows, RACE, "time_s"), RACE, "time_s"))
-    times = cum.groupBy(*RACE).agg(
-        F.max("total").alias("finishers"), F.min("time_s").alias("best_s"), F.max("time_s").alias("worst_s")
+    times = rows.groupBy(*RACE).agg(
+        F.count(F.lit(1)).alias("finishers"),
+        F.min("time_s").alias("best_s"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY time_s)").cast("bigint").alias("median_s"),
+        F.max("time_s").alias("worst_s"),
     )
-    # Place ceil(m/2) from the fastest is place m - ceil(m/2) + 1 from the slowest.
-    queries = times.select(*RACE, (F.col("finishers") - F.ceil(F.col("finishers") / 2) + 1).alias("place"))
-    median = value_at_place(queries, cum, RACE, "place", "time_s", "median_s").drop("place")
     club = F.when(F.col("club").isNotNull() & (java_trim(F.col("club")) != ""), F.col("club"))
     distinct = rows.groupBy(*RACE).agg(F.countDistinct("name").alias("runners"), F.countDistinct(club).alias("clubs"))
-    return times.join(median, list(RACE)).join(distinct, list(RACE)).select(
-        *RACE, "finishers", "runners", "clubs", "best_s", "median_s", "worst_s"
-    )
+    return times.join(distinct, list(RACE)).select(*RACE, "finishers", "runners", "clubs", "best_s", "median_s", "worst_s")
 
 
 def runner_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,9 +284,13 @@ def runner_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def runner_race_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per runner: results, races, distances, first and last year."""
     rows = timed(read_results(spark, tables_dir))
-    return rows.groupBy("name").agg(
-        F.count(F.lit(1)).alias("results"),
-        F.countDistinct(*RACE).alias("races"),
+    starts = rows.groupBy("name", *RACE).agg(F.count(F.lit(1)).alias("n"))
+    whole = F.lit(True)
+    for column in RACE:
+        whole = whole & F.col(column).isNotNull()
+    return starts.groupBy("name").agg(
+        F.sum("n").alias("results"),
+        F.count_if(whole).alias("races"),
         F.countDistinct("distance").alias("distances"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -29,23 +28,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
-
-    A table stored as one file with one row group is read by a single task; the parsing
-    rules are CPU-bound, so such an input is hash-partitioned on a per-row id first. The id
-    is unique, so even a line repeated across a third of the table is spread evenly (a hash
-    of the columns would send all copies to one task); it depends only on the row's place
-    in its input split, so a retried task sends every row where it went before; and unlike
-    round-robin it needs no local sort. A large table already has at least as many splits
-    as cores and is left untouched (no shuffle).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
-    return tagged.repartition(cores, "_row_id").drop("_row_id")

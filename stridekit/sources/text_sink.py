@@ -23,7 +23,7 @@ def write_lines(lines: DataFrame, path: str, order: Sequence[Column | str] = ("l
 
 def write_report(lines: DataFrame, path: str, order: Sequence[Column | str] = ("line_no",), line_col: str = "line") -> None:
     """Write a small report (an aggregate's output) as one ordered text file."""
-    lines.orderBy(*order).select(line_col).coalesce(1).write.mode("overwrite").text(path)
+    lines.coalesce(1).sortWithinPartitions(*order).select(line_col).write.mode("overwrite").text(path)
 
 
 def write_grouped(df: DataFrame, path: str, partition_cols: Sequence[str], sort_cols: Sequence[str], fmt: str = "parquet") -> None:
