@@ -1,9 +1,9 @@
 """Remove windows that repeat across or inside texts: the part shared by words and bytes.
 
 1. The scan cuts every text into stretches of windows with a common anchor (``anchors``).
-   Rows with an anchor that stands nowhere else are dropped after one shuffle; a text gives
-   an anchor one row, so even a passage in a third of all texts makes up only a small part
-   of that shuffle.
+   Rows with an anchor that stands nowhere else are dropped after one shuffle. What a text
+   repeats in itself is settled in the scan, so a text gives an anchor few rows, and even a
+   passage in a third of all texts makes up only a small part of that shuffle.
 2. Stretches with equal content are settled there and then. Only where stretches share an
    anchor but differ in content does the text itself have to be looked at: one stretch per
    content goes to an index, which finds the windows that they have in common. An anchor
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stridekit.llm.anchors import find_stretches
 from stridekit.llm.tables import block_pairs, by_group, grouped_batches, map_texts
-from stridekit.llm.text_arrays import Texts, as_long, binary_column
+from stridekit.llm.text_arrays import Texts, as_long, binary_column, mix
 
 CONTENTS_AT_ONCE = 20_000
 _FIRST_ID = -(1 << 63)
@@ -46,13 +46,31 @@ class Unit(NamedTuple):
     spans: Callable
 
 
-def _cut(unit: Unit):
+def _repeats_inside(text: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which stretches have a content that stood before in their text, and which one that
+    stands in it more than once. Contents are hashes, so one key can hold both."""
+    key = content * np.uint64(0xD6E8FEB86659FD93) + text.astype(np.uint64)
+    order = np.argsort(key, kind="stable")
+    same = key[order][1:] == key[order][:-1]
+    later, several = np.zeros(len(key), dtype=bool), np.zeros(len(key), dtype=bool)
+    later[order[1:]] = same
+    several[order[1:]] = same
+    several[order[:-1]] |= same
+    return later, several
+
+
+def _cut(unit: Unit, spare_first: bool):
     def start():
         def step(rows, texts):
             run_hashes, bounds, content = unit.hashes(texts, unit.run)
             found = find_stretches(run_hashes, bounds, unit.window, unit.run)
             at = found.start - bounds[found.text]
             owner = pa.array(found.text)
+            contents = content(found.start, found.start + found.count + unit.window - 1) >> np.uint64(12)
+            later, several = _repeats_inside(found.text, contents)
+            # A text that goes on repeating itself would pile up rows under one anchor. All but
+            # the first are settled here, so they go anywhere.
+            spread = mix(contents + found.start.astype(np.uint64))
             return [
                 rows.column(0).take(owner),
                 rows.column(1).take(owner),
@@ -60,8 +78,9 @@ def _cut(unit: Unit):
                 found.count.astype(np.int32),
                 # Short hashes shuffle less. Anchors that fall together are told apart by the
                 # index; contents are compared only under one anchor.
-                as_long(found.anchor >> np.uint64(24)),
-                as_long(content(found.start, found.start + found.count + unit.window - 1) >> np.uint64(12)),
+                as_long(np.where(later, spread, found.anchor) >> np.uint64(24)),
+                as_long(contents),
+                later if spare_first else several,
             ]
 
         return step
@@ -144,8 +163,8 @@ def find_repeats(docs: DataFrame, unit: Unit, index: Callable, spare_first: bool
         F.hash("text").alias("mark"),
         "text",
     )
-    schema = "id long, mark int, at int, count int, anchor long, content long"
-    stretches = map_texts(texts, "text", schema, _cut(unit))
+    schema = "id long, mark int, at int, count int, anchor long, content long, known boolean"
+    stretches = map_texts(texts, "text", schema, _cut(unit, spare_first))
     order = Window.partitionBy("anchor").orderBy("content", "id", "mark", "at")
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position = F.struct("id", "mark", "at")
@@ -157,9 +176,10 @@ def find_repeats(docs: DataFrame, unit: Unit, index: Callable, spare_first: bool
         F.first("content").over(everything).alias("least"),
         F.last("content").over(everything).alias("most"),
         F.count(F.lit(1)).over(everything).alias("rows"),
-    ).where("rows > 1")
+    ).where("rows > 1 or known")
     again = F.col("before").eqNullSafe(F.col("content"))
     gone = (again & (F.col("before_at") != position)) if spare_first else (again | F.col("after").eqNullSafe(F.col("content")))
+    gone = gone | F.col("known")
     look = ~again & (F.col("least") != F.col("most"))
     entry = F.struct("at", "count", "anchor", F.col("rows").cast("int").alias("rows"), gone.alias("gone"), look.alias("look"))
     settled = seen.where(gone | look).groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_list(entry).alias("settled"))
