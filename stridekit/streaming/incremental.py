@@ -4,41 +4,34 @@ A raw file may be re-sent under the same name with corrected content; only the r
 the newest version of each name (greatest ``file_modified``) may remain visible. The state
 is two tables in one folder:
 
-* ``rows``: the cleaned rows of every batch, tagged with ``file_name, file_modified``,
-  partitioned by ``batch_id``. A batch writes only its own partition (dynamic partition
-  overwrite), so the work per batch is proportional to the batch, not to the table, and
-  re-running a batch after a stop replaces exactly what an earlier attempt wrote.
-* ``newest``: one row per file name with its newest ``file_modified``, written as a new
+* ``rows``: the cleaned rows of every batch, tagged with ``file_name, file_modified``, one
+  version per batch. The work per batch is proportional to the batch, not to the table, and
+  a batch that is run again after a stop takes the place of its earlier attempt.
+* ``newest``: one row per file name with its newest ``file_modified``, written whole as a new
   version per batch (it is small: one row per file).
 
 The current table is ``rows`` restricted to committed batches and semi-joined with the
 newest versions, so rows of superseded versions stay on disk but are never returned;
-``compact`` rewrites the rows without them when that garbage matters.
+``compact`` writes a new table without them, which takes further batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results
 from stridekit.sources.raw_files import read_race_files
-from stridekit.streaming.storage import fresh_run_dir, latest_before, path_exists, read_version, write_version
+from stridekit.streaming.storage import fresh_run_dir, latest_before, read_version, read_versions, write_version
 
 VERSION_KEYS = ("file_name", "file_modified")
 ROW_COLUMNS = (*VERSION_KEYS, *CLEAN_COLUMNS)
-ROW_SCHEMA = "file_name string, file_modified timestamp, " + ", ".join(f"{c} string" for c in CLEAN_COLUMNS) + ", batch_id int"
+ROW_SCHEMA = "file_name string, file_modified timestamp, " + ", ".join(f"{c} string" for c in CLEAN_COLUMNS)
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch_raw: DataFrame, batch_id: int) -> None:
     """Merge one batch of raw lines (``file_name, file_modified, line``) into the table."""
-    cleaned = clean_results(batch_raw, keep=VERSION_KEYS).select(*ROW_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-    (
-        cleaned.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{table_dir}/rows")
-    )
+    write_version(clean_results(batch_raw, keep=VERSION_KEYS).select(*ROW_COLUMNS), f"{table_dir}/rows", batch_id)
     batch_newest = batch_raw.groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
     prev = latest_before(spark, f"{table_dir}/newest", batch_id)
     if prev is None:
@@ -59,15 +52,19 @@ def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     if last is None:
         raise ValueError(f"no committed batch in {table_dir}")
     newest = read_version(spark, f"{table_dir}/newest", last)
-    if not path_exists(spark, f"{table_dir}/rows"):
-        return spark.createDataFrame([], ROW_SCHEMA).select(*ROW_COLUMNS)
-    rows = spark.read.schema(ROW_SCHEMA).parquet(f"{table_dir}/rows").where(F.col("batch_id") <= last)
+    rows = read_versions(spark, f"{table_dir}/rows", ROW_SCHEMA, last)
     return rows.join(newest, list(VERSION_KEYS), "left_semi").select(*ROW_COLUMNS)
 
 
 def compact(spark: SparkSession, table_dir: str, target_dir: str) -> None:
-    """Write the current rows (superseded versions dropped) as a fresh table at ``target_dir``."""
-    current_rows(spark, table_dir).write.mode("overwrite").parquet(target_dir)
+    """Write the current rows (superseded versions dropped) as a new table at ``target_dir``.
+
+    It starts at the last batch merged here, so ``merge_batch`` goes on with the next one.
+    """
+    rows = current_rows(spark, table_dir)
+    last = latest_before(spark, f"{table_dir}/newest")
+    write_version(rows, f"{target_dir}/rows", last)
+    write_version(read_version(spark, f"{table_dir}/newest", last), f"{target_dir}/newest", last)
 
 
 def arrival_years(raw: DataFrame) -> list[int]:
@@ -76,10 +73,16 @@ def arrival_years(raw: DataFrame) -> list[int]:
     return [r["y"] for r in years if r["y"] is not None]
 
 
+def modified_in(year: int) -> Column:
+    """Whether ``file_modified`` lies in a calendar year, as a range that Parquet can prune by."""
+    start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp") for y in (year, year + 1))
+    return (F.col("file_modified") >= start) & (F.col("file_modified") < end)
+
+
 def incremental_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the raw race lines year of arrival by year of arrival, then return the table."""
     raw = read_race_files(spark, tables_dir)
     table_dir = fresh_run_dir(spark, "incremental_clean_upsert")
     for batch_id, year in enumerate(arrival_years(raw)):
-        merge_batch(spark, table_dir, raw.where(F.year("file_modified") == year), batch_id)
+        merge_batch(spark, table_dir, raw.where(modified_in(year)), batch_id)
     return current_rows(spark, table_dir)

@@ -16,7 +16,7 @@ from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results
 from stridekit.plans.points import share_within
 from stridekit.plans.races import RACE, participation, rank_races
 from stridekit.sources.results import parse_result_lines
-from stridekit.streaming.storage import fresh_run_dir, latest_by_key, read_latest, write_batch_updates, write_version
+from stridekit.streaming.storage import compact_updates, fresh_run_dir, latest_by_key, read_latest, write_batch_updates, write_version
 
 COUNT_SCHEMA = "city string, year string, distance string, participants bigint"
 
@@ -81,7 +81,7 @@ def start_participation_stream(spark: SparkSession, source: str, table_dir: str,
 
     The running counts live in the query's state store (in ``checkpoint``); in update
     mode each micro-batch emits only the races whose count changed, with their new total,
-    and stores them in its own partition of ``table_dir`` (``write_batch_updates``).
+    and stores them as its own version of ``table_dir`` (``write_batch_updates``).
     ``race_counts`` reads the current count of every race.
     """
     counts = race_counts_stream(read_stream(spark, source, max_files_per_trigger, file_glob))
@@ -98,6 +98,12 @@ def race_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_by_key(spark, table_dir, COUNT_SCHEMA, list(RACE))
 
 
+def compact_race_counts(spark: SparkSession, table_dir: str, target_dir: str) -> None:
+    """Write the counts of a stopped participation stream as a new table with one row per
+    race. Start the stream again with its old checkpoint and ``target_dir``."""
+    compact_updates(spark, table_dir, target_dir, COUNT_SCHEMA, list(RACE))
+
+
 def stream_race_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-race entrant counts maintained over a stream of the cleaned result lines."""
     run = fresh_run_dir(spark, "stream_race_participation")

@@ -119,15 +119,34 @@ def test_latest_by_key_takes_the_newest_batch(spark, tmp_path):
     assert latest_by_key(spark, str(tmp_path / "none"), schema, ["city", "year", "distance"]).count() == 0
 
 
-def test_compact_keeps_only_visible_rows(spark, sf001, tmp_path):
-    from stridekit.streaming.incremental import compact
+def test_table_goes_on_after_compaction(spark, sf001, tmp_path):
+    from stridekit.streaming.incremental import compact, modified_in
 
     raw = read_table(spark, sf001, "race_files")
-    table = str(tmp_path / "t")
+    once, table, compacted = (str(tmp_path / n) for n in ("once", "table", "compacted"))
     years = sorted(r[0] for r in raw.select(F.year("file_modified")).distinct().collect())
-    for i, y in enumerate(years):
-        merge_batch(spark, table, raw.where(F.year("file_modified") == y), i)
-    compact(spark, table, str(tmp_path / "compacted"))
-    back = spark.read.parquet(str(tmp_path / "compacted"))
-    assert_same_rows(spark_rows(back), spark_rows(current_rows(spark, table)))
-    assert back.count() <= spark.read.parquet(table + "/rows").count()
+    assert raw.where(modified_in(years[0])).count() == raw.where(F.year("file_modified") == years[0]).count()
+    middle = years[len(years) // 2]
+    merge_batch(spark, once, raw, 0)
+    merge_batch(spark, table, raw.where(F.year("file_modified") < middle), 0)
+    merge_batch(spark, table, raw.where(modified_in(middle)), 1)
+    compact(spark, table, compacted)
+    assert_same_rows(spark_rows(current_rows(spark, compacted)), spark_rows(current_rows(spark, table)))
+    merge_batch(spark, compacted, raw.where(F.year("file_modified") > middle), 2)
+    assert_same_rows(spark_rows(current_rows(spark, compacted)), spark_rows(current_rows(spark, once)))
+
+
+def test_counts_go_on_after_compaction(spark, tmp_path):
+    from stridekit.streaming.jobs import compact_race_counts
+
+    # Invented result lines, delivered in two files.
+    line = "paris;16;10;\t00:40:00;SENIOR;1;A B;CLUB;"
+    src, table, compacted, ck = (str(tmp_path / n) for n in ("src", "counts", "compacted", "ck"))
+    deliver = lambda lines: spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.mode("append").parquet(src)
+    deliver([line, line])
+    start_participation_stream(spark, src, table, ck).awaitTermination()
+    compact_race_counts(spark, table, compacted)
+    deliver([line, line.replace("paris", "lyon")])
+    start_participation_stream(spark, src, compacted, ck).awaitTermination()
+    got = {r["city"]: r["participants"] for r in race_counts(spark, compacted).collect()}
+    assert got == {"paris": 3, "lyon": 1}
