@@ -10,6 +10,9 @@ Commands:
     report NAME TABLES OUTPUT [k=v ...] the same, written as the query's ordered text lines
     list                               list the named queries
 
+OUTPUT of query and report, and what top-races, cleaned-text and cities write, must be new; nothing
+is replaced. Each run of clean adds a folder to OUTPUT/clean; the newest with a _SUCCESS file counts.
+
 Add --local to run on this machine instead of the session of spark-submit.
 """
 
@@ -69,7 +72,7 @@ def main(argv: list[str]) -> int:
         fn = QUERIES[args[0]]
         params = dict(a.split("=", 1) for a in args[3:])
         kwargs = {k: _param(fn, k, v) for k, v in params.items()}
-        fn(spark, args[1], **kwargs).write.mode("overwrite").parquet(args[2])
+        fn(spark, args[1], **kwargs).write.parquet(args[2])
     else:
         print(__doc__, file=sys.stderr)
         return 2

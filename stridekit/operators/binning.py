@@ -16,6 +16,7 @@ from stridekit.functions.numbers import int_div, mul_div
 
 SPEEDS_KMH = (5, 10, 15, 20)
 LIMIT_MODES = ("whole_hours", "exact")
+LARGEST = (1 << 63) - 1
 
 
 def speed_limits_minutes(km: Column, speeds: Sequence[int], limits: str) -> list[Column]:
@@ -69,10 +70,11 @@ def with_speed_band(df, km: str, seconds: str, speeds: Sequence[int] = SPEEDS_KM
 
 
 def decade_bounds(x: Column) -> tuple[Column, Column]:
-    """``(lo, hi)`` of the decade of ``x``: ``10^(d-1), 10^d`` for d digits; ``0, 0`` for 0."""
+    """``(lo, hi)`` of the decade of ``x``: ``10^(d-1), 10^d`` for d digits; ``0, 0`` for 0.
+    The last decade ends at the largest 64-bit integer."""
     digits = F.length(x.cast("string"))
     lo = F.when(x == 0, F.lit(0)).otherwise(F.pow(F.lit(10), digits - 1).try_cast("bigint"))
-    hi = F.when(x == 0, F.lit(0)).otherwise(F.pow(F.lit(10), digits).try_cast("bigint"))
+    hi = F.when(x == 0, F.lit(0)).otherwise(F.coalesce(F.pow(F.lit(10), digits).try_cast("bigint"), F.lit(LARGEST)))
     return lo.cast("bigint"), hi.cast("bigint")
 
 
@@ -89,7 +91,7 @@ def decade_class_bounds(x: Column, n: int) -> tuple[Column, Column]:
     nine_b = base.cast(wide) * 9
     i = int_div((x.cast(wide) - base + 1) * n - 1, nine_b)
     lo = base + mul_div(nine_b, i, F.lit(n))
-    hi = base + mul_div(nine_b, i + 1, F.lit(n))
+    hi = F.least(base.cast(wide) + mul_div(nine_b, i + 1, F.lit(n)), F.lit(LARGEST).cast(wide))
     return F.when(x == 0, F.lit(0)).otherwise(lo).cast("bigint"), F.when(x == 0, F.lit(0)).otherwise(hi).cast("bigint")
 
 

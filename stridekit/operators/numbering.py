@@ -1,12 +1,4 @@
-"""Consecutive line numbers over a globally ordered DataFrame, without a one-task window.
-
-A global ``row_number()`` moves every row into one task. Instead the rows are sorted with
-range partitioning, each row gets ``monotonically_increasing_id()`` (partition index in
-the upper bits, position inside the partition in the lower 33 bits), the sorted rows are
-checkpointed so that every later use sees the same partitioning, and each partition's
-offset is the running count of the partitions before it: one row per partition, so the
-offset table is bounded by the partition count and safe to broadcast.
-"""
+"""Consecutive line numbers over an ordered DataFrame."""
 
 from __future__ import annotations
 
@@ -15,24 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = 33
-_LOW_MASK = (1 << _LOW_BITS) - 1
-
-
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "line_no") -> DataFrame:
-    """Add ``name`` = 1, 2, 3 ... following ``order`` (ties in any order)."""
-    spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    fixed = sorted_rows.checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), _LOW_BITS)
-    counts = fixed.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    numbered = fixed.join(F.broadcast(offsets), part == offsets["_pid"], "inner")
-    line_no = numbered["_off"] + F.col("_mid").bitwiseAND(F.lit(_LOW_MASK)) + 1
-    return numbered.select(*[fixed[c] for c in df.columns], line_no.alias(name))
+BUCKETS = 1024
+COPIES_AT_ONCE = 10_000
+
+
+def number_by_group(rows: DataFrame, group: str, value: str, name: str = "line_no") -> DataFrame:
+    """``value`` and ``name`` = 1, 2, 3 ... in the order of ``group``; the order inside a group
+    is free. Neither column may hold nulls.
+
+    Copies of a value are counted before they move, and a group is cut into buckets by a hash
+    of the value, so one that holds a third of all rows is still numbered by many tasks. Only
+    the running total over groups, of one row each, is taken in one task.
+    """
+    before = (Window.unboundedPreceding, -1)
+    so_far = lambda size, window: F.coalesce(F.sum(size).over(window.rowsBetween(*before)), F.lit(0))
+    counted = rows.groupBy(F.col(group).alias("_group"), F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    counted = counted.withColumn("_bucket", F.pmod(F.xxhash64("_value"), F.lit(BUCKETS)))
+    buckets = counted.groupBy("_group", "_bucket").agg(F.sum("_n").alias("_size"))
+    groups = buckets.groupBy("_group").agg(F.sum("_size").alias("_size"))
+    groups = groups.select("_group", so_far("_size", Window.orderBy("_group")).alias("_before_group"))
+    inside = so_far("_size", Window.partitionBy("_group").orderBy("_bucket")).alias("_before_bucket")
+    starts = buckets.select("_group", "_bucket", inside).join(groups, "_group")
+    placed = counted.withColumn("_before", so_far("_n", Window.partitionBy("_group", "_bucket").orderBy("_value")))
+    first = F.col("_before_group") + F.col("_before_bucket") + F.col("_before") + 1
+    runs = placed.join(starts, ["_group", "_bucket"]).select("_value", first.alias("_first"), (first + F.col("_n") - 1).alias("_last"))
+    runs = runs.select("_value", "_last", F.explode(F.sequence("_first", "_last", F.lit(COPIES_AT_ONCE).cast("bigint"))).alias("_from"))
+    number = F.explode(F.sequence("_from", F.least("_last", F.col("_from") + COPIES_AT_ONCE - 1)))
+    return runs.select(F.col("_value").alias(value), number.alias(name))
 
 
 def number_small(df: DataFrame, order: Sequence[Column | str], name: str = "line_no") -> DataFrame:

@@ -3,11 +3,14 @@
 Valid rows come from ``stridekit.sources.cities``. A city is the exact text pair
 ``(country, city)``; its population is the largest of its rows, floored at 0. City names
 are skewed (a few recur very often), which the map-side partial aggregates absorb.
+
+Populations are 64-bit integers. A total that doesn't fit is null; the last decade of a
+histogram ends at the largest 64-bit integer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridekit.functions.numbers import int_div
@@ -34,6 +37,11 @@ def city_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduplicate(read_cities(spark, tables_dir))
 
 
+def total_or_null(column: str) -> Column:
+    """The sum of a column without nulls: 0 over no rows, null if it exceeds 64 bits."""
+    return F.when(F.count(F.lit(1)) > 0, F.try_sum(column)).otherwise(F.lit(0)).cast("bigint")
+
+
 def counters(rows: DataFrame) -> DataFrame:
     """``nb_cities`` valid rows, ``nb_pop`` distinct cities, ``total_pop`` their population.
 
@@ -45,7 +53,7 @@ def counters(rows: DataFrame) -> DataFrame:
     return per_city.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("nb_cities"),
         F.count(F.lit(1)).alias("nb_pop"),
-        F.coalesce(F.sum("population"), F.lit(0)).cast("bigint").alias("total_pop"),
+        total_or_null("population").alias("total_pop"),
     )
 
 
@@ -61,7 +69,7 @@ def log_histogram(cities: DataFrame, stats: bool = False, integer_avg: bool = Fa
     banded = cities.select(lo.alias("lo"), hi.alias("hi"), pop)
     aggs = [F.count(F.lit(1)).alias("cities")]
     if stats:
-        mean = int_div(F.sum(pop), F.count(F.lit(1))) if integer_avg else F.avg(pop)
+        mean = int_div(F.sum(pop.cast("decimal(19,0)")), F.count(F.lit(1))) if integer_avg else F.avg(pop)
         aggs += [mean.cast("double").alias("avg"), F.min(pop).alias("min"), F.max(pop).alias("max")]
     out = banded.groupBy("lo", "hi").agg(*aggs)
     return out.select(range_label(F.col("lo"), F.col("hi")).alias("label"), "lo", "hi", *[a for a in out.columns if a not in ("lo", "hi")])
@@ -127,7 +135,7 @@ def top_city_rows(valid_rows: DataFrame, k: int = 10) -> DataFrame:
 def country_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: de-duplicated cities, their total population, the largest one."""
     return city_population(spark, tables_dir).groupBy("country").agg(
-        F.count(F.lit(1)).alias("cities"), F.sum("population").alias("total"), F.max("population").alias("largest")
+        F.count(F.lit(1)).alias("cities"), total_or_null("population").alias("total"), F.max("population").alias("largest")
     )
 
 

@@ -1,7 +1,8 @@
 """End-to-end jobs over folders: read raw inputs, compute, write text or tables.
 
-These are what the command line runs (``python -m stridekit ...``). Every write replaces
-its output, so a stopped job can simply be run again.
+These are what the command line runs (``python -m stridekit ...``). No write replaces or
+removes anything. The cleaning job can be run again into the same folder: each run writes a
+folder of its own, and the newest finished one is the table (``read_clean_table``).
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 
 
 from stridekit.plans import layouts
-from stridekit.plans.cities import deduplicate
+from stridekit.plans.cities import deduplicate, total_or_null
 from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results, rejected_lines
 from stridekit.plans.races import participation, rank_races
 from stridekit.plans.texts import cleaned_lines
 from stridekit.sources.cities import read_city_text
 from stridekit.sources.raw_files import read_race_files, read_raw_results
 from stridekit.sources.text_sink import write_grouped, write_lines, write_report
+from stridekit.streaming.storage import finished_attempts, new_attempt
 
 # Queries that have a text layout, and the function making their lines.
 REPORT_LAYOUTS = {
@@ -83,12 +85,20 @@ def write_clean_table(clean: DataFrame, output: str) -> None:
 
 
 def run_clean(spark: SparkSession, input_folder: str, output_folder: str, short_times: bool = False) -> None:
-    """Clean every raw file of ``input_folder`` into ``output_folder/clean`` and put the
-    dropped lines, with their reason, in the quarantine table ``output_folder/rejected``.
+    """Clean every raw file of ``input_folder`` into a new folder of ``output_folder/clean`` and
+    put the dropped lines, with their reason, in a new folder of ``output_folder/rejected``.
     With ``short_times``, minutes-and-seconds times such as ``42:10`` count as times."""
     raw = read_raw_results(spark, input_folder)
-    write_clean_table(clean_results(raw, short_times), os.path.join(output_folder, "clean"))
-    rejected_lines(raw, short_times).write.mode("overwrite").parquet(os.path.join(output_folder, "rejected"))
+    write_clean_table(clean_results(raw, short_times), new_attempt(os.path.join(output_folder, "clean")))
+    rejected_lines(raw, short_times).write.parquet(new_attempt(os.path.join(output_folder, "rejected")))
+
+
+def read_clean_table(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The cleaned rows of the newest finished ``run_clean`` into ``output_folder``."""
+    runs = finished_attempts(spark, os.path.join(output_folder, "clean"))
+    if not runs:
+        raise ValueError(f"no finished run in {output_folder}")
+    return spark.read.schema(", ".join(f"{c} string" for c in CLEAN_COLUMNS)).parquet(runs[-1]).select(*CLEAN_COLUMNS)
 
 
 def run_cleaned_text(spark: SparkSession, input_folder: str, output_folder: str) -> None:
@@ -125,13 +135,13 @@ def run_city_population(spark: SparkSession, input_folder: str, output_folder: s
     totals = Observation("city_totals")
     cities = deduplicate(rows.observe(rows_seen, F.count(F.lit(1)).alias("nb_cities")))
     counted = cities.observe(
-        totals, F.count(F.lit(1)).alias("nb_pop"), F.coalesce(F.sum("population"), F.lit(0)).alias("total_pop")
+        totals, F.count(F.lit(1)).alias("nb_pop"), total_or_null("population").alias("total_pop")
     )
     lines = layouts.city_population_lines(counted)
     # Sorted inside each file only: a global sort would sample the rows in an extra job
     # and count them twice in the observation.
     path = os.path.join(output_folder, "city_population")
-    lines.sortWithinPartitions("_order").select("line").write.mode("overwrite").text(path)
+    lines.sortWithinPartitions("_order").select("line").write.text(path)
     return {**rows_seen.get, **totals.get}
 
 

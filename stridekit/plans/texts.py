@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.operators.numbering import number_rows
+from stridekit.operators.numbering import number_by_group
 from stridekit.plans.cleaning import clean_results
 from stridekit.sources.points import read_points
 from stridekit.sources.raw_files import read_race_files
@@ -20,18 +20,10 @@ def cleaned_result_line(df: DataFrame) -> Column:
 
 
 def cleaned_lines(clean: DataFrame) -> DataFrame:
-    """Numbered text lines of cleaned rows, in byte order of ``city;year;distance;``.
-
-    A per-row id ends the sort key, so that even many copies of one line get distinct keys
-    and the range partitioning of the sort can split them over several tasks.
-    """
-    lines = clean.select(
-        F.concat_ws(";", "city", "year", "distance").alias("_race"),
-        cleaned_result_line(clean).alias("line"),
-        F.monotonically_increasing_id().alias("_copy"),
-    )
-    order = [F.concat(F.col("_race"), F.lit(";")), F.col("line"), F.col("_copy")]
-    return number_rows(lines, order).select("line_no", "line")
+    """Numbered text lines of cleaned rows, in byte order of ``city;year;distance;``."""
+    race = F.concat(F.concat_ws(";", "city", "year", "distance"), F.lit(";"))
+    lines = clean.select(race.alias("race"), cleaned_result_line(clean).alias("line"))
+    return number_by_group(lines, "race", "line").select("line_no", "line")
 
 
 def cleaned_results_text(spark: SparkSession, tables_dir: str) -> DataFrame:

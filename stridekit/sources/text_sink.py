@@ -1,7 +1,7 @@
 """Writing results as text: ordered line files and single-file reports.
 
-All writes use ``mode("overwrite")`` through Spark's output committer, so a job that is
-stopped and run again replaces its output instead of adding to it.
+Every write needs a path that doesn't exist yet and fails otherwise, so no output is ever
+replaced, removed or added to.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ def write_lines(lines: DataFrame, path: str, order: Sequence[Column | str] = ("l
     The sort range-partitions the rows, so part files follow each other in order and no
     task has to hold the whole output.
     """
-    lines.orderBy(*order).select(line_col).write.mode("overwrite").text(path)
+    lines.orderBy(*order).select(line_col).write.text(path)
 
 
 def write_report(lines: DataFrame, path: str, order: Sequence[Column | str] = ("line_no",), line_col: str = "line") -> None:
     """Write a small report (an aggregate's output) as one ordered text file."""
-    lines.coalesce(1).sortWithinPartitions(*order).select(line_col).write.mode("overwrite").text(path)
+    lines.coalesce(1).sortWithinPartitions(*order).select(line_col).write.text(path)
 
 
 def write_grouped(df: DataFrame, path: str, partition_cols: Sequence[str], sort_cols: Sequence[str], fmt: str = "parquet") -> None:
@@ -35,11 +35,11 @@ def write_grouped(df: DataFrame, path: str, partition_cols: Sequence[str], sort_
     """
     keys = [*partition_cols, *sort_cols]
     arranged = df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
-    arranged.write.mode("overwrite").partitionBy(*partition_cols).format(fmt).save(path)
+    arranged.write.partitionBy(*partition_cols).format(fmt).save(path)
 
 
 def write_results(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write cleaned result rows grouped by race key, replacing earlier output.
+    """Write cleaned result rows grouped by race key.
 
     ``parquet`` (or any other table format): folders per year and distance, rows sorted by
     city (then time and name, which lets one very large race be split across writers). ``text``: the cleaned-line layout ``city;yy;dd;<TAB>time;category;rank;name;club;``

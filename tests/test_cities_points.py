@@ -55,6 +55,17 @@ def test_decade_histogram_and_stats(rows):
     assert classes == {"0..0": 1, "100..400": 1, "400..700": 1, "1000..4000": 1}
 
 
+def test_very_large_populations(spark):
+    large = 9 * 10**18
+    df = spark.createDataFrame([("a", "b", large), ("a", "c", large)], "country string, city string, population long")
+    r = counters(df).first()
+    assert (r["nb_cities"], r["nb_pop"], r["total_pop"]) == (2, 2, None)
+    assert counters(df.limit(0)).first()["total_pop"] == 0
+    for classes in (None, 1):
+        r = log_histogram(df, stats=True, integer_avg=True, classes=classes).first()
+        assert (r["label"], r["cities"], r["avg"]) == ("1000000000000000000..9223372036854775807", 2, float(large))
+
+
 def test_truncated_class_edges(spark):
     df = spark.createDataFrame([("a", "b", 32)], "country string, city string, population long")
     assert log_histogram(df, classes=4).first()["label"] == "32..55"

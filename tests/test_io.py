@@ -2,11 +2,12 @@
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from stridekit.operators.numbering import number_rows
+from stridekit.operators.numbering import number_by_group
 from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results
-from stridekit.plans.jobs import parse_k, run_clean, run_clean_and_top_races, write_clean_table
+from stridekit.plans.jobs import parse_k, read_clean_table, run_clean, run_clean_and_top_races, write_clean_table
 from stridekit.plans.texts import cleaned_lines
 from stridekit.sources.raw_files import read_raw_results
 from stridekit.sources.results import read_result_text
@@ -42,13 +43,20 @@ def test_raw_folder_reader_keeps_file_names(spark, tmp_path):
     assert sorted((r["city"], r["distance"]) for r in clean.collect()) == [("a+b", "10"), ("orléans", "21"), ("paris", "10"), ("paris", "10")]
 
 
-def test_clean_job_rerun_replaces_output(spark, tmp_path):
+def test_clean_job_rerun_takes_the_place_of_the_first(spark, tmp_path):
     folder = make_folder(str(tmp_path / "raw"))
     out = str(tmp_path / "out")
+    with pytest.raises(ValueError):
+        read_clean_table(spark, out)
     run_clean(spark, folder, out)
+    assert read_clean_table(spark, out).count() == 4
+    # An invented late delivery, and an attempt that was stopped before it finished.
+    with open(os.path.join(folder, "17lyon10.csv"), "w", encoding="utf-8") as f:
+        f.write("1;Noir Max;0:41:00;Senior\n")
     run_clean(spark, folder, out)
-    back = spark.read.schema(", ".join(f"{c} string" for c in CLEAN_COLUMNS)).parquet(os.path.join(out, "clean"))
-    assert back.count() == 4
+    os.makedirs(os.path.join(out, "clean", "stopped", "_temporary"))
+    back = read_clean_table(spark, out)
+    assert back.count() == 5
     assert sorted({r["distance"] for r in back.collect()}) == ["10", "21"]
 
 
@@ -74,11 +82,31 @@ def test_cleaned_text_round_trip(spark, sf001, tmp_path):
     assert keys == sorted(keys, key=lambda s: (s + ";").encode())
 
 
-def test_number_rows_is_consecutive_and_ordered(spark):
-    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"))
-    got = number_rows(df, ["v"]).orderBy("line_no").collect()
-    assert [r["line_no"] for r in got] == list(range(1, 5001))
-    assert [r["v"] for r in got] == list(range(5000))
+def test_numbers_are_consecutive_and_in_group_order(spark):
+    # A third of the rows are in one group, and a third are copies of one value.
+    group = F.when(F.col("id") % 3 == 0, 500).otherwise(F.col("id") * 7919 % 1000)
+    value = F.when(F.col("id") % 3 == 1, F.lit("same")).otherwise(F.col("id").cast("string"))
+    df = spark.range(0, 50000, 1, 7).select(group.alias("g"), F.concat_ws("-", group, value).alias("v"))
+    got = number_by_group(df, "g", "v").orderBy("line_no").collect()
+    assert [r["line_no"] for r in got] == list(range(1, 50001))
+    groups = [int(r["v"].split("-")[0]) for r in got]
+    assert groups == sorted(groups)
+    assert sorted(r["v"] for r in got) == sorted(r["v"] for r in df.collect())
+
+
+def test_many_copies_of_one_line(spark):
+    df = spark.range(25001).select(F.lit("g").alias("g"), F.lit("v").alias("v"))
+    assert sorted(r["line_no"] for r in number_by_group(df, "g", "v").collect()) == list(range(1, 25002))
+
+
+def test_existing_output_is_left_alone(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a")], "line_no int, line string")
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine" / "notes.txt").write_text("keep")
+    for write in (write_lines, write_report):
+        with pytest.raises(AnalysisException):
+            write(df, str(tmp_path / "mine"))
+    assert (tmp_path / "mine" / "notes.txt").read_text() == "keep"
 
 
 def test_ranking_job_writes_ordered_lines(spark, tmp_path):
@@ -86,7 +114,7 @@ def test_ranking_job_writes_ordered_lines(spark, tmp_path):
     out = str(tmp_path / "out")
     run_clean_and_top_races(spark, folder, out, "3")
     text = spark.read.text(os.path.join(out, "top_races")).collect()
-    assert sorted(r[0] for r in text) == sorted(["10 - 1\tparis;16;10 : 2", "10 - 2\ta+b;16;10 : 1", "21 - 1\torléans;16;21 : 1"])
+    assert [r[0] for r in text] == ["10 - 1\tparis;16;10 : 2", "10 - 2\ta+b;16;10 : 1", "21 - 1\torléans;16;21 : 1"]
     with pytest.raises(ValueError):
         run_clean_and_top_races(spark, folder, out, "three")
     assert parse_k("-2") == -2
