@@ -9,7 +9,8 @@
   the shuffle, so no task sees more than k rows of a group from one input partition.
 * ``keep`` -- every row whose value is among the k best distinct values, with the dense
   rank of its value. The k values per group are found on the reduced table and the rows
-  are matched to them with an equi-join on (group, value).
+  are matched to them with an equi-join on (group, value). The values are written first, so
+  that Spark knows their size and can broadcast them instead of shuffling every row.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridekit.operators.standings import reuse
+
 TIES = ("collapse", "break", "keep")
 
 
@@ -94,6 +97,7 @@ def top_k_ties(
     values = top_k_values(rows, group_cols, measure, k, descending, position=position).select(
         *[F.col(c).alias(f"_top_{c}") for c in keys], F.col(position).alias("_top_position")
     )
+    values = reuse(values)
     cond = [F.col(c).eqNullSafe(F.col(f"_top_{c}")) for c in keys]
     joined = rows.join(values, cond, "inner")
     return joined.select(*rows.columns, F.col("_top_position").alias(position))

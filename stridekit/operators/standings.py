@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridekit.functions.numbers import mul_div
+from stridekit.streaming.storage import fresh_run_dir
 
 _RUNNING = (Window.unboundedPreceding, Window.currentRow)
 
@@ -38,19 +39,19 @@ def cumulative_from_top(counts: DataFrame, cohort_cols: Sequence[str], value: st
     )
 
 
-def reuse(counts_table: DataFrame) -> DataFrame:
-    """Materialise a per-value count table once, for plans that read it several times.
+def reuse(reduced: DataFrame) -> DataFrame:
+    """Write a reduced table once and read it back, for plans that join it or read it often.
 
-    The table holds one row per cohort and distinct value, so its size does not grow
-    with the number of rows. It is written with a reliable ``checkpoint`` to the folder
-    the session names in ``spark.checkpoint.dir`` (shared storage on a cluster, so a lost
-    executor does not lose it), and every later use reads that copy instead of scanning
-    and aggregating the source again.
+    Meant for tables of one row per group and distinct value, which stay small however many
+    rows lie behind them. The copy goes under the folder the session names in
+    ``spark.checkpoint.dir`` (shared storage on a cluster, so a lost executor does not lose
+    it). Spark then knows the table's true size and broadcasts it only if it is below
+    ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = counts_table.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    return counts_table.checkpoint(eager=True)
+    spark = reduced.sparkSession
+    path = fresh_run_dir(spark, "reduced")
+    reduced.write.parquet(path)
+    return spark.read.schema(reduced.schema).parquet(path)
 
 
 def cohort_totals(cum: DataFrame, cohort_cols: Sequence[str]) -> DataFrame:

@@ -40,15 +40,13 @@ def cohort_rows(results: DataFrame, *more: str) -> DataFrame:
     ).select(*COHORT, *more, "time_s")
 
 
-def cohort_table(results: DataFrame, materialise: bool = True) -> DataFrame:
+def cohort_table(results: DataFrame) -> DataFrame:
     """Per cohort and distinct time: ``n``, ``cum_ge`` (results at that time or slower), ``total``.
 
-    The lookups read it several times, so by default it is computed once and reused
-    (see ``stridekit.operators.standings.reuse``).
+    It is computed once and reused (see ``stridekit.operators.standings.reuse``).
     """
     rows = cohort_rows(results)
-    table = cumulative_from_top(cohort_counts(rows, COHORT, "time_s"), COHORT, "time_s")
-    return reuse(table) if materialise else table
+    return reuse(cumulative_from_top(cohort_counts(rows, COHORT, "time_s"), COHORT, "time_s"))
 
 
 def _pct(slower: Column, total: Column) -> Column:
@@ -137,7 +135,8 @@ def predict_one(results: DataFrame, category: str, prev_distance: str, prev_time
         F.lit(seconds).cast("bigint").alias("prev_time_s"),
         F.lit(next_distance).alias("next_distance"),
     )
-    answers = predict(keys, cohort_table(results))
+    asked = (F.col("category") == F.upper(F.lit(category))) & F.col("distance").isin(prev_distance, next_distance)
+    answers = predict(keys, cohort_table(results.where(asked)))
     return answers.select("pct", "category", F.col("next_distance").alias("distance"), "time_s")
 
 
@@ -211,7 +210,7 @@ def result_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = read_results(spark, tables_dir).where(
         F.col("rank_raw").isNotNull() & F.col("time_s").isNotNull() & F.col("category").isNotNull()
     )
-    cum = cohort_table(results, materialise=False).select(*COHORT, "time_s", "cum_ge", "total")
+    cum = cohort_table(results).select(*COHORT, "time_s", "cum_ge", "total")
     joined = results.join(cum, [*COHORT, "time_s"], "inner")
     return joined.select(
         "city", "year", "distance", "category", "name", "time_s", _pct(F.col("cum_ge"), F.col("total")).alias("pct")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stridekit.plans import prediction
 from stridekit.plans.prediction import predict_one, predict_requests, standing_of, time_at_standing_of
 from tests.helpers import result_line, result_rows
 
@@ -65,6 +66,14 @@ def test_faster_never_predicts_slower(results):
     assert times == sorted(times)
 
 
+def test_one_prediction_counts_only_the_cohorts_it_needs(results, monkeypatch):
+    seen = []
+    table = prediction.cohort_table
+    monkeypatch.setattr(prediction, "cohort_table", lambda rows: seen.append(table(rows)) or seen[-1])
+    predict_one(results, "SENIOR", "10", fmt(2700), "10")
+    assert {(r["category"], r["distance"]) for r in seen[0].collect()} == {("SENIOR", "10")}
+
+
 def test_batch_requests(spark, results):
     # Invented requests, including malformed ones that get no answer.
     requests = spark.createDataFrame(
