@@ -3,11 +3,13 @@
 A word is held as a contiguous array of part boundaries with the merge rank of each pair of
 neighbours. The smallest rank is found by a scan, the boundary inside that pair is deleted and
 the ranks on both sides are looked up again. Words are short, so a scan is cheaper than a
-heap; equal words of a task are encoded once.
+heap; equal words of a task are encoded once. The rare run of letters longer than
+``SHORT_WORD`` bytes merges in the same order from a heap, as scans would take quadratic time.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import unicodedata
@@ -22,6 +24,7 @@ from stridekit.llm.tables import map_texts
 from stridekit.sources.tables import read_table
 
 CACHED_WORDS = 300_000
+SHORT_WORD = 400
 _NO_RANK = 1 << 60
 
 
@@ -53,6 +56,10 @@ class WordBpe:
     def encode_word(self, word: str) -> list[int]:
         symbols = [self.letters[b] for b in word.encode()]
         symbols[-1] += self.end
+        parts = self._merge_short(symbols) if len(symbols) <= SHORT_WORD else self._merge_long(symbols)
+        return [self.vocabulary[p] for p in parts if p in self.vocabulary]
+
+    def _merge_short(self, symbols: list[str]) -> list[str]:
         bounds = list(range(len(symbols) + 1))
         ranks = [self.ranks.get(pair, _NO_RANK) for pair in zip(symbols, symbols[1:])]
 
@@ -71,8 +78,35 @@ class WordBpe:
                 ranks[i] = rank_at(i)
             if i:
                 ranks[i - 1] = rank_at(i - 1)
-        parts = ("".join(symbols[a:b]) for a, b in zip(bounds, bounds[1:]))
-        return [self.vocabulary[p] for p in parts if p in self.vocabulary]
+        return ["".join(symbols[a:b]) for a, b in zip(bounds, bounds[1:])]
+
+    def _merge_long(self, symbols: list[str]) -> list[str]:
+        """The same merges with a heap of ranked pairs; a part is known by its first place."""
+        parts: list[str | None] = list(symbols)
+        after = list(range(1, len(parts) + 1))
+        before = list(range(-1, len(parts) - 1))
+        heap: list[tuple[int, int, str, str]] = []
+
+        def push(i: int) -> None:
+            if i >= 0 and after[i] < len(parts):
+                pair = (parts[i], parts[after[i]])
+                if pair in self.ranks:
+                    heapq.heappush(heap, (self.ranks[pair], i, *pair))
+
+        for i in range(len(parts)):
+            push(i)
+        while heap:
+            _, i, left, right = heapq.heappop(heap)
+            j = after[i]
+            if parts[i] != left or j == len(parts) or parts[j] != right:
+                continue  # one of the two has been merged since
+            parts[i], parts[j] = left + right, None
+            after[i] = after[j]
+            if after[i] < len(parts):
+                before[after[i]] = i
+            push(before[i])
+            push(i)
+        return [p for p in parts if p is not None]
 
     def _remember(self, word: str) -> tuple[bytes, str]:
         if len(self.cache) >= CACHED_WORDS:

@@ -2,36 +2,45 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by patterns and checks
 (part sizes, the Luhn sum, digit counts). They are also the seeds of a bootstrap that looks
-for identifiers the patterns miss, such as a number with a wrong check digit:
+for identifiers the patterns miss, such as a card number with a mistyped digit, a phone number
+without its country code or an address on a local host:
 
-* every word with a digit is an instance; the word before it and its own form (digits and
-  letters generalised) are the lexical patterns that extract it;
-* a pattern is scored by the share of known personal data among the distinct values it
-  extracts, and needs ``MIN_SEEDS`` of them; an instance is scored by its weaker pattern;
-* instances scoring at least ``CONFIDENCE`` join the known ones, and scoring starts again.
+* every number or address that looks like one of the kinds is an instance, and the word
+  before it is the lexical pattern that extracts it;
+* a pattern is scored by the share of known personal data of one kind among the distinct
+  instances it extracts, and needs ``MIN_SEEDS`` of them to count;
+* an instance is scored by the mean of the patterns it stands in. Those of at least
+  ``CONFIDENCE`` join the known ones, and scoring starts again.
 
 Patterns and instances are aggregated tables joined by key; no text is shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.llm.tables import store
 from stridekit.sources.tables import read_table
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
-IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
-CARD = r"[0-9]([\x20-]?[0-9])+"
+# Possessive repeats and a start at the edge of a run keep long runs of one sort of character
+# linear and off the call stack; ``\G`` lets a match begin where the last one ended.
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-KINDS = ("email", "ip", "card", "phone")
-# A word with a digit; the first part holds none, so that no text is read twice.
-WORD_WITH_DIGIT = r"(?<![\w@.%+-])[A-Za-z_@.%+-]*+[0-9][\w@.%+-]*+"
+PATTERNS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
+KINDS = tuple(PATTERNS)
+# Something with an @, or digits with little between them.
+INSTANCE = r"(?<![\w@.%+-])(?:[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+|[+(]?[0-9](?:[\x20().-]{0,2}[0-9])*+(?![\w@]))"
 
 MIN_SEEDS = 5
 CONFIDENCE = 0.9
 ROUNDS = 2
+BLOCK = 200
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
@@ -42,16 +51,22 @@ def _matches(text: Column, pattern: str, possible: Column) -> Column:
     matches give the places. ``possible`` is a cheap test that texts without a match mostly fail.
     """
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    begin = lambda at: F.struct(at.alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def add(state, pair):
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(40)).alias("before"))
+        start = state["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["value"])
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(40)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def add_block(blocks, block):
+        return F.concat(blocks, F.array(F.aggregate(block, begin(F.element_at(blocks, -1)["at"]), add)))
+
+    # Adding to an array copies it, so many matches are taken in blocks.
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), values.alias("value")), lambda p: p["value"].isNotNull())
-    return F.when(possible, F.aggregate(pairs, start, add, lambda s: s["spans"])).otherwise(F.array().cast(_SPAN))
+    blocks = F.transform(F.array(pairs), lambda p: F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / BLOCK).cast("int")), lambda i: F.slice(p, i * BLOCK + 1, F.lit(BLOCK))))
+    spans = F.aggregate(F.flatten(blocks), F.array(begin(F.lit(0))), add_block, lambda found: F.flatten(found["spans"]))
+    return F.when(possible, spans).otherwise(F.array().cast(_SPAN))
 
 
 def _digits(value: Column) -> Column:
@@ -65,19 +80,28 @@ def _luhn(value: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda a, d: a + F.coalesce(d, F.lit(0))) % 10 == 0
 
 
+def _valid(value: Column) -> dict[str, Column]:
+    """For each kind, whether a match of its pattern passes the kind's check."""
+    n_digits = F.length(_digits(value))
+    small = lambda part: (F.length(F.ltrim(part, F.lit("0"))) <= 3) & (F.right(part, F.lit(3)).cast("int") <= 255)
+    return {
+        "email": F.lit(True),
+        "ip": F.forall(F.split(value, r"\."), small),
+        "card": n_digits.between(13, 19) & _luhn(value),
+        "phone": n_digits.between(9, 15),
+    }
+
+
 def _base_spans(text: Column) -> dict[str, Column]:
     """Column of valid spans for each kind."""
-    n_digits = lambda s: F.length(_digits(s["value"]))
-    small = lambda part: F.length(F.ltrim(part, F.lit("0"))) <= 3
-    return {
-        "email": _matches(text, EMAIL, F.contains(text, F.lit("@"))),
-        "ip": F.filter(
-            _matches(text, IP, text.rlike(r"[0-9]\.[0-9]+\.[0-9]")),
-            lambda s: F.forall(F.split(s["value"], r"\."), lambda p: small(p) & (F.right(p, F.lit(3)).cast("int") <= 255)),
-        ),
-        "card": F.filter(_matches(text, CARD, text.rlike(r"[0-9](?:[ -]?[0-9]){12}")), lambda s: n_digits(s).between(13, 19) & _luhn(s["value"])),
-        "phone": F.filter(_matches(text, PHONE, F.contains(text, F.lit("+"))), lambda s: n_digits(s).between(9, 15)),
+    possible = {
+        "email": F.contains(text, F.lit("@")),
+        "ip": text.rlike(r"[0-9]\.[0-9]+\.[0-9]"),
+        "card": text.rlike(r"[0-9](?:[ -]?[0-9]){12}"),
+        "phone": F.contains(text, F.lit("+")),
     }
+    valid = lambda kind: lambda s: _valid(s["value"])[kind]
+    return {kind: F.filter(_matches(text, PATTERNS[kind], possible[kind]), valid(kind)) for kind in KINDS}
 
 
 def _with_base(docs: DataFrame) -> DataFrame:
@@ -86,34 +110,54 @@ def _with_base(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "mark", "text", *[spans.alias(kind) for kind, spans in _base_spans(F.col("text")).items()])
 
 
+def _looks_like(value: Column) -> dict[str, Column]:
+    """For each kind, whether an instance may be of it although no pattern says so."""
+    digits, address = F.length(_digits(value)), F.contains(value, F.lit("@"))
+    return {
+        "email": address,
+        "ip": value.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"),
+        "card": ~address & digits.between(12, 19),
+        "phone": ~address & digits.between(7, 15),
+    }
+
+
 def _instances(found: DataFrame) -> DataFrame:
-    """Words with a digit, their two patterns, and the kind of a known span that covers them."""
-    words = _matches(F.col("text"), WORD_WITH_DIGIT, F.col("text").rlike("[0-9]"))
-    rows = found.select("doc_id", "mark", *KINDS, F.explode(words).alias("w"))
-    covers = lambda s: (s["start"] < F.col("w.end")) & (s["end"] > F.col("w.start"))
-    kind = F.coalesce(*[F.when(F.exists(k, covers), F.lit(k)) for k in KINDS])
-    form = F.regexp_replace(F.regexp_replace(F.regexp_replace("w.value", "[0-9]+", "9"), "[A-Za-z_]+", "a"), r"(?:a9|9a){2,}a?", "x")
-    context = F.lower(F.regexp_extract("w.before", r"(\S+)\s*\S?$", 1))
-    return rows.select("doc_id", "mark", "w.start", "w.end", "w.value", context.alias("context"), form.alias("form"), kind.alias("kind"))
+    """Instances with the word before them and, if they are known personal data, their kind."""
+    spans = _matches(F.col("text"), INSTANCE, F.col("text").rlike("[0-9@]"))
+    possible = F.filter(spans, lambda s: reduce(or_, _looks_like(s["value"]).values()))
+    rows = found.select("doc_id", "mark", F.explode(possible).alias("w"))
+    valid = _valid(F.col("w.value"))
+    kind = F.coalesce(*[F.when(F.col("w.value").rlike(f"^(?:{PATTERNS[k]})$") & valid[k], F.lit(k)) for k in KINDS])
+    context = F.lower(F.regexp_extract("w.before", r"([\p{L}\p{M}_]++)[^\p{L}\p{M}_]*$", 1))
+    return rows.select("doc_id", "mark", "w.start", "w.end", "w.value", context.alias("context"), kind.alias("kind"))
+
+
+def _best(scores: dict[str, Column]) -> Column:
+    """The kind with the highest score, as ``score, kind``."""
+    return F.greatest(*[F.struct(score.cast("double").alias("score"), F.lit(kind).alias("kind")) for kind, score in scores.items()])
 
 
 def _discover(instances: DataFrame) -> DataFrame:
-    """``value, context, form, kind`` of instances whose patterns extract personal data."""
-    values = store(instances.groupBy("value", "context", "form").agg(F.min("kind").alias("kind")), "instances")
-    known = values
+    """``_value, _kind`` of instances that are personal data by the patterns they stand in."""
+    edges = instances.where("context <> ''").groupBy("value", "context").agg(F.min("kind").alias("kind"))
+    edges = store(edges, "instances")
+    seeds = edges.where("kind is not null").groupBy("value").agg(F.min("kind").alias("kind"))
+    edges = edges.select("value", "context")
+    learned = seeds.limit(0)
     for _ in range(ROUNDS):
-        scored = known
-        for pattern in ("context", "form"):
-            totals = known.groupBy(F.col(pattern).alias("_p")).agg(F.count(F.lit(1)).alias("n"), F.count("kind").alias("seeds"), F.mode("kind").alias(f"{pattern}_kind"))
-            good = totals.where((F.col("seeds") >= MIN_SEEDS) & (F.col("seeds") >= CONFIDENCE * F.col("n")))
-            scored = scored.join(good.select("_p", f"{pattern}_kind"), F.col(pattern) == F.col("_p"), "left").drop("_p")
-        new = F.when(F.col("context_kind").isNotNull() & F.col("form_kind").isNotNull(), F.col("form_kind"))
-        known = scored.select("value", "context", "form", F.coalesce("kind", new).alias("kind"))
-    fresh = known.where("kind is not null").join(
-        values.where("kind is null").select(*[F.col(c).alias(f"_{c}") for c in ("value", "context", "form")]),
-        (F.col("value") == F.col("_value")) & (F.col("context") == F.col("_context")) & (F.col("form") == F.col("_form")),
-    )
-    return fresh.select("_value", "_context", "_form", F.col("kind").alias("_kind"))
+        known = seeds.union(learned).toDF("_value", "kind")
+        joined = edges.join(known, F.col("value") == F.col("_value"), "left")
+        patterns = joined.groupBy(F.col("context").alias("_context")).agg(
+            F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("kind") == k).alias(k) for k in KINDS]
+        )
+        patterns = patterns.select("_context", "n", _best({k: F.col(k) for k in KINDS}).alias("best")).where(F.col("best.score") >= MIN_SEEDS)
+        patterns = patterns.select("_context", F.col("best.kind").alias("sign"), (F.col("best.score") / F.col("n")).alias("share"))
+        unknown = joined.where("kind is null").join(patterns, F.col("context") == F.col("_context"), "left")
+        support = {k: F.sum(F.when((F.col("sign") == k) & fits, F.col("share")).otherwise(0.0)) for k, fits in _looks_like(F.col("value")).items()}
+        scored = unknown.groupBy("value").agg(F.count(F.lit(1)).alias("n"), _best(support).alias("best"))
+        fresh = scored.where(F.col("best.score") >= CONFIDENCE * F.col("n")).select("value", F.col("best.kind").alias("kind"))
+        learned = store(learned.union(fresh), "learned")
+    return learned.toDF("_value", "_kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -127,11 +171,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = _with_base(docs)
     instances = _instances(found)
     unknown = instances.where("kind is null").drop("kind")
-    same = (F.col("value") == F.col("_value")) & (F.col("context") == F.col("_context")) & (F.col("form") == F.col("_form"))
-    learned = unknown.join(_discover(instances), same).groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
+    learned = unknown.join(_discover(instances), F.col("value") == F.col("_value")).groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
     learned = learned.agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("_kind").alias("kind")))).alias("learned"))
     row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark"))
-    return found.drop("text").join(learned, row, "left").drop("_id", "_mark")
+    free = lambda s: ~reduce(or_, [F.exists(k, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])) for k in KINDS])
+    return found.drop("text").join(learned, row, "left").drop("_id", "_mark").withColumn("learned", F.filter("learned", free))
 
 
 def _listed(kind: str) -> tuple[Column, Column]:

@@ -112,10 +112,16 @@ def labelled_sample(docs: DataFrame, labelled: DataFrame, label: str, per_label:
     """At most ``per_label`` texts of each label value for fitting a model on the driver.
 
     ``labelled`` has ``doc_id`` and ``label``. Rows are picked by a hash of the id, so the
-    pick is the same in every run; only the picked ids are joined with the texts.
+    pick is the same in every run; only the picked ids are joined with the texts. Hashes are
+    spread evenly, so the lowest few of a label are found by value before any row is sorted:
+    what reaches the sort does not grow with the table.
     """
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = labelled.where(F.col(label).isNotNull()).select("doc_id", label)
+    sizes = picked.groupBy(F.col(label).alias("_of")).agg(F.count(F.lit(1)).alias("_n"))  # one row a label
+    share = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    picked = picked.join(F.broadcast(sizes), F.col(label) == F.col("_of")).where(share * F.col("_n") <= 2 * per_label + 100)
+    picked = picked.select("doc_id", label)
     picked = picked.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_label).drop("_place")
     picked = picked.toDF("_id", "_label")
     found = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id"))

@@ -3,7 +3,6 @@ All texts, people and numbers are made up for the tests."""
 
 import os
 import random
-import re
 
 import pytest
 from tokenizers import Tokenizer
@@ -12,7 +11,7 @@ from stridekit.llm.bpe import encode_texts
 from stridekit.llm.contamination import contaminated
 from stridekit.llm.languages import identify_languages
 from stridekit.llm.licenses import license_scan
-from stridekit.llm.personal_data import document_personal_data, mask_personal_data
+from stridekit.llm.personal_data import document_personal_data, find_personal_data, mask_personal_data
 from stridekit.llm.toxicity import score_toxicity
 
 ODD = [None, "", " ", "İstanbul ΣΑΣ ﬁ é 1½ don't 'S", "a<|endoftext|>b <|x", "\x1c\x85​　z", "日本語 text 🙂🙂", "x" * 5000]
@@ -75,15 +74,46 @@ def test_personal_data(spark, tmp_path):
     assert masked[len(ODD)] == expected
 
 
-def test_contexts_find_numbers_that_patterns_miss(spark, tmp_path):
+def luhn_number(rng):
+    """A made-up number that passes the Luhn check."""
+    start = "4" + "".join(rng.choices("0123456789", k=14))
+    total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(start))
+    return start + str(-total % 10)
+
+
+def test_contexts_find_identifiers_that_patterns_miss(spark, tmp_path):
+    """Mistyped and incomplete identifiers are found where known ones stand, and only there."""
     rng = random.Random(2)
-    known = [f"write to u{i}@mail{i}.example.com today" for i in range(30)]
-    missed = "write to u77@mail5example today"  # no dot, so no address by the pattern
-    plain = [f"page {rng.randrange(100)} of {rng.randrange(100, 999)}" for _ in range(30)]
-    docs(spark, known + plain + [missed]).write.parquet(str(tmp_path / "documents.parquet"))
+    known = [f"Write to u{i}@mail{i}.example.com today, my card: {luhn_number(rng)} or call +1 555 01{i} 9999." for i in range(10, 40)]
+    wrong = str(int(luhn_number(rng)) ^ 1)
+    missed = [f"write to u77@localhost today, card {wrong} or call 555 010-9999 now"]
+    plain = [f"part {rng.randrange(10**7, 10**8)} of order {wrong[:-1]}, page {i}, call 12" for i in range(30)]
+    docs(spark, known + missed + plain).write.parquet(str(tmp_path / "documents.parquet"))
     rows = {r.doc_id: r for r in document_personal_data(spark, str(tmp_path)).collect()}
-    assert all(rows[i].spans == "" for i in range(30, 60))
-    assert rows[60].n_email == 0 and re.fullmatch(r"(email:9:25)?", rows[60].spans)
+    places = [("email", "u77@localhost"), ("card", wrong), ("phone", "555 010-9999")]
+    text, row = missed[0], rows[len(known)]
+    assert (row.n_email, row.n_card, row.n_phone) == (0, 0, 0)
+    assert row.spans == ",".join(f"{k}:{text.index(v)}:{text.index(v) + len(v)}" for k, v in places)
+    assert all(rows[len(known) + 1 + i].spans == "" for i in range(len(plain)))
+
+
+def test_personal_data_in_long_runs(spark):
+    """Runs of one sort of character neither end the task nor take quadratic time."""
+    runs = ["1" * 200_000, "1 " * 100_000, "1." * 100_000 + "x", "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "+" * 100_000 + "1"]
+    assert mask_personal_data(docs(spark, runs)).count() == len(runs)
+    found = {r.doc_id: r for r in find_personal_data(docs(spark, runs + ["a@b.c_d@e.f x@y..z 1.2.3.4.5.6.7.8"])).collect()}
+    assert [s.value for s in found[len(runs)].email] == ["a@b.c", "_d@e.f"]
+    assert [s.value for s in found[len(runs)].ip] == ["1.2.3.4", "5.6.7.8"]
+
+
+def test_long_words_merge_like_short_ones(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("etaoinshr", k=n)) for n in (399, 400, 401, 50_000)] + ["a" * 30_001, "é" * 500]
+    for r in encode_texts(docs(spark, texts), path).collect():
+        ids = library.encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert [int.from_bytes(r.ids[k : k + 4], "little") for k in range(0, len(r.ids), 4)] == ids
 
 
 @pytest.fixture(scope="module")
