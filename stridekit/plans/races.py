@@ -338,9 +338,11 @@ def duplicate_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_runners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct runners per race (HyperLogLog++, about 1% relative error)."""
+    """Estimated distinct runners per race (HyperLogLog, about 1% relative error).
+
+    The sketch of a small race stays small, so many small races cost little memory."""
     rows = read_results(spark, tables_dir).where(F.col("name").isNotNull())
-    return rows.groupBy(*RACE).agg(F.approx_count_distinct("name", rsd=0.01).alias("runners_est"))
+    return rows.groupBy(*RACE).agg(F.hll_sketch_estimate(F.hll_sketch_agg("name", 14)).alias("runners_est"))
 
 
 APPROX_TIME_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
