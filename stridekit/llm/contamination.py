@@ -1,18 +1,25 @@
 """Find documents that hold benchmark questions, also with other numbers, names or units.
 
-Texts are brought to a template form: numbers, names (capitalised words inside a sentence)
-and units after a number become typed placeholders. Runs of five template words of the
-documents are hash-joined with those of the benchmark. A document is reported for an item
-if it holds at least 0.8 of the item's runs and the values in the placeholders correspond:
-one value of the item always stands for the same value in the document, and the reverse.
+Texts are brought to a template form: numbers, names and units after a number become typed
+placeholders. Runs of five template words of the documents are hash-joined with those of the
+benchmark. A document is reported for an item if it holds at least 0.8 of the item's runs and
+the values in the placeholders correspond: one value of the item always stands for the same
+value in the document, and the reverse.
+
+Names are told by their capitals in the benchmark only, inside sentences where most words have
+none. A copy may be in capitals, in title case or in lower case, so a document's word can be
+read both as itself and as a name if it has a capital or is a name in the benchmark. Each run is
+looked up in every such reading that puts names where some run of the benchmark has them.
 
 Only runs that may occur in the benchmark leave the scan. A filter of fixed size (4 million
-buckets, 512 KB) tells which; it fills up with a growing benchmark but never grows.
+buckets, 512 KB) tells which, another one tells the benchmark's names; they fill up with a
+growing benchmark but never grow.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.llm.tables import map_texts
-from stridekit.llm.text_arrays import LETTER_OR_DIGIT, as_long, find_words, hash_text, run_hashes, word_hashes
+from stridekit.llm.text_arrays import LETTER_OR_DIGIT, Texts, as_long, find_words, fold_case, hash_text, joint_hashes, run_hashes, word_hashes
 from stridekit.sources.tables import read_table
 
 UNITS = (
@@ -30,56 +37,110 @@ UNITS = (
 ).split()
 FILTER_BUCKETS = 1 << 22
 _NUMBER, _UNIT, _NAME = (np.uint64(hash_text(x)) for x in ("<number>", "<unit>", "<name>"))
-_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?:\n\r\"|"))
+_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?:\"|"))
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
-_CAPITAL = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+NEARBY = 5
+
+
+class _Known(NamedTuple):
+    """What documents are compared with: filters of the benchmark's runs and names, and the
+    places of names in its runs, each as a number with bit i set for a name at word i."""
+
+    runs: np.ndarray
+    names: np.ndarray
+    readings: list[int]
+
 
+def _in_filter(buckets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return buckets[(hashes % np.uint64(FILTER_BUCKETS)).astype(np.int64)]
 
-def _template_runs(window: int, passes: np.ndarray | None):
-    """A step for ``map_texts``: template runs with their place and placeholder values."""
+
+def _capitals(texts: Texts, starts: np.ndarray, folded: Texts, folded_starts: np.ndarray) -> np.ndarray:
+    """Whether the first character of each word changes when case is folded."""
+    lead = texts.data[starts]
+    width = 1 + (lead >= 0xC0).astype(np.int8) + (lead >= 0xE0) + (lead >= 0xF0)
+    changed = np.zeros(len(starts), dtype=bool)
+    for i in range(4):
+        here = texts.data[np.minimum(starts + i, len(texts.data) - 1)]
+        changed |= (width > i) & (here != folded.data[np.minimum(folded_starts + i, len(folded.data) - 1)])
+    return changed
+
+
+def _template_runs(window: int, known: _Known | None):
+    """A step for ``map_texts``: template runs with their place, placeholder values and places
+    of names. Without ``known``, names are told by capitals and every run is returned."""
     units = np.sort(np.array([hash_text(u) for u in UNITS], dtype=np.uint64))
 
     def step(rows, texts):
-        words = find_words(texts, LETTER_OR_DIGIT)
-        plain = word_hashes(texts, words, lower=True)
+        words, folded = find_words(texts, LETTER_OR_DIGIT), fold_case(texts)
+        folded_words = find_words(folded, LETTER_OR_DIGIT)
+        plain = word_hashes(folded, folded_words)
         n = len(plain)
         number = _DIGIT[texts.data[words.starts]] if n else np.empty(0, bool)
+        capital = _capitals(texts, words.starts, folded, folded_words.starts) if n else np.empty(0, bool)
+        doc = np.repeat(np.arange(len(texts)), np.diff(words.first))
         first = np.zeros(n, dtype=bool)
         first[words.first[:-1][np.diff(words.first) > 0]] = True
         after_number = np.zeros(n, dtype=bool)
         after_number[1:] = number[:-1]
-        after_number &= ~first
-        unit = after_number & np.isin(plain, units)
-        # A name begins with a capital and no sentence mark stands between it and the word before.
-        marks = np.append(0, np.cumsum(_ENDS_SENTENCE[texts.data]))
-        opens = first.copy()
-        opens[1:] |= marks[words.starts[1:]] > marks[words.ends[:-1]]
-        name = (_CAPITAL[texts.data[words.starts]] if n else np.empty(0, bool)) & ~opens
-        slot = number | unit | name
-        template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, plain)))
-        runs = run_hashes(template, window)
-        doc = np.repeat(np.arange(len(texts)), np.diff(words.first))
-        keep = np.zeros(len(runs), dtype=bool)
-        if len(runs):
-            keep = doc[: len(runs)] == doc[window - 1 :]
-            if passes is not None:
-                keep &= passes[(runs % np.uint64(FILTER_BUCKETS)).astype(np.int64)]
-        at = np.flatnonzero(keep)
-        values = np.where(slot, plain, np.uint64(0)).view(np.int64)
-        slots = values[at[:, None] + np.arange(window)] if len(at) else np.empty((0, window), np.int64)
+        unit = after_number & ~first & np.isin(plain, units)
+        if known is None:
+            # A name has a capital, no sentence mark stands between it and the word before, and
+            # most words around it have none.
+            marks = np.append(0, np.cumsum(_ENDS_SENTENCE[texts.data]))
+            opens = first.copy()
+            opens[1:] |= marks[words.starts[1:]] > marks[words.ends[:-1]]
+            low = np.maximum(np.arange(n) - NEARBY, words.first[doc])
+            high = np.minimum(np.arange(n) + NEARBY + 1, words.first[doc + 1])
+            capitals = np.append(0, np.cumsum(capital))
+            name = capital & ~opens & (2 * (capitals[high] - capitals[low]) <= high - low)
+        else:
+            name = capital | _in_filter(known.names, plain)
+        name &= ~(number | unit)
+        template = np.where(number, _NUMBER, np.where(unit, _UNIT, plain))
+        whole = np.flatnonzero(doc[: max(n - window + 1, 0)] == doc[window - 1 :])
+        if known is None:
+            runs = run_hashes(np.where(name, _NAME, template), window)[whole]
+            named = np.zeros(len(whole), dtype=np.int64)
+            for i in range(window):
+                named |= name[whole + i].astype(np.int64) << i
+            at = whole
+        else:
+            found = []
+            for reading in known.readings:
+                at = whole
+                places = [i for i in range(window) if reading >> i & 1]
+                for i in places:
+                    at = at[name[at + i]]
+                runs = joint_hashes([np.full(len(at), _NAME) if i in places else template[at + i] for i in range(window)])
+                passes = _in_filter(known.runs, runs)
+                found.append((at[passes], runs[passes], np.full(np.count_nonzero(passes), reading, dtype=np.int64)))
+            at, runs, named = (np.concatenate(x) for x in zip(*found)) if found else (whole[:0], plain[:0], whole[:0])
+        spans = at[:, None] + np.arange(window)
+        slot = (number | unit)[spans] | (named[:, None] >> np.arange(window) & 1).astype(bool)
+        slots = np.where(slot, plain[spans], np.uint64(0)).view(np.int64)
         lists = pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * window, slots.ravel())
-        place = at - words.first[doc[at]] if len(at) else at
-        return [rows.column(0).take(pa.array(doc[at])), as_long(runs[at]), place.astype(np.int32), lists]
+        place = at - words.first[doc[at]]
+        return [rows.column(0).take(pa.array(doc[at])), as_long(runs), place.astype(np.int32), lists, named]
 
     return step
 
 
-def template_runs(rows: DataFrame, id_column: str, window: int = 5, passes: np.ndarray | None = None) -> DataFrame:
-    """``id, run, place, slots`` for every run of ``window`` template words of ``text``;
-    ``slots`` has the hashed value of each placeholder and 0 elsewhere."""
+def template_runs(rows: DataFrame, id_column: str, window: int, known: Callable[[], _Known | None]) -> DataFrame:
+    """``id, run, place, slots, named`` for runs of ``window`` template words of ``text``;
+    ``slots`` has the hashed value of each placeholder and 0 elsewhere, and bit i of ``named``
+    tells whether word i is read as a name."""
     kind = dict(rows.dtypes)[id_column]
-    schema = f"id {kind}, run long, place int, slots array<long>"
-    return map_texts(rows.select(id_column, "text"), "text", schema, lambda: _template_runs(window, passes))
+    schema = f"id {kind}, run long, place int, slots array<long>, named long"
+    return map_texts(rows.select(id_column, "text"), "text", schema, lambda: _template_runs(window, known()))
+
+
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """A packed filter that holds the only column of ``hashes``."""
+    buckets = hashes.toDF("h").select(F.expr(f"pmod(h, {FILTER_BUCKETS})").cast("int").alias("b")).distinct().toPandas()["b"]
+    passes = np.zeros(FILTER_BUCKETS, dtype=bool)
+    passes[buckets.to_numpy(dtype=np.int64)] = True
+    return np.packbits(passes)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, containment: float = 0.8) -> DataFrame:
@@ -91,20 +152,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, contain
     and items of fewer than ``window`` words match nothing; a null id is left out. Repeated
     rows count once.
     """
-    items = template_runs(benchmark.where("item_id is not null"), "item_id", window)
+    items = template_runs(benchmark.where("item_id is not null"), "item_id", window, lambda: None)
+    readings = [r.named for r in items.select("named").distinct().collect()]
+    names = items.select(F.explode(F.filter("slots", lambda v, i: F.getbit(F.col("named"), i) == 1)))
+    packed = docs.sparkSession.sparkContext.broadcast((_filter_of(items.select("run")), _filter_of(names), readings))
     items = items.select(F.col("id").alias("item_id"), "run", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")).distinct()
-    buckets = items.select(F.expr(f"pmod(run, {FILTER_BUCKETS})").cast("int").alias("b")).distinct().toPandas()["b"]
-    passes = np.zeros(FILTER_BUCKETS, dtype=bool)
-    passes[buckets.to_numpy(dtype=np.int64)] = True
-    packed = docs.sparkSession.sparkContext.broadcast(np.packbits(passes))
-    kind = dict(docs.dtypes)["doc_id"]
-    schema = f"id {kind}, run long, place int, slots array<long>"
-    found = map_texts(
-        docs.where("doc_id is not null").select("doc_id", "text"),
-        "text",
-        schema,
-        lambda: _template_runs(window, np.unpackbits(packed.value).astype(bool)),
-    )
+
+    def known():
+        runs, names, readings = packed.value
+        return _Known(np.unpackbits(runs).astype(bool), np.unpackbits(names).astype(bool), readings)
+
+    found = template_runs(docs.where("doc_id is not null"), "doc_id", window, known)
     sizes = items.groupBy(F.col("item_id").alias("_item")).agg(F.countDistinct("run").alias("n_runs"))
     # A run that recurs inside a text pairs up only along the same shift between the two
     # texts, so the pairs are first counted per shift.

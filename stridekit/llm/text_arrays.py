@@ -7,7 +7,7 @@ buffer of its own), so memory in a task depends on the longest text, not on the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -133,15 +133,36 @@ def word_hashes(texts: Texts, words: Words, lower: bool = False) -> np.ndarray:
     return span_hashes(prefix_hashes(data), words.starts, words.ends)
 
 
+def fold_case(texts: Texts) -> Texts:
+    """The texts without differences of case in any script.
+
+    Folding turns word characters into word characters only, so each text keeps its number of words.
+    """
+    parts = []
+    for start, end in zip(texts.offsets[:-1], texts.offsets[1:]):
+        part = texts.data[start:end].tobytes()
+        if part.isascii():
+            parts.append(part.lower())
+        else:
+            parts.append(part.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape"))
+    offsets = np.cumsum([0, *map(len, parts)], dtype=np.int64)
+    return Texts(texts.first_row, np.frombuffer(b"".join(parts), dtype=np.uint8), offsets)
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive items, by start position."""
     n = len(hashes) - length + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    out = hashes[:n].copy()
-    for i in range(1, length):
+    return joint_hashes([hashes[i : i + n] for i in range(length)])
+
+
+def joint_hashes(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Hash of the items at each place of equally long arrays, as ``run_hashes`` gives it."""
+    out = parts[0].copy()
+    for part in parts[1:]:
         out *= _STEP
-        out += hashes[i : i + n]
+        out += part
     return mix(out)
 
 

@@ -55,6 +55,30 @@ def test_contamination_with_other_values(spark):
     assert contaminated(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_contamination_in_any_case_and_wrapping(spark):
+    """Copies of made-up items in other cases and lines, also with other names and numbers."""
+    items = [
+        "On the way home Robert gave 5 plums to Ahmed and then Ingrid sold 12 pears to Tomás while Yusuf and Émile ate 3 figs in March",
+        "Der Weg über die große Straße führt nach 7 km an Łódź vorbei und endet später bei der alten Mühle",
+        "Which Of These Old Rivers Flows Through The Most Countries Before It Meets The Sea",
+    ]
+    changes = [("Robert", "Selma"), ("12", "31"), ("Łódź", "Ávila"), ("Émile", "Óscar")]
+
+    def changed(text):
+        for old, new in changes:
+            text = text.replace(old, new)
+        return text
+
+    wrap = lambda text: text.replace(" ", "\n")
+    forms = [str, str.upper, str.title, str.lower, wrap, lambda t: wrap(t.upper())]
+    copies = [(i, form(text)) for i, item in enumerate(items) for form in forms for text in (item, "Before. " + item + ". After.")]
+    copies += [(i, form(changed(item))) for i, item in enumerate(items) for form in (str, str.upper, str.title, wrap)]
+    other = "Many People Like To Read Long Lists Of Words That All Begin With Capitals And Say Nothing"
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(docs(spark, [t for _, t in copies] + [other, other.upper()]), benchmark).collect()}
+    assert found == {(n, i) for n, (i, _) in enumerate(copies)}
+
+
 LUHN_VALID = "4111 1111 1111 1111"
 
 
