@@ -3,8 +3,8 @@
 Texts are brought to a template form: numbers, names and units after a number become typed
 placeholders. Runs of five template words of the documents are hash-joined with those of the
 benchmark. A document is reported for an item if it holds at least 0.8 of the item's runs and
-the values in the placeholders correspond: one value of the item always stands for the same
-value in the document, and the reverse.
+0.8 of the words in them agree: plain words do, and so do placeholders with equal values or with
+values that stand for each other one to one. Two equal numbers may thus become different ones.
 
 Names are told by their capitals in the benchmark only, inside sentences where most words have
 none. A copy may be in capitals, in title case or in lower case, so a document's word can be
@@ -18,6 +18,7 @@ growing benchmark but never grow.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -143,6 +144,20 @@ def _filter_of(hashes: DataFrame) -> np.ndarray:
     return np.packbits(passes)
 
 
+def _agreeing(old: list[int], new: list[int]) -> int:
+    """How many words are equal or stand for each other one to one, the most frequent pairs first."""
+    pairs = Counter(zip(old, new))
+    agree, taken, given = 0, set(), set()
+    for (a, b), n in sorted(pairs.items(), key=lambda p: (-p[1], p[0])):
+        free = a not in taken and b not in given
+        if a == b or free:
+            agree += n
+        if free:
+            taken.add(a)
+            given.add(b)
+    return agree
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, containment: float = 0.8) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
@@ -164,29 +179,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, contain
 
     found = template_runs(docs.where("doc_id is not null"), "doc_id", window, known)
     sizes = items.groupBy(F.col("item_id").alias("_item")).agg(F.countDistinct("run").alias("n_runs"))
-    # A run that recurs inside a text pairs up only along the same shift between the two
-    # texts, so the pairs are first counted per shift.
+    # The words of a pair of runs by their place in the item; the first one carries the run.
+    words = F.transform(
+        F.arrays_zip("item_slots", "slots"),
+        lambda v, i: F.struct((F.col("item_place") + i).alias("at"), v.alias("values"), F.when(i == 0, F.col("run")).alias("run")),
+    )
+    # A word that recurs in the document is compared along the shift between the two texts
+    # that covers most of the item.
     shifts = (
         found.join(items, "run")
         .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.collect_set("run").alias("runs"), F.collect_set(F.arrays_zip("item_slots", "slots")).alias("values"))
-    )
-    pairs = shifts.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("n_found"),
-        F.max_by("values", F.struct(F.size("runs"), -F.abs("shift"), "shift")).alias("values"),
-    )
-    values = F.array_distinct(F.filter(F.flatten("values"), lambda v: (v["item_slots"] != 0) & (v["slots"] != 0)))
-    pairs = pairs.join(sizes, F.col("item_id") == F.col("_item")).withColumn("values", values)
-    one_to_one = (F.size("values") == F.size(F.array_distinct("values.item_slots"))) & (
-        F.size("values") == F.size(F.array_distinct("values.slots"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(words))).alias("words"))
     )
-    return pairs.where((F.col("n_found") >= F.lit(containment) * F.col("n_runs")) & one_to_one).select(
+    covers = F.struct(F.size("words").alias("n"), (-F.abs("shift")).alias("near"), "shift").alias("covers")
+    placed = shifts.select("doc_id", "item_id", covers, F.explode("words").alias("w")).groupBy("doc_id", "item_id", "w.at")
+    pairs = placed.agg(F.max("w.run").alias("run"), F.max_by("w.values", "covers").alias("values")).groupBy("doc_id", "item_id")
+    pairs = pairs.agg(F.size(F.collect_set("run")).alias("n_found"), F.collect_list("values").alias("words"))
+    pairs = pairs.join(sizes, F.col("item_id") == F.col("_item")).where(F.col("n_found") >= F.lit(containment) * F.col("n_runs"))
+    agree = F.udf(lambda old, new: _agreeing(old, new), "int")("words.item_slots", "words.slots")
+    return pairs.where(agree >= F.lit(containment) * F.size("words")).select(
         "doc_id",
         "item_id",
         "n_runs",
         F.col("n_found").cast("long").alias("n_found"),
         (F.col("n_found") / F.col("n_runs")).alias("share"),
-        F.exists("values", lambda v: v["item_slots"] != v["slots"]).alias("changed"),
+        F.exists("words", lambda w: w["item_slots"] != w["slots"]).alias("changed"),
     )
 
 

@@ -79,6 +79,23 @@ def test_contamination_in_any_case_and_wrapping(spark):
     assert found == {(n, i) for n, (i, _) in enumerate(copies)}
 
 
+def test_contamination_where_equal_values_change_apart(spark):
+    """Made-up items whose equal numbers become different ones, or the reverse."""
+    apples = "Anna buys 3 apples and 3 pears at the market and asks how much fruit she carries home"
+    sums = "A box holds 5 red and 7 green balls so tell how many balls there are"
+    table = "Row 1 2 3 1 2 3 1 2 3 1 2 3 1 2 3 end"
+    texts = [
+        apples.replace("3 apples", "4 apples").replace("3 pears", "5 pears"),
+        apples.replace("3 pears", "5 pears"),
+        sums.replace("5", "6").replace("7", "6"),
+        table.replace("1", "7"),
+        "Row 4 9 8 6 5 4 7 7 2 8 3 9 6 1 5 end",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate([apples, sums, table])), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.changed) for r in contaminated(docs(spark, texts), benchmark).collect()}
+    assert found == {(0, 0, True), (1, 0, True), (2, 1, True), (3, 2, True)}
+
+
 LUHN_VALID = "4111 1111 1111 1111"
 
 
