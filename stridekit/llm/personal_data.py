@@ -7,10 +7,12 @@ without its country code or an address on a local host:
 
 * every number or address that looks like one of the kinds is an instance, and the word
   before it is the lexical pattern that extracts it;
-* a pattern is scored by the share of known personal data of one kind among the distinct
-  instances it extracts, and needs ``MIN_SEEDS`` of them to count;
-* an instance is scored by the mean of the patterns it stands in. Those of at least
-  ``CONFIDENCE`` join the known ones, and scoring starts again.
+* a pattern is scored by the known personal data of its kind among the distinct instances that
+  speak for or against it: known data of other kinds and numbers that cannot be of the kind, such
+  as short ones and dates, speak against it, unknown ones that may be of the kind do not. It
+  needs ``MIN_SEEDS`` known ones and a share of ``CONFIDENCE`` to count;
+* an unknown instance joins the known ones if a pattern that counts extracts it, as the kind
+  with the most support. Scoring starts again until nothing joins.
 
 Patterns and instances are aggregated tables joined by key; no text is shuffled.
 """
@@ -39,7 +41,11 @@ INSTANCE = r"(?<![\w@.%+-])(?:[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+|[+
 
 MIN_SEEDS = 5
 CONFIDENCE = 0.9
-ROUNDS = 2
+# Dates, spans of years and decimal fractions are never identifiers.
+PLAIN_NUMBER = (
+    r"^(?:(?:19|20)[0-9]{2}([-./])[01]?[0-9]\1[0-3]?[0-9](?:\x20[0-9]{1,2})?|[0-3]?[0-9]([-./])[0-3]?[0-9]\2(?:19|20)[0-9]{2}"
+    r"|(?:19|20)[0-9]{2}\x20?-\x20?(?:19|20)[0-9]{2}|[0-9]{1,2}\.[0-9]+)$"
+)
 BLOCK = 200
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -113,19 +119,19 @@ def _with_base(docs: DataFrame) -> DataFrame:
 def _looks_like(value: Column) -> dict[str, Column]:
     """For each kind, whether an instance may be of it although no pattern says so."""
     digits, address = F.length(_digits(value)), F.contains(value, F.lit("@"))
+    number = ~address & ~value.rlike(PLAIN_NUMBER)
     return {
         "email": address,
         "ip": value.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"),
-        "card": ~address & digits.between(12, 19),
-        "phone": ~address & digits.between(7, 15),
+        "card": number & digits.between(12, 19),
+        "phone": number & digits.between(7, 15),
     }
 
 
 def _instances(found: DataFrame) -> DataFrame:
-    """Instances with the word before them and, if they are known personal data, their kind."""
+    """Instances and other numbers with the word before them and, if they are known personal data, their kind."""
     spans = _matches(F.col("text"), INSTANCE, F.col("text").rlike("[0-9@]"))
-    possible = F.filter(spans, lambda s: reduce(or_, _looks_like(s["value"]).values()))
-    rows = found.select("doc_id", "mark", F.explode(possible).alias("w"))
+    rows = found.select("doc_id", "mark", F.explode(spans).alias("w"))
     valid = _valid(F.col("w.value"))
     kind = F.coalesce(*[F.when(F.col("w.value").rlike(f"^(?:{PATTERNS[k]})$") & valid[k], F.lit(k)) for k in KINDS])
     context = F.lower(F.regexp_extract("w.before", r"([\p{L}\p{M}_]++)[^\p{L}\p{M}_]*$", 1))
@@ -144,20 +150,25 @@ def _discover(instances: DataFrame) -> DataFrame:
     seeds = edges.where("kind is not null").groupBy("value").agg(F.min("kind").alias("kind"))
     edges = edges.select("value", "context")
     learned = seeds.limit(0)
-    for _ in range(ROUNDS):
+    while True:
         known = seeds.union(learned).toDF("_value", "kind")
         joined = edges.join(known, F.col("value") == F.col("_value"), "left")
+        fits = _looks_like(F.col("value"))
+        against = {k: F.count_if(F.when(F.col("kind").isNull(), ~fits[k]).otherwise(F.col("kind") != k)) for k in KINDS}
         patterns = joined.groupBy(F.col("context").alias("_context")).agg(
-            F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("kind") == k).alias(k) for k in KINDS]
+            *[F.struct(F.count_if(F.col("kind") == k).alias("seeds"), against[k].alias("against")).alias(k) for k in KINDS]
         )
-        patterns = patterns.select("_context", "n", _best({k: F.col(k) for k in KINDS}).alias("best")).where(F.col("best.score") >= MIN_SEEDS)
-        patterns = patterns.select("_context", F.col("best.kind").alias("sign"), (F.col("best.score") / F.col("n")).alias("share"))
-        unknown = joined.where("kind is null").join(patterns, F.col("context") == F.col("_context"), "left")
-        support = {k: F.sum(F.when((F.col("sign") == k) & fits, F.col("share")).otherwise(0.0)) for k, fits in _looks_like(F.col("value")).items()}
-        scored = unknown.groupBy("value").agg(F.count(F.lit(1)).alias("n"), _best(support).alias("best"))
-        fresh = scored.where(F.col("best.score") >= CONFIDENCE * F.col("n")).select("value", F.col("best.kind").alias("kind"))
-        learned = store(learned.union(fresh), "learned")
-    return learned.toDF("_value", "_kind")
+        # The kind with the most seeds, then with the least against it.
+        sign = F.greatest(*[F.struct(F.col(k)["seeds"].alias("seeds"), (-F.col(k)["against"]).alias("minus"), F.lit(k).alias("kind")) for k in KINDS])
+        patterns = patterns.select("_context", sign.alias("s")).select("_context", "s.seeds", "s.minus", F.col("s.kind").alias("sign"))
+        counts = (F.col("seeds") >= MIN_SEEDS) & (F.col("seeds") >= CONFIDENCE * (F.col("seeds") - F.col("minus")))
+        unknown = joined.where("kind is null").join(patterns.where(counts), F.col("context") == F.col("_context"))
+        support = {k: F.sum(F.when((F.col("sign") == k) & fits[k], F.col("seeds")).otherwise(0)) for k in KINDS}
+        best = unknown.groupBy("value").agg(_best(support).alias("best")).where("best.score > 0")
+        fresh = store(best.select("value", F.col("best.kind").alias("kind")), "learned")
+        if fresh.isEmpty():
+            return learned.toDF("_value", "_kind")
+        learned = learned.union(fresh)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -170,7 +181,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     found = _with_base(docs)
     instances = _instances(found)
-    unknown = instances.where("kind is null").drop("kind")
+    unknown = instances.where(F.col("kind").isNull() & reduce(or_, _looks_like(F.col("value")).values())).drop("kind")
     learned = unknown.join(_discover(instances), F.col("value") == F.col("_value")).groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
     learned = learned.agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("_kind").alias("kind")))).alias("learned"))
     row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark"))

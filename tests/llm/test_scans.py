@@ -138,6 +138,18 @@ def test_contexts_find_identifiers_that_patterns_miss(spark, tmp_path):
     assert all(rows[len(known) + 1 + i].spans == "" for i in range(len(plain)))
 
 
+def test_contexts_with_many_unknown_identifiers(spark):
+    """Made-up local numbers are found however many there are, over several steps; dates are not."""
+    known = [f"call +1 555 01{i} 9999 or ring on +1 555 02{i} 9999" for i in range(10, 90)]
+    local = [f"call 555 01{i} 77" for i in range(10, 30)] + ["room 555 0110 77"]
+    steps = [f"{word} 555 {n}{i} 88" for n, pair in enumerate(["call dial", "dial fax", "fax pager", "pager desk"], 20) for word in pair.split() for i in range(10, 16)]
+    dates = [f"on 2024-{m:02}-{d}" for m in range(1, 13) for d in range(10, 20)] + ["on 555 0199 66"]
+    found = {r.doc_id: r.learned or [] for r in find_personal_data(docs(spark, known + local + steps + dates)).collect()}
+    first = len(known) + len(local) + len(steps)
+    assert all([s.kind for s in found[i]] == ["phone"] for i in range(len(known), first))
+    assert not any(found[i] for i in range(first, first + len(dates)))
+
+
 def test_personal_data_in_long_runs(spark):
     """Runs of one sort of character neither end the task nor take quadratic time."""
     runs = ["1" * 200_000, "1 " * 100_000, "1." * 100_000 + "x", "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "+" * 100_000 + "1"]
