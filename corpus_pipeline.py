@@ -29,8 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, near_duplicates(docs).where("not kept")).dropDuplicates(["doc_id"])
+    """One document of each group that shares 80 % of its five-word shingles.
+
+    Rows that repeat both id and text become one; rows without an id all stay.
+    """
+    kept = _without(docs, near_duplicates(docs).where("not kept"))
+    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_nameless", nameless).dropDuplicates(["doc_id", "text", "_nameless"]).drop("_nameless")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
