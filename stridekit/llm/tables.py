@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stridekit.llm.text_arrays import text_buffers
 from stridekit.streaming.storage import fresh_run_dir
@@ -95,7 +96,7 @@ def map_texts(rows: DataFrame, text: str, schema: str, start) -> DataFrame:
     ``start()`` is called once per task and returns a function of (rows of the batch, their
     ``Texts``) that gives the output columns in the order of ``schema``.
     """
-    names = [c.strip().split(" ")[0] for c in schema.split(",")]
+    names = StructType.fromDDL(schema).names
 
     def run(batches):
         step = start()
