@@ -5,6 +5,7 @@ Commands:
     clean-short-times INPUT OUTPUT     the same, also accepting times such as 42:10
     top-races INPUT OUTPUT K           clean, then write the K best-attended races per distance
     cleaned-text INPUT OUTPUT          clean, then write the cleaned lines as text in race-key order
+    reports INPUT OUTPUT [K]           clean, then write all six printed reports, each to its own folder
     cities INPUT OUTPUT                one text line per city from city list files; prints the counters
     query NAME TABLES OUTPUT [k=v ...] run a named query over a folder of tables, write Parquet
     report NAME TABLES OUTPUT [k=v ...] the same, written as the query's ordered text lines
@@ -32,6 +33,7 @@ from stridekit.plans.jobs import (
     run_cleaned_text,
     run_report,
 )
+from stridekit.plans.reports import run_reports
 from stridekit.session import local_session
 
 
@@ -62,6 +64,8 @@ def main(argv: list[str]) -> int:
         run_clean_and_top_races(spark, args[0], args[1], args[2])
     elif cmd == "cleaned-text" and len(args) == 2:
         run_cleaned_text(spark, args[0], args[1])
+    elif cmd == "reports" and len(args) in (2, 3):
+        run_reports(spark, *args)
     elif cmd == "cities" and len(args) == 2:
         print(run_city_population(spark, args[0], args[1]))
     elif cmd == "report" and len(args) >= 3:

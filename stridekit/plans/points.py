@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridekit.operators.neighbours import count_neighbours
 from stridekit.sources.points import read_points
 
 PROFILE_RADII = tuple(round(0.1 * i, 1) for i in range(1, 16))
@@ -62,3 +63,23 @@ def radius_profile_of(points_df: DataFrame, radii=PROFILE_RADII) -> DataFrame:
 def radius_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative share of the stored points within radii 0.1, 0.2, ..., 1.5."""
     return radius_profile_of(read_points(spark, tables_dir))
+
+
+def neighbours_of(points_df: DataFrame, r: float = 0.001) -> DataFrame:
+    """``id, neighbours``: for each row, how many others lie within ``r`` of it.
+
+    A row with a null, NaN or infinite coordinate has none and is none of any other's.
+    """
+    if r is None or not r >= 0:
+        raise ValueError("r must be >= 0")
+    finite = F.lit(True)
+    for c in "xy":
+        finite = finite & F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))
+    counts = count_neighbours(points_df.where(finite).select("x", "y"), r).select(F.col("x").alias("_x"), F.col("y").alias("_y"), "neighbours")
+    joined = points_df.join(counts, (F.col("x") == F.col("_x")) & (F.col("y") == F.col("_y")), "left")
+    return joined.select("id", F.coalesce(F.col("neighbours") - 1, F.lit(0)).alias("neighbours"))
+
+
+def point_neighbours(spark: SparkSession, tables_dir: str, r: float = 0.001) -> DataFrame:
+    """How many other points lie close to each point."""
+    return neighbours_of(read_points(spark, tables_dir), r)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridekit.functions.text import java_trim
 from stridekit.functions.times import time_param_seconds, time_to_seconds
 from stridekit.operators.standings import (
     cohort_counts,
@@ -240,3 +241,46 @@ def category_time_standards(spark: SparkSession, tables_dir: str) -> DataFrame:
     place = place_from_fraction(F.col("t.m"), F.col("t.p"), F.lit(100))
     held = (place >= 1) & (place <= F.col("cum_ge")) & (place > F.col("cum_ge") - F.col("n"))
     return tenths.where(held).select(*field, F.col("t.p").cast("int").alias("p"), F.col("time_s").cast("bigint").alias("time_s"))
+
+
+def accuracy(results: DataFrame) -> DataFrame:
+    """How far predicted times were from times that the same runner ran in the same year.
+
+    A runner-year is first reduced to its best time per distance. Equal pairs of times are counted
+    before the prediction, which is made once for each distinct question.
+    """
+    named = results.where(F.col("name").isNotNull() & (java_trim(F.col("name")) != ""))
+    best = cohort_rows(named, "name", "year").groupBy("name", "year", *COHORT).agg(F.min("time_s").alias("time_s"))
+    times = best.groupBy("name", "year", "category").agg(F.collect_list(F.struct("distance", "time_s")).alias("t")).where(F.size("t") > 1)
+    pairs = times.select("category", "t", F.explode("t").alias("prev")).select("category", "prev", F.explode("t").alias("next"))
+    key = ["category", "prev_distance", "prev_time_s", "next_distance"]
+    pairs = pairs.where("prev.distance <> next.distance").select(
+        "category", F.col("prev.distance").alias(key[1]), F.col("prev.time_s").alias(key[2]), F.col("next.distance").alias(key[3]), F.col("next.time_s").alias("real_s")
+    )
+    pairs = reuse(pairs.groupBy(*key, "real_s").agg(F.count(F.lit(1)).alias("n")))
+    answers = predict(pairs.select(*key).distinct(), cohort_table(results)).select(*key, F.col("time_s").alias("predicted_s"))
+    errors = pairs.join(answers, key).withColumn("error", F.col("predicted_s") - F.col("real_s"))
+    pair = ["category", "prev_distance", "next_distance"]
+    counted = errors.groupBy(*pair, "error").agg(F.sum("n").alias("n"))
+    return counted.groupBy(*pair).agg(
+        F.sum("n").alias("compared"),
+        _lower_median("error").alias("median_error_s"),
+        _lower_median("abs(error)").alias("median_abs_error_s"),
+    )
+
+
+def _lower_median(value: str) -> Column:
+    """The value at place ceil(m / 2) of m rows in ascending order; ``n`` counts equal rows."""
+    ordered = F.array_sort(F.collect_list(F.expr(f"struct({value} as v, n)")))
+    start = F.struct(F.lit(0).cast("bigint").alias("before"), F.lit(None).cast("bigint").alias("v"))
+
+    def step(state: Column, row: Column) -> Column:
+        reached = state["v"].isNull() & (2 * (state["before"] + row["n"]) >= F.sum("n"))
+        return F.struct((state["before"] + row["n"]).alias("before"), F.when(reached, row["v"]).otherwise(state["v"]).alias("v"))
+
+    return F.aggregate(ordered, start, step)["v"]
+
+
+def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted times against real ones, per category and pair of distances."""
+    return accuracy(read_results(spark, tables_dir))

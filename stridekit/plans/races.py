@@ -19,7 +19,9 @@ from stridekit.functions.text import java_trim
 from stridekit.operators.binning import SPEEDS_KMH, with_speed_band
 from stridekit.operators.numbering import number_small
 from stridekit.operators.ranking import top_k
-from stridekit.sources.results import read_results
+from stridekit.plans.cleaning import clean_results
+from stridekit.sources.raw_files import read_race_files
+from stridekit.sources.results import read_results, with_measures
 from stridekit.sources.tables import read_table
 
 RACE = ("city", "year", "distance")
@@ -399,3 +401,61 @@ def club_results_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("name").alias("runners"),
         F.min("time_s").alias("best_s"),
     )
+
+
+# --- attendance report and rank check -----------------------------------------------------
+
+def attendance_levels(results: DataFrame) -> DataFrame:
+    """Entrants, races and runners for every choice of kept columns among city, year and
+    distance; columns left open are null, so the row with three nulls is the grand total.
+
+    Rows are first reduced to one per race, and to one per race and runner for the runners.
+    """
+    starts = entrants(results).groupBy(*RACE, "name").agg(F.count(F.lit(1)).alias("n"))
+    races = starts.groupBy(*RACE).agg(F.sum("n").alias("n"))
+    level = F.grouping_id().alias("_level")
+    totals = races.cube(*RACE).agg(level, F.sum("n").alias("participants"), F.count(F.lit(1)).alias("races"))
+    runners = starts.cube(*RACE).agg(level, F.countDistinct("name").alias("runners"))
+    runners = runners.select(*[F.col(c).alias(f"_{c}") for c in (*RACE, "_level")], "runners")
+    same = F.col("_level") == F.col("__level")
+    for c in RACE:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return totals.join(runners, same).select(*RACE, "participants", "races", "runners")
+
+
+def entrants_at_every_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance by city, year and distance, with all subtotals."""
+    return attendance_levels(read_results(spark, tables_dir))
+
+
+RANKS_AT_ONCE = 4096
+
+
+def misplaced_results(clean: DataFrame) -> DataFrame:
+    """``ranked`` and ``misplaced`` rows per race: a row is misplaced if someone with a greater
+    rank has a smaller time.
+
+    Only the best time at each rank matters to the others. Ranks are cut into ranges, and the
+    best time behind a range is found among ranges, so a huge race is checked by many tasks.
+    """
+    rank = java_trim(F.col("rank_raw"))
+    rows = with_measures(clean).where(rank.rlike(r"\A[0-9]{1,9}\z") & F.col("time_s").isNotNull())
+    counted = rows.groupBy(*RACE, rank.try_cast("int").alias("rank"), "time_s").agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.withColumn("range", F.floor(F.col("rank") / RANKS_AT_ONCE))
+    ranges = counted.groupBy(*RACE, "range").agg(F.min("time_s").alias("least"))
+    further = Window.partitionBy(*RACE).orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*[F.col(c).alias(f"_{c}") for c in (*RACE, "range")], F.min("least").over(further).alias("beyond"))
+    same = F.col("range") == F.col("_range")
+    for c in RACE:
+        same = same & (F.col(c) == F.col(f"_{c}"))
+    behind = Window.partitionBy(*RACE, "range").orderBy(F.desc("rank")).rangeBetween(Window.unboundedPreceding, -1)
+    checked = counted.withColumn("inside", F.min("time_s").over(behind)).join(ranges, same)
+    return checked.groupBy(*RACE).agg(
+        F.sum("n").alias("ranked"),
+        F.sum(F.when(F.least("inside", "beyond") < F.col("time_s"), F.col("n")).otherwise(0)).alias("misplaced"),
+    )
+
+
+def race_rank_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Races whose cleaned times contradict the finishing ranks."""
+    return misplaced_results(clean_results(read_race_files(spark, tables_dir)))
