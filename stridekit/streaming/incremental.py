@@ -1,88 +1,63 @@
-"""Keeping the cleaned results table current as raw files arrive in batches.
+"""Keeping the cleaned results current as raw files arrive.
 
-A raw file may be re-sent under the same name with corrected content; only the rows of
-the newest version of each name (greatest ``file_modified``) may remain visible. The state
-is two tables in one folder:
-
-* ``rows``: the cleaned rows of every batch, tagged with ``file_name, file_modified``, one
-  version per batch. The work per batch is proportional to the batch, not to the table, and
-  a batch that is run again after a stop takes the place of its earlier attempt.
-* ``newest``: one row per file name with its newest ``file_modified``, written whole as a new
-  version per batch (it is small: one row per file).
-
-The current table is ``rows`` restricted to committed batches and semi-joined with the
-newest versions, so rows of superseded versions stay on disk but are never returned;
-``compact`` writes a new table without them, which takes further batches.
+A raw file may be re-sent under the same name with corrected content; only the rows of its newest
+version (greatest ``file_modified``) may be seen. The stream appends one row for every raw line: the
+cleaned result, or nulls where the cleaning job drops the line, so a version without results still
+replaces the one before. Readers find each file's newest version with an aggregate over two columns
+and leave the other rows out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results
-from stridekit.sources.raw_files import read_race_files
-from stridekit.streaming.storage import fresh_run_dir, latest_before, read_version, read_versions, write_version
+from stridekit.plans.cleaning import CLEAN_COLUMNS, rejection_reason, with_line_fields
+from stridekit.streaming.jobs import read_stream, table_stream, trigger
+from stridekit.streaming.storage import fresh_run_dir
 
 VERSION_KEYS = ("file_name", "file_modified")
 ROW_COLUMNS = (*VERSION_KEYS, *CLEAN_COLUMNS)
 ROW_SCHEMA = "file_name string, file_modified timestamp, " + ", ".join(f"{c} string" for c in CLEAN_COLUMNS)
 
 
-def merge_batch(spark: SparkSession, table_dir: str, batch_raw: DataFrame, batch_id: int) -> None:
-    """Merge one batch of raw lines (``file_name, file_modified, line``) into the table."""
-    write_version(clean_results(batch_raw, keep=VERSION_KEYS).select(*ROW_COLUMNS), f"{table_dir}/rows", batch_id)
-    batch_newest = batch_raw.groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
-    prev = latest_before(spark, f"{table_dir}/newest", batch_id)
-    if prev is None:
-        newest = batch_newest
-    else:
-        newest = (
-            read_version(spark, f"{table_dir}/newest", prev)
-            .unionByName(batch_newest)
-            .groupBy("file_name")
-            .agg(F.max("file_modified").alias("file_modified"))
-        )
-    write_version(newest, f"{table_dir}/newest", batch_id)
-
-
-def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The cleaned table as of the newest committed batch: rows of each file's newest version."""
-    last = latest_before(spark, f"{table_dir}/newest")
-    if last is None:
-        raise ValueError(f"no committed batch in {table_dir}")
-    newest = read_version(spark, f"{table_dir}/newest", last)
-    rows = read_versions(spark, f"{table_dir}/rows", ROW_SCHEMA, last)
-    return rows.join(newest, list(VERSION_KEYS), "left_semi").select(*ROW_COLUMNS)
+def versioned_rows(raw: DataFrame) -> DataFrame:
+    """One row per raw line with its version; the result columns are null for dropped lines."""
+    fielded = with_line_fields(raw.select(*VERSION_KEYS, "line"))
+    result = F.when(rejection_reason().isNull(), F.struct(*CLEAN_COLUMNS)).alias("r")
+    return fielded.select(*VERSION_KEYS, result).select(*VERSION_KEYS, *[F.col("r")[c].alias(c) for c in CLEAN_COLUMNS])
+
 
+def start_upsert_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str, available_now: bool = True,
+                        max_files_per_trigger: int | None = None, file_glob: str | None = None) -> StreamingQuery:
+    """Clean raw lines as they land and add them to the table in ``table_dir``."""
+    rows = versioned_rows(read_stream(spark, source, max_files_per_trigger, file_glob))
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return trigger(writer, available_now).start(table_dir)
 
-def compact(spark: SparkSession, table_dir: str, target_dir: str) -> None:
-    """Write the current rows (superseded versions dropped) as a new table at ``target_dir``.
 
-    It starts at the last batch merged here, so ``merge_batch`` goes on with the next one.
-    """
-    rows = current_rows(spark, table_dir)
-    last = latest_before(spark, f"{table_dir}/newest")
-    write_version(rows, f"{target_dir}/rows", last)
-    write_version(read_version(spark, f"{table_dir}/newest", last), f"{target_dir}/newest", last)
+def _newest_versions(spark: SparkSession, table_dirs: tuple[str, ...]) -> DataFrame:
+    rows = reduce(DataFrame.union, [spark.read.schema(ROW_SCHEMA).parquet(t).select(*ROW_COLUMNS) for t in table_dirs])
+    newest = rows.groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
+    return rows.join(newest, list(VERSION_KEYS), "left_semi").select(*ROW_COLUMNS)
 
 
-def arrival_years(raw: DataFrame) -> list[int]:
-    """Distinct calendar years of ``file_modified``, ascending (at most one per year)."""
-    years = raw.select(F.year("file_modified").alias("y")).distinct().orderBy("y").collect()
-    return [r["y"] for r in years if r["y"] is not None]
+def current_rows(spark: SparkSession, *table_dirs: str) -> DataFrame:
+    """The cleaned rows of each file's newest version in one or several tables."""
+    return _newest_versions(spark, table_dirs).where("name is not null")
 
 
-def modified_in(year: int) -> Column:
-    """Whether ``file_modified`` lies in a calendar year, as a range that Parquet can prune by."""
-    start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp") for y in (year, year + 1))
-    return (F.col("file_modified") >= start) & (F.col("file_modified") < end)
+def compact(spark: SparkSession, target_dir: str, *table_dirs: str) -> None:
+    """Write the newest versions alone to ``target_dir``, a new table that takes the place of
+    ``table_dirs``. Later files go to a table of their own, and both are read together."""
+    _newest_versions(spark, table_dirs).write.parquet(target_dir)
 
 
 def incremental_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the raw race lines year of arrival by year of arrival, then return the table."""
-    raw = read_race_files(spark, tables_dir)
-    table_dir = fresh_run_dir(spark, "incremental_clean_upsert")
-    for batch_id, year in enumerate(arrival_years(raw)):
-        merge_batch(spark, table_dir, raw.where(modified_in(year)), batch_id)
-    return current_rows(spark, table_dir)
+    """The cleaned results of the raw files, of which only the newest version counts."""
+    run = fresh_run_dir(spark, "incremental_clean_upsert")
+    start_upsert_stream(spark, table_dir=f"{run}/rows", checkpoint=f"{run}/checkpoint", **table_stream(tables_dir, "race_files")).awaitTermination()
+    return current_rows(spark, f"{run}/rows")

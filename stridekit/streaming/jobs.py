@@ -16,7 +16,7 @@ from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results
 from stridekit.plans.points import share_within
 from stridekit.plans.races import RACE, participation, rank_races
 from stridekit.sources.results import parse_result_lines
-from stridekit.streaming.storage import compact_updates, fresh_run_dir, latest_by_key, read_latest, write_batch_updates, write_version
+from stridekit.streaming.storage import append, fresh_run_dir
 
 COUNT_SCHEMA = "city string, year string, distance string, participants bigint"
 
@@ -38,11 +38,11 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def _table_stream_args(tables_dir: str, table: str) -> dict:
+def table_stream(tables_dir: str, table: str) -> dict:
     return {"source": tables_dir, "file_glob": f"{table}.parquet"}
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
@@ -57,58 +57,48 @@ def start_clean_stream(spark: SparkSession, source: str, output: str, checkpoint
     raw = read_stream(spark, source, max_files_per_trigger, file_glob)
     clean = clean_results(raw.select("file_name", "line"))
     writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(output)
+    return trigger(writer, available_now).start(output)
 
 
 def stream_clean_race_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw race lines as a stream; the result is the table the stream wrote."""
     run = fresh_run_dir(spark, "stream_clean_race_files")
     q = start_clean_stream(spark, output=f"{run}/out", checkpoint=f"{run}/checkpoint",
-                           **_table_stream_args(tables_dir, "race_files"))
+                           **table_stream(tables_dir, "race_files"))
     q.awaitTermination()
     return spark.read.parquet(f"{run}/out").select(*CLEAN_COLUMNS)
 
 
-def race_counts_stream(lines: DataFrame) -> DataFrame:
-    """Running entrant counts per race over a stream of cleaned result lines."""
-    return participation(parse_result_lines(lines))
-
-
 def start_participation_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                                available_now: bool = True, max_files_per_trigger: int | None = None,
                                file_glob: str | None = None) -> StreamingQuery:
-    """Keep a table of per-race counts (keyed by race) up to date from a stream.
+    """Keep a table of per-race counts up to date from a stream.
 
-    The running counts live in the query's state store (in ``checkpoint``); in update
-    mode each micro-batch emits only the races whose count changed, with their new total,
-    and stores them as its own version of ``table_dir`` (``write_batch_updates``).
+    The running counts live in the query's state store (in ``checkpoint``); each micro-batch
+    adds only the races whose count changed, with their new total, to ``table_dir``.
     ``race_counts`` reads the current count of every race.
     """
-    counts = race_counts_stream(read_stream(spark, source, max_files_per_trigger, file_glob))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch_updates(batch, table_dir, batch_id)
-
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    return _trigger(writer, available_now).start()
+    counts = participation(parse_result_lines(read_stream(spark, source, max_files_per_trigger, file_glob)))
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return trigger(writer.foreachBatch(lambda batch, _: append(batch, table_dir)), available_now).start()
 
 
 def race_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current per-race counts of a participation stream's table."""
-    return latest_by_key(spark, table_dir, COUNT_SCHEMA, list(RACE))
+    return spark.read.schema(COUNT_SCHEMA).parquet(table_dir).groupBy(*RACE).agg(F.max("participants").alias("participants"))
 
 
 def compact_race_counts(spark: SparkSession, table_dir: str, target_dir: str) -> None:
     """Write the counts of a stopped participation stream as a new table with one row per
     race. Start the stream again with its old checkpoint and ``target_dir``."""
-    compact_updates(spark, table_dir, target_dir, COUNT_SCHEMA, list(RACE))
+    race_counts(spark, table_dir).write.parquet(target_dir)
 
 
 def stream_race_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-race entrant counts maintained over a stream of the cleaned result lines."""
     run = fresh_run_dir(spark, "stream_race_participation")
     q = start_participation_stream(spark, table_dir=f"{run}/counts", checkpoint=f"{run}/checkpoint",
-                                   **_table_stream_args(tables_dir, "result_lines"))
+                                   **table_stream(tables_dir, "result_lines"))
     q.awaitTermination()
     return race_counts(spark, f"{run}/counts")
 
@@ -119,7 +109,7 @@ def stream_top_races(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     run = fresh_run_dir(spark, "stream_top_races")
     q = start_participation_stream(
         spark, table_dir=f"{run}/counts", checkpoint=f"{run}/checkpoint",
-        **_table_stream_args(tables_dir, "result_lines"),
+        **table_stream(tables_dir, "result_lines"),
     )
     q.awaitTermination()
     return rank_races(race_counts(spark, f"{run}/counts"), k)
@@ -130,26 +120,25 @@ def start_radius_stream(spark: SparkSession, source: str, table_dir: str, checkp
                         file_glob: str | None = None) -> StreamingQuery:
     """Keep the within-radius share of a point stream current.
 
-    The running counts are the state of a global streaming aggregate; after each batch
-    the one-row result is written as a new version of ``table_dir``.
+    The running counts are the state of a global streaming aggregate; each micro-batch adds its
+    one-row result to ``table_dir``, and ``current_share`` reads the latest.
     """
-    points_stream = read_stream(spark, source, max_files_per_trigger, file_glob)
-    running = share_within(points_stream, r)
+    running = share_within(read_stream(spark, source, max_files_per_trigger, file_glob), r)
+    writer = running.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return trigger(writer.foreachBatch(lambda batch, _: append(batch, table_dir)), available_now).start()
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, table_dir, batch_id)
 
-    writer = running.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, available_now).start()
+def current_share(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The share over all points so far: the row with the largest total."""
+    rows = spark.read.schema("inside bigint, total bigint, share double, area double").parquet(table_dir)
+    latest = rows.agg(F.max_by(F.struct(*rows.columns), "total").alias("r")).where("r is not null")
+    return latest.select("r.*")
 
 
 def stream_share_within_radius(spark: SparkSession, tables_dir: str, r: float = 1.0) -> DataFrame:
     """The within-radius share kept current over a stream of the stored points."""
     run = fresh_run_dir(spark, "stream_share_within_radius")
     q = start_radius_stream(spark, table_dir=f"{run}/share", checkpoint=f"{run}/checkpoint", r=r,
-                            **_table_stream_args(tables_dir, "points"))
+                            **table_stream(tables_dir, "points"))
     q.awaitTermination()
-    schema = "inside bigint, total bigint, share double, area double"
-    return read_latest(spark, f"{run}/share", schema).select(
-        F.col("inside").cast("bigint"), F.col("total").cast("bigint"), "share", "area"
-    )
+    return current_share(spark, f"{run}/share")

@@ -1,14 +1,8 @@
-"""Where jobs keep their checkpoints and output, and tables kept as numbered versions.
+"""Where jobs keep their checkpoints and output.
 
-A version is written to a new folder, ``v=<n>/<attempt>``, so nothing is ever replaced or
-removed. Spark's output committer writes ``_SUCCESS`` last: an attempt without it is ignored,
-and of several finished attempts at one version the newest counts. A micro-batch that is
-replayed after a restart therefore takes the place of its earlier attempt.
-
-* Small tables written whole (the per-file newest versions, the one-row radius result) are
-  read as their newest version.
-* Keyed tables hold in each version the rows that one micro-batch changed
-  (``write_batch_updates``) and are read as the latest row per key (``latest_by_key``).
+Streams write plain Parquet tables that only ever grow. Rows go through Spark's file sink, whose log
+tells finished micro-batches. Running counts are appended as they change and only ever rise, so the
+current count is the largest one; a micro-batch that is replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -27,9 +20,9 @@ def work_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/stridekit"
 
 
-def new_attempt(folder: str) -> str:
+def new_attempt(folder: str, prefix: str = "") -> str:
     """A path inside ``folder`` that no earlier run has used."""
-    return f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    return f"{folder.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
 
 
 def fresh_run_dir(spark: SparkSession, job: str) -> str:
@@ -38,64 +31,11 @@ def fresh_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def finished_attempts(spark: SparkSession, folder: str) -> list[str]:
-    """Completely written folders directly inside ``folder`` (which may be a glob), oldest first."""
+    """Completely written folders directly inside ``folder``, oldest first."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*/_SUCCESS")
     found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
     return [path for _, path in sorted((m.getModificationTime(), m.getPath().getParent().toString()) for m in found or [])]
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """Committed version numbers of a table, ascending, each with its folder."""
-    found = {int(path.split("/")[-2].removeprefix("v=")): path for path in finished_attempts(spark, f"{table_dir}/v=*")}
-    return dict(sorted(found.items()))
-
-
-def latest_before(spark: SparkSession, table_dir: str, version: int | None = None) -> int | None:
-    """The newest committed version (strictly before ``version`` when given)."""
-    return max((v for v in committed_versions(spark, table_dir) if version is None or v < version), default=None)
-
-
-def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
-    return spark.read.parquet(committed_versions(spark, table_dir)[version])
-
-
-def read_latest(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """The newest committed version, or an empty table of ``schema``."""
-    v = latest_before(spark, table_dir)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, table_dir, v)
-
-
-def read_versions(spark: SparkSession, table_dir: str, schema: str, last: int | None = None) -> DataFrame:
-    """The rows of all committed versions (up to ``last`` when given)."""
-    paths = [path for v, path in committed_versions(spark, table_dir).items() if last is None or v <= last]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def write_version(df: DataFrame, table_dir: str, version: int) -> None:
-    df.write.parquet(new_attempt(f"{table_dir}/v={version}"))
-
-
-def write_batch_updates(updates: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Store the rows that a micro-batch changed as the version of that batch, so the cost is
-    that of the changed rows."""
-    write_version(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table_dir, batch_id)
-
-
-def latest_by_key(spark: SparkSession, table_dir: str, schema: str, keys: list[str]) -> DataFrame:
-    """Per key, the row of the latest batch that changed it (an aggregate: partial
-    results are combined map-side, so a key changed in many batches costs little)."""
-    values = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in keys]
-    rows = read_versions(spark, table_dir, schema + ", batch_id bigint")
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
-
-
-def compact_updates(spark: SparkSession, table_dir: str, target_dir: str, schema: str, keys: list[str]) -> None:
-    """Write the current rows of a keyed table as the one version of a new table at
-    ``target_dir``. A stopped stream can go on there with its old checkpoint."""
-    last = latest_before(spark, table_dir)
-    if last is None:
-        raise ValueError(f"no committed batch in {table_dir}")
-    write_batch_updates(latest_by_key(spark, table_dir, schema, keys), target_dir, last)
+def append(df: DataFrame, table_dir: str) -> None:
+    df.write.mode("append").parquet(table_dir)
