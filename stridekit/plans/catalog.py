@@ -2,8 +2,23 @@
 
 from __future__ import annotations
 
-from stridekit.plans import cities, cleaning, files, jobs, points, prediction, races, results, texts
-from stridekit.streaming import incremental
+from stridekit.plans import (
+    cities,
+    cleaning,
+    difficulty,
+    files,
+    jobs,
+    places,
+    points,
+    prediction,
+    races,
+    reports,
+    results,
+    runners,
+    texts,
+    versions,
+)
+from stridekit.streaming import deliveries, incremental
 from stridekit.streaming import jobs as streams
 
 QUERIES = {
@@ -76,6 +91,19 @@ QUERIES = {
     "runner_progression": races.runner_progression,
     "race_growth": races.race_growth,
     "club_results_by_category": races.club_results_by_category,
+    "entrants_at_every_level": races.entrants_at_every_level,
+    "race_rank_check": races.race_rank_check,
+    "race_difficulty": difficulty.race_difficulty,
+    "race_city_match": places.race_city_match,
+    "runner_identities": runners.runner_identities,
+    "prediction_accuracy": prediction.prediction_accuracy,
+    "result_corrections": versions.result_corrections,
+    "results_history": versions.results_history,
+    "delivery_bursts": versions.delivery_bursts,
+    "publish_reports": reports.publish_reports,
+    "point_neighbours": points.point_neighbours,
+    "stream_monthly_deliveries": deliveries.stream_monthly_deliveries,
+    "stream_personal_bests": deliveries.stream_personal_bests,
     "stream_clean_race_files": streams.stream_clean_race_files,
     "stream_race_participation": streams.stream_race_participation,
     "stream_top_races": streams.stream_top_races,
