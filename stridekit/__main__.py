@@ -3,6 +3,7 @@
 Commands:
     clean INPUT OUTPUT                 clean every raw result file of INPUT into OUTPUT/clean
     clean-short-times INPUT OUTPUT     the same, also accepting times such as 42:10
+    consolidate INPUT OUTPUT           write each result once into OUTPUT/consolidated: newest file versions, no copies
     top-races INPUT OUTPUT K           clean, then write the K best-attended races per distance
     cleaned-text INPUT OUTPUT          clean, then write the cleaned lines as text in race-key order
     reports INPUT OUTPUT [K]           clean, then write all six printed reports, each to its own folder
@@ -12,7 +13,7 @@ Commands:
     list                               list the named queries
 
 OUTPUT of query and report, and what top-races, cleaned-text and cities write, must be new; nothing
-is replaced. Each run of clean adds a folder to OUTPUT/clean; the newest with a _SUCCESS file counts.
+is replaced. Each run of clean and consolidate adds a folder run=...; the newest with a _SUCCESS file counts.
 
 Add --local to run on this machine instead of the session of spark-submit.
 """
@@ -31,6 +32,7 @@ from stridekit.plans.jobs import (
     run_clean,
     run_clean_and_top_races,
     run_cleaned_text,
+    run_consolidate,
     run_report,
 )
 from stridekit.plans.reports import run_reports
@@ -60,6 +62,8 @@ def main(argv: list[str]) -> int:
     args = [a for a in args if a != "--local"]
     if cmd in ("clean", "clean-short-times") and len(args) == 2:
         run_clean(spark, args[0], args[1], short_times=cmd == "clean-short-times")
+    elif cmd == "consolidate" and len(args) == 2:
+        run_consolidate(spark, *args)
     elif cmd == "top-races" and len(args) == 3:
         run_clean_and_top_races(spark, args[0], args[1], args[2])
     elif cmd == "cleaned-text" and len(args) == 2:

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stridekit.functions.text import DIGIT, NON_SPACE
-
 # The file stem: two digits of year, 2 to 30 non-space characters, optionally two more
 # digits. Year is the first two characters and distance the last two, even when the
 # distance characters are not digits.
-FILE_STEM_PATTERN = r"\A" + DIGIT + "{2}" + NON_SPACE + "{2,30}(?:" + DIGIT + r"{2})?\z"
+FILE_STEM_PATTERN = r"\A[0-9]{2}[^ \t\n\x0B\f\r]{2,30}(?:[0-9]{2})?\z"
 
 
 def file_stem(file_name: Column) -> Column:

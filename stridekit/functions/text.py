@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 # Characters removed by Java's String.trim(): U+0000 to U+0020.
 JAVA_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
-# Java's \s class: space, tab, newline, vertical tab, form feed, carriage return.
-# Spelled out so that the same pattern means the same thing in every regex engine.
-NON_SPACE = r"[^ \t\n\x0B\f\r]"
-DIGIT = r"[0-9]"
-
 
 def java_trim(col: Column | str) -> Column:
     """Remove leading and trailing characters up to U+0020, like Java's String.trim."""
@@ -30,7 +25,7 @@ def java_trim(col: Column | str) -> Column:
 def strip_trailing_separators(col: Column | str, sep: str) -> Column:
     """Drop a run of separators at the end of the text (trailing empty fields)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, re.escape(sep) + r"+\z", "")
+    return F.rtrim(c, F.lit(sep))
 
 
 def java_split(col: Column | str, sep: str) -> Column:

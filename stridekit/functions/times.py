@@ -15,58 +15,48 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stridekit.functions.text import DIGIT, NON_SPACE, java_trim, to_long
-
-_D, _S = DIGIT, NON_SPACE
+from stridekit.functions.text import java_trim, to_long
 
 # Hours-minutes-seconds shapes: h:mm:ss with an optional trailing mark, h:mm::ss with a
 # trailing mark (two-letter minute unit), and h::mm:ss (two-letter hour unit).
-TIME_PATTERN = (
-    r"\A" + _D + "{1,2}(?:"
-    + _S + _D + "{2}" + _S + _D + "{2}" + _S + "?"
-    + "|" + _S + _D + "{2}" + _S + _S + _D + "{2}" + _S
-    + "|" + _S + _S + _D + "{2}" + _S + _D + "{2}"
-    + r")\z"
-)
+TIME_PATTERN = r"""(?x)\A (?:
+    [0-9]{1,2} [^\ \t\n\x0B\f\r] [0-9]{2} [^\ \t\n\x0B\f\r] [0-9]{2} [^\ \t\n\x0B\f\r]?
+  | [0-9]{1,2} [^\ \t\n\x0B\f\r] [0-9]{2} [^\ \t\n\x0B\f\r]{2} [0-9]{2} [^\ \t\n\x0B\f\r]
+  | [0-9]{1,2} [^\ \t\n\x0B\f\r]{2} [0-9]{2} [^\ \t\n\x0B\f\r] [0-9]{2}
+)\z"""
 
 # Minutes-and-seconds shapes (mm:ss, mm'ss", mm::ss'), accepted only on request.
-SHORT_TIME_PATTERN = (
-    r"\A" + _D + "{2}(?:"
-    + _S + _D + "{2}" + _S + "?"
-    + "|" + _S + _S + _D + "{2}" + _S
-    + r")\z"
-)
+SHORT_TIME_PATTERN = r"""(?x)\A (?:
+    [0-9]{2} [^\ \t\n\x0B\f\r] [0-9]{2} [^\ \t\n\x0B\f\r]?
+  | [0-9]{2} [^\ \t\n\x0B\f\r]{2} [0-9]{2} [^\ \t\n\x0B\f\r]
+)\z"""
 
+# The same shapes as a field of a ``;``-separated line, before trimming: no part may cross a
+# ``;``, and the last character is above U+0020, which is what trimming leaves.
+FIELD_TIMES = r"""
+    [0-9]{1,2} [^\ \t\n\x0B\f\r;] [0-9]{2} [^\ \t\n\x0B\f\r;] [0-9]{2} [^\x00-\x20;]?
+  | [0-9]{1,2} [^\ \t\n\x0B\f\r;] [0-9]{2} [^\ \t\n\x0B\f\r;]{2} [0-9]{2} [^\x00-\x20;]
+  | [0-9]{1,2} [^\ \t\n\x0B\f\r;]{2} [0-9]{2} [^\ \t\n\x0B\f\r;] [0-9]{2}"""
+FIELD_SHORT_TIMES = r"""
+  | [0-9]{2} [^\ \t\n\x0B\f\r;] [0-9]{2} [^\x00-\x20;]?
+  | [0-9]{2} [^\ \t\n\x0B\f\r;]{2} [0-9]{2} [^\x00-\x20;]"""
 
-def _field_token_pattern(short_times: bool) -> str:
-    """A time token as a ``;``-separated field of a line, before trimming.
 
-    Same shapes as ``TIME_PATTERN`` with two changes for matching inside the line: no part
-    may cross a ``;``, and the token's last character is above U+0020 (what trimming
-    leaves), with any characters up to U+0020 around it belonging to the field.
-    """
-    s = r"[^ \t\n\x0B\f\r;]"
-    last = r"[^\x00-\x20;]"
-    d = DIGIT
-    shapes = [
-        d + "{1,2}" + s + d + "{2}" + s + d + "{2}" + last + "?",
-        d + "{1,2}" + s + d + "{2}" + s + s + d + "{2}" + last,
-        d + "{1,2}" + s + s + d + "{2}" + s + d + "{2}",
-    ]
-    if short_times:
-        shapes += [d + "{2}" + s + d + "{2}" + last + "?", d + "{2}" + s + s + d + "{2}" + last]
-    return r"[\x00-\x20]*(" + "|".join(f"(?:{x})" for x in shapes) + r")[\x00-\x20]*(?=;|\z)"
+def _time_field(before: str, short_times: bool) -> str:
+    """A whole field that is a time token, with the characters up to U+0020 around it."""
+    shapes = FIELD_TIMES + (FIELD_SHORT_TIMES if short_times else "")
+    return rf"(?x){before} [\x00-\x20]* ({shapes}) [\x00-\x20]* (?=;|\z)"
 
 
 def last_time_field(fields_text: Column, short_times: bool = False) -> Column:
     """The trimmed last field of a ``;``-joined text that is a time token; NULL if none."""
-    found = F.regexp_extract_all(fields_text, F.lit(r"(?:\A|;)" + _field_token_pattern(short_times)), 1)
+    found = F.regexp_extract_all(fields_text, F.lit(_time_field(r"(?:\A|;)", short_times)), 1)
     return F.try_element_at(found, F.lit(-1))
 
 
 def without_time_fields(fields_text: Column, short_times: bool = False) -> Column:
     """The ``;``-joined text with every time-token field emptied."""
-    return F.regexp_replace(fields_text, r"(?<=\A|;)" + _field_token_pattern(short_times), "")
+    return F.regexp_replace(fields_text, _time_field(r"(?<=\A|;)", short_times), "")
 
 
 def is_time_token(col: Column, short_times: bool = False) -> Column:

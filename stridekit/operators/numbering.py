@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridekit.operators.standings import reuse
+
 BUCKETS = 1024
 COPIES_AT_ONCE = 10_000
 
@@ -15,14 +17,15 @@ def number_by_group(rows: DataFrame, group: str, value: str, name: str = "line_n
     """``value`` and ``name`` = 1, 2, 3 ... in the order of ``group``; the order inside a group
     is free. Neither column may hold nulls.
 
-    Copies of a value are counted before they move, and a group is cut into buckets by a hash
+    Copies of a value are counted before they move, and the counts are written once, since they are
+    needed twice. A group is cut into buckets by a hash
     of the value, so one that holds a third of all rows is still numbered by many tasks. Only
     the running total over groups, of one row each, is taken in one task.
     """
     before = (Window.unboundedPreceding, -1)
     so_far = lambda size, window: F.coalesce(F.sum(size).over(window.rowsBetween(*before)), F.lit(0))
     counted = rows.groupBy(F.col(group).alias("_group"), F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-    counted = counted.withColumn("_bucket", F.pmod(F.xxhash64("_value"), F.lit(BUCKETS)))
+    counted = reuse(counted.withColumn("_bucket", F.pmod(F.xxhash64("_value"), F.lit(BUCKETS))))
     buckets = counted.groupBy("_group", "_bucket").agg(F.sum("_n").alias("_size"))
     groups = buckets.groupBy("_group").agg(F.sum("_size").alias("_size"))
     groups = groups.select("_group", so_far("_size", Window.orderBy("_group")).alias("_before_group"))

@@ -1,21 +1,24 @@
 """End-to-end jobs over folders: read raw inputs, compute, write text or tables.
 
 These are what the command line runs (``python -m stridekit ...``). No write replaces or
-removes anything. The cleaning job can be run again into the same folder: each run writes a
-folder of its own, and the newest finished one is the table (``read_clean_table``).
+removes anything. The cleaning jobs can be run again into the same folder: each run writes a
+folder ``run=...`` of its own, and the newest finished one is the table (``read_clean_table``,
+``read_consolidated``). Any Parquet reader can open the folder above them: it sees all finished runs,
+with ``run`` as a column, and the greatest ``run`` is the current table.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-
 from stridekit.plans import layouts
 from stridekit.plans.cities import deduplicate, total_or_null
 from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results, rejected_lines
+from stridekit.plans.files import consolidate
 from stridekit.plans.races import participation, rank_races
 from stridekit.plans.texts import cleaned_lines
 from stridekit.sources.cities import read_city_text
@@ -84,21 +87,42 @@ def write_clean_table(clean: DataFrame, output: str) -> None:
     write_grouped(clean.select(*CLEAN_COLUMNS), output, ["year", "distance"], ["city", "time", "name"])
 
 
+def new_run(folder: str) -> str:
+    """A new folder ``run=<time>-<random>`` for one run; later runs sort behind earlier ones."""
+    return new_attempt(folder, f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-")
+
+
+def read_newest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned rows of the newest finished run in ``folder``."""
+    runs = finished_attempts(spark, folder)
+    if not runs:
+        raise ValueError(f"no finished run in {folder}")
+    return spark.read.schema(", ".join(f"{c} string" for c in CLEAN_COLUMNS)).parquet(runs[-1]).select(*CLEAN_COLUMNS)
+
+
 def run_clean(spark: SparkSession, input_folder: str, output_folder: str, short_times: bool = False) -> None:
     """Clean every raw file of ``input_folder`` into a new folder of ``output_folder/clean`` and
     put the dropped lines, with their reason, in a new folder of ``output_folder/rejected``.
     With ``short_times``, minutes-and-seconds times such as ``42:10`` count as times."""
     raw = read_raw_results(spark, input_folder)
-    write_clean_table(clean_results(raw, short_times), new_attempt(os.path.join(output_folder, "clean")))
-    rejected_lines(raw, short_times).write.parquet(new_attempt(os.path.join(output_folder, "rejected")))
+    write_clean_table(clean_results(raw, short_times), new_run(os.path.join(output_folder, "clean")))
+    rejected_lines(raw, short_times).write.parquet(new_run(os.path.join(output_folder, "rejected")))
 
 
 def read_clean_table(spark: SparkSession, output_folder: str) -> DataFrame:
     """The cleaned rows of the newest finished ``run_clean`` into ``output_folder``."""
-    runs = finished_attempts(spark, os.path.join(output_folder, "clean"))
-    if not runs:
-        raise ValueError(f"no finished run in {output_folder}")
-    return spark.read.schema(", ".join(f"{c} string" for c in CLEAN_COLUMNS)).parquet(runs[-1]).select(*CLEAN_COLUMNS)
+    return read_newest_run(spark, os.path.join(output_folder, "clean"))
+
+
+def run_consolidate(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    """Write each result of the raw files once, grouped by race key, into a new folder of
+    ``output_folder/consolidated``."""
+    write_clean_table(consolidate(read_raw_results(spark, input_folder)), new_run(os.path.join(output_folder, "consolidated")))
+
+
+def read_consolidated(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The results of the newest finished ``run_consolidate`` into ``output_folder``."""
+    return read_newest_run(spark, os.path.join(output_folder, "consolidated"))
 
 
 def run_cleaned_text(spark: SparkSession, input_folder: str, output_folder: str) -> None:

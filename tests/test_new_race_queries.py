@@ -2,9 +2,11 @@
 
 from stridekit.__main__ import main
 from stridekit.plans.files import consolidate
+from stridekit.plans.jobs import read_clean_table, read_consolidated
 from stridekit.plans.points import share_within
 from stridekit.plans.prediction import category_time_standards
 from stridekit.plans.races import race_summary, race_winners, runner_race_history
+from stridekit.plans.texts import cleaned_results_text
 from tests.helpers import result_line
 
 
@@ -54,7 +56,28 @@ def test_points_report_is_ordered(spark, tmp_path):
 
 def test_short_times_table(spark, tmp_path):
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "20metz05.csv").write_text("1;DOE Jane;21:10;SENIOR;CLUB\n")
-    for command, count in (("clean", 0), ("clean-short-times", 1)):
+    (tmp_path / "raw" / "20metz05.csv").write_text("1;DOE Jane;21:10;SENIOR;CLUB\n2;ROE Jim;0:22:10;SENIOR\n")
+    found = {}
+    for command in ("clean", "clean-short-times"):
         assert main([command, str(tmp_path / "raw"), str(tmp_path / command), "--local"]) == 0
-        assert len(list((tmp_path / command / "clean").glob("year=20/*/part-*"))) == count
+        found[command] = sorted(tuple(r) for r in read_clean_table(spark, str(tmp_path / command)).collect())
+    slow = ("metz", "20", "05", "00:22:10", "SENIOR", "2", "ROE JIM", "")
+    assert found == {"clean": [slow], "clean-short-times": [("metz", "20", "05", "00:21:10", "SENIOR", "1", "DOE JANE", "CLUB"), slow]}
+
+
+def test_consolidated_table_after_a_second_run(spark, tmp_path):
+    """Made-up files: a copy under another name and a repeated line count once."""
+    (tmp_path / "raw").mkdir()
+    for name in ("20metz10.csv", "21metz10.csv"):
+        (tmp_path / "raw" / name).write_text("1;DOE Jane;00:41:00;SENIOR;CLUB\n" * 2)
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        assert main(["consolidate", str(tmp_path / "raw"), out, "--local"]) == 0
+        assert [r.year for r in read_consolidated(spark, out).collect()] == ["20"]
+    runs = spark.read.parquet(out + "/consolidated")
+    assert runs.count() == 2 and runs.where(runs.run == runs.agg({"run": "max"}).first()[0]).count() == 1
+
+
+def test_numbered_text_parses_each_line_once(spark, sf001):
+    lines = cleaned_results_text(spark, sf001)
+    assert "race_files.parquet" not in lines._jdf.queryExecution().executedPlan().toString()
