@@ -51,6 +51,9 @@ class WordBpe:
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.letters = _byte_letters()
+        self.description = description
+        self.assigned: set[str] = set()
+        self.other_tables = None
         self.cache: dict[str, tuple[bytes, str]] = {}
 
     def encode_word(self, word: str) -> list[int]:
@@ -118,9 +121,28 @@ class WordBpe:
     def split(self, text: str) -> list[str]:
         """Lower-cased words, digits and runs of marks; white space is dropped."""
         if not text.isascii():
+            if self._has_newer_characters(text):
+                return self._split_by_other_tables(text)
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.pieces.findall(text.lower())
 
+    def _has_newer_characters(self, text: str) -> bool:
+        """Whether some character is newer than Python's Unicode tables. Letters and cases of such
+        characters depend on the version that the vocabulary's own library was built with."""
+        unseen = set(text) - self.assigned
+        newer = {c for c in unseen if unicodedata.category(c) == "Cn"}
+        self.assigned |= unseen - newer
+        return bool(newer)
+
+    def _split_by_other_tables(self, text: str) -> list[str]:
+        from tokenizers import Regex, Tokenizer
+        from tokenizers.pre_tokenizers import Split
+
+        if self.other_tables is None:
+            self.other_tables = Tokenizer.from_str(self.description).normalizer, Split(Regex(self.pieces.pattern), "removed", invert=True)
+        normalizer, pieces = self.other_tables
+        return [piece for piece, _ in pieces.pre_tokenize_str(normalizer.normalize_str(text))]
+
     def encode(self, text: str) -> tuple[bytes, str]:
         """Token ids as little-endian unsigned 32-bit integers, and the decoded text."""
         ids, decoded = [], []

@@ -7,7 +7,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from stridekit.llm.bpe import encode_texts
+from stridekit.llm.bpe import WordBpe, encode_texts
 from stridekit.llm.contamination import contaminated
 from stridekit.llm.languages import identify_languages
 from stridekit.llm.licenses import license_scan
@@ -31,6 +31,19 @@ def test_tokens_match_the_public_library(spark):
         assert (r.n_tokens, r.decoded) == (len(ids), library.decode(ids, skip_special_tokens=False))
 
 
+def test_every_character_is_read_as_in_the_public_library():
+    """In two planes every code point, assigned or not; in the others one of 61."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        codec = WordBpe(f.read())
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 61)]
+    for i in range(0, len(points), 100):
+        text = " ".join(f"a{c}A{c} {c}1" for c in map(chr, points[i : i + 100]))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert codec.encode(text)[0] == b"".join(x.to_bytes(4, "little") for x in ids), hex(points[i])
+
+
 def test_licences(spark):
     notice = "Permission is hereby granted, free of charge, to any person who obtains a copy of this software and associated documentation files"
     texts = ODD + ["See the MIT-License; the Apache License and the mit license.", "mit\nlicensed", notice]
