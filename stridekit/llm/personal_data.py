@@ -209,8 +209,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     learned = F.coalesce("learned", F.array().cast("array<struct<start:int,end:int,kind:string>>"))
     found = find_personal_data(docs).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), F.array_sort(F.concat(*spans, learned)).alias("_spans"))
     found = found.where(F.size("_spans") > 0).distinct()
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_mark")), "left")
-    text = docs["text"]
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_mark"]), "left")
+    text, spans = docs["text"], found["_spans"]
 
     def add(state, span):
         between = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
@@ -218,8 +218,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(span["end"], state["at"]).alias("at"), F.concat(state["out"], shown).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("_spans", start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    masked = F.when(F.col("_spans").isNull(), text).otherwise(masked)
+    masked = F.aggregate(spans, start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    masked = F.when(spans.isNull(), text).otherwise(masked)
     return joined.select(*[masked.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 

@@ -90,13 +90,20 @@ def in_groups(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy(key))).where("rows > 1")
 
 
-def map_texts(rows: DataFrame, text: str, schema: str, start) -> DataFrame:
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has such a column."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
+def map_texts(rows: DataFrame, text: str, schema: str | StructType, start) -> DataFrame:
     """Run a numpy step over whole texts, a few megabytes at a time.
 
     ``start()`` is called once per task and returns a function of (rows of the batch, their
     ``Texts``) that gives the output columns in the order of ``schema``.
     """
-    names = StructType.fromDDL(schema).names
+    names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
 
     def run(batches):
         step = start()

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stridekit.llm.tables import labelled_sample, map_texts
 from stridekit.llm.text_arrays import LETTER_OR_DIGIT, LOWER_ASCII, Texts, find_words, text_buffers, word_hashes
@@ -225,26 +226,32 @@ class ToxicityModel:
         return _sigmoid(self.slope * (self.text_logits(texts).astype(np.float64) + self.shift))
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, per_class: int = 3000) -> DataFrame:
-    """``doc_id, score`` (0 to 1) for every row of ``docs`` (``doc_id, text``).
+def with_toxicity(docs: DataFrame, labelled: DataFrame, name: str = "score", per_class: int = 3000, keep: Sequence[str] | None = None) -> DataFrame:
+    """``docs`` (``doc_id, text``; all columns or those of ``keep``) with the score of each row, 0 to 1, as ``name``.
 
     ``labelled`` (``doc_id, toxic``) names the rows to learn from; null labels are passed
     over. Null and empty texts are scored as a window without words. Without examples of both
-    labels nothing can be learned and every score is 0. Repeated rows are answered each;
-    other columns are ignored.
+    labels nothing can be learned and every score is 0. Repeated rows are answered each.
     """
+    keep = list(docs.columns if keep is None else keep)
     sample = labelled_sample(docs, labelled, "toxic", per_class)
     both = len({r[1] for r in sample}) > 1 and len(sample) >= 4
     model = docs.sparkSession.sparkContext.broadcast(ToxicityModel([r[2] for r in sample], [r[1] for r in sample]) if both else None)
 
     def start():
         def step(rows, texts):
-            return [rows.column(0), model.value.score(texts) if model.value else np.zeros(len(texts))]
+            return [*(rows.column(c) for c in keep), model.value.score(texts) if model.value else np.zeros(len(texts))]
 
         return step
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return map_texts(docs.select("doc_id", "text"), "text", f"doc_id {kind}, score double", start)
+    kept = docs.select(*{c: None for c in (*keep, "text")})
+    schema = StructType([*(docs.schema[c] for c in keep), StructField(name, DoubleType())])
+    return map_texts(kept, "text", schema, start)
+
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame, per_class: int = 3000) -> DataFrame:
+    """``doc_id, score`` for every row of ``docs``, as ``with_toxicity`` gives them."""
+    return with_toxicity(docs, labelled, per_class=per_class, keep=["doc_id"])
 
 
 def _fifth() -> Column:
