@@ -120,6 +120,13 @@ def test_components_of_chains_and_stars(spark):
     assert {r.vertex: r.component for r in rows} == {**{i: 1 for i in range(1, 41)}, **{100 + i: 100 for i in range(30)}}
 
 
+def test_components_of_a_large_star_with_arms(spark):
+    """A vertex with most of the links, whose neighbours are dealt into several lists."""
+    links = [(5000, i) for i in range(5001, 15000)] + [(i, i + 20000) for i in range(5001, 7000)] + [(26999, 3)]
+    rows = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
+    assert {r.component for r in rows} == {3} and len(rows) == len(links) + 1
+
+
 def test_empty_tables_and_repeated_rows(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     for operator in (near_duplicates, remove_repeated_passages, remove_repeated_bytes):
