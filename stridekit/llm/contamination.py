@@ -20,14 +20,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.tables import map_texts
+from stridekit.llm.tables import map_texts, store
 from stridekit.llm.text_arrays import LETTER_OR_DIGIT, Texts, as_long, find_words, fold_case, hash_text, joint_hashes, run_hashes, word_hashes
 from stridekit.sources.tables import read_table
 
@@ -41,6 +43,7 @@ _NUMBER, _UNIT, _NAME = (np.uint64(hash_text(x)) for x in ("<number>", "<unit>",
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?:\"|"))
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 NEARBY = 5
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # runs of LETTER_OR_DIGIT
 
 
 class _Known(NamedTuple):
@@ -158,16 +161,29 @@ def _agreeing(old: list[int], new: list[int]) -> int:
     return agree
 
 
+@F.pandas_udf("int")
+def _agreement(old: pd.Series, new: pd.Series) -> pd.Series:
+    return pd.Series([_agreeing(a, b) for a, b in zip(old, new)], dtype="int32")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, containment: float = 0.8) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
     ``docs`` needs ``doc_id, text`` and ``benchmark`` ``item_id, text``; other columns are
     ignored. ``share`` is the part of the item's distinct runs found in the document, and
-    ``changed`` tells whether placeholder values differ from the item's. Null or empty texts
-    and items of fewer than ``window`` words match nothing; a null id is left out. Repeated
-    rows count once.
+    ``changed`` tells whether placeholder values differ from the item's. An item of fewer than
+    ``window`` words is one run and only found with its own values. Null or empty texts match
+    nothing; a null id is left out. Repeated rows count once.
     """
-    items = template_runs(benchmark.where("item_id is not null"), "item_id", window, lambda: None)
+    items = benchmark.where("item_id is not null").select("item_id", "text")
+    size = F.least(F.regexp_count("text", F.lit(WORD)), F.lit(window))
+    sizes = sorted(r[0] for r in items.select(size.alias("n")).distinct().collect() if r[0])
+    found = [_holding(docs, items.where(size == n), n, containment).where(F.lit(n == window) | ~F.col("changed")) for n in sizes or [window]]
+    return reduce(DataFrame.union, found)
+
+
+def _holding(docs: DataFrame, benchmark: DataFrame, window: int, containment: float) -> DataFrame:
+    items = template_runs(benchmark, "item_id", window, lambda: None)
     readings = [r.named for r in items.select("named").distinct().collect()]
     names = items.select(F.explode(F.filter("slots", lambda v, i: F.getbit(F.col("named"), i) == 1)))
     packed = docs.sparkSession.sparkContext.broadcast((_filter_of(items.select("run")), _filter_of(names), readings))
@@ -177,8 +193,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, contain
         runs, names, readings = packed.value
         return _Known(np.unpackbits(runs).astype(bool), np.unpackbits(names).astype(bool), readings)
 
-    found = template_runs(docs.where("doc_id is not null"), "doc_id", window, known)
+    found = store(template_runs(docs.where("doc_id is not null"), "doc_id", window, known), "template-runs")
     sizes = items.groupBy(F.col("item_id").alias("_item")).agg(F.countDistinct("run").alias("n_runs"))
+    # Texts with long tables have one run at very many places. Each run counts once here, and
+    # places are only compared where enough of an item's runs stand in a document.
+    once = found.select("id", "run").distinct().join(items.select("item_id", "run").distinct(), "run").groupBy("id", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    likely = once.join(sizes, F.col("item_id") == F.col("_item")).where(F.col("n") >= F.lit(containment) * F.col("n_runs"))
+    likely = likely.select(F.col("id").alias("_doc"), F.col("item_id").alias("_of"))
     # The words of a pair of runs by their place in the item; the first one carries the run.
     words = F.transform(
         F.arrays_zip("item_slots", "slots"),
@@ -187,7 +208,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, contain
     # A word that recurs in the document is compared along the shift between the two texts
     # that covers most of the item.
     shifts = (
-        found.join(items, "run")
+        found.join(likely, F.col("id") == F.col("_doc"))
+        .join(items.withColumnRenamed("run", "_run"), (F.col("run") == F.col("_run")) & (F.col("item_id") == F.col("_of")))
         .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.array_distinct(F.flatten(F.collect_list(words))).alias("words"))
     )
@@ -196,8 +218,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, contain
     pairs = placed.agg(F.max("w.run").alias("run"), F.max_by("w.values", "covers").alias("values")).groupBy("doc_id", "item_id")
     pairs = pairs.agg(F.size(F.collect_set("run")).alias("n_found"), F.collect_list("values").alias("words"))
     pairs = pairs.join(sizes, F.col("item_id") == F.col("_item")).where(F.col("n_found") >= F.lit(containment) * F.col("n_runs"))
-    agree = F.udf(lambda old, new: _agreeing(old, new), "int")("words.item_slots", "words.slots")
-    return pairs.where(agree >= F.lit(containment) * F.size("words")).select(
+    return pairs.where(_agreement("words.item_slots", "words.slots") >= F.lit(containment) * F.size("words")).select(
         "doc_id",
         "item_id",
         "n_runs",

@@ -109,6 +109,24 @@ def test_contamination_where_equal_values_change_apart(spark):
     assert found == {(0, 0, True), (1, 0, True), (2, 1, True), (3, 2, True)}
 
 
+def test_contamination_by_short_items(spark):
+    """Made-up items of one to four words are found as they stand, in any case, and not otherwise."""
+    benchmark = spark.createDataFrame([(1, "Zanzibar?"), (2, "walk 5 km"), (3, "what is a quokka"), (4, "")], "item_id long, text string")
+    texts = ["they saw ZANZIBAR", "they walk 5 km home", "they walk 6 km home", "What is\na quokka?", "what is a wombat", "5 km walk"]
+    found = {(r.doc_id, r.item_id) for r in contaminated(docs(spark, texts), benchmark).collect()}
+    assert found == {(0, 1), (1, 2), (3, 3)}
+
+
+def test_contamination_with_tables_of_numbers(spark):
+    """A question that holds some numbers is not compared with every place of a long table."""
+    rng = random.Random(3)
+    numbers = lambda n: " ".join(str(rng.randrange(1000)) for _ in range(n))
+    items = [f"item {i} asks which of {numbers(12)} is the largest when {' '.join(f'w{i}x{j}' for j in range(20))}" for i in range(60)]
+    texts = [numbers(3000) for _ in range(30)] + [items[7]]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in contaminated(docs(spark, texts), benchmark).collect()] == [(30, 7)]
+
+
 LUHN_VALID = "4111 1111 1111 1111"
 
 
