@@ -161,7 +161,6 @@ def _agreeing(old: list[int], new: list[int]) -> int:
     return agree
 
 
-@F.pandas_udf("int")
 def _agreement(old: pd.Series, new: pd.Series) -> pd.Series:
     return pd.Series([_agreeing(a, b) for a, b in zip(old, new)], dtype="int32")
 
@@ -218,7 +217,7 @@ def _holding(docs: DataFrame, benchmark: DataFrame, window: int, containment: fl
     pairs = placed.agg(F.max("w.run").alias("run"), F.max_by("w.values", "covers").alias("values")).groupBy("doc_id", "item_id")
     pairs = pairs.agg(F.size(F.collect_set("run")).alias("n_found"), F.collect_list("values").alias("words"))
     pairs = pairs.join(sizes, F.col("item_id") == F.col("_item")).where(F.col("n_found") >= F.lit(containment) * F.col("n_runs"))
-    return pairs.where(_agreement("words.item_slots", "words.slots") >= F.lit(containment) * F.size("words")).select(
+    return pairs.where(F.pandas_udf(_agreement, "int")("words.item_slots", "words.slots") >= F.lit(containment) * F.size("words")).select(
         "doc_id",
         "item_id",
         "n_runs",
