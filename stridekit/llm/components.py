@@ -32,8 +32,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         if tuple(now) == before:
             break
         before = tuple(now)
-        parts = 1 + now[0] // LISTED
-        edges = store(_to_smaller(_to_larger(edges, parts), parts), "links")
+        edges = store(_to_smaller(_to_larger(edges, 1 + now[0] // LISTED)), "links")
     stars = edges.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
     return stars.union(stars.select("component", "component")).distinct()
 
@@ -51,7 +50,8 @@ def _to_larger(edges: DataFrame, parts: int) -> DataFrame:
     return _pass_on(around.where("v >= u"), least, parts).toDF("hi", "lo").distinct()
 
 
-def _to_smaller(edges: DataFrame, parts: int) -> DataFrame:
+def _to_smaller(edges: DataFrame) -> DataFrame:
+    # By now the links of a star have their centre as ``lo``, so no ``hi`` has very many.
     least = edges.groupBy(F.col("hi").alias("w")).agg(F.min("lo").alias("m"))
-    moved = _pass_on(edges.toDF("u", "v"), least, parts)
+    moved = edges.join(least, F.col("hi") == F.col("w")).select("lo", "m")
     return moved.union(least.select("w", "m")).toDF("hi", "lo").distinct()
