@@ -5,8 +5,9 @@ E-mail addresses, IP addresses, card and phone numbers are found by patterns and
 for identifiers the patterns miss, such as a card number with a mistyped digit, a phone number
 without its country code or an address on a local host:
 
-* every number or address that looks like one of the kinds is an instance, and the word
-  before it is the lexical pattern that extracts it;
+* every number or address that looks like one of the kinds is an instance, and the words
+  around it are the lexical patterns that extract it: the word before it, the two words
+  before it, and the words on both sides;
 * a pattern is scored by the known personal data of its kind among the distinct instances that
   speak for or against it: known data of other kinds and numbers that cannot be of the kind, such
   as short ones and dates, speak against it, unknown ones that may be of the kind do not. It
@@ -47,11 +48,14 @@ PLAIN_NUMBER = (
     r"|(?:19|20)[0-9]{2}\x20?-\x20?(?:19|20)[0-9]{2}|[0-9]{1,2}\.[0-9]+)$"
 )
 BLOCK = 200
-_SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
+NEAR = 60
+WORD = r"([\p{L}\p{M}_]++)"
+GAP = r"[^\p{L}\p{M}_]"
+_SPAN = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
 def _matches(text: Column, pattern: str, possible: Column) -> Column:
-    """Leftmost non-overlapping matches with their places in code points and the text before.
+    """Leftmost non-overlapping matches with their places in code points and the text around them.
 
     Splitting at the pattern gives the gaps between the matches; running lengths of gaps and
     matches give the places. ``possible`` is a cheap test that texts without a match mostly fail.
@@ -62,14 +66,16 @@ def _matches(text: Column, pattern: str, possible: Column) -> Column:
     def add(state, pair):
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(40)).alias("before"))
+        around = F.right(pair["gap"], F.lit(NEAR)).alias("before"), F.left(pair["next"], F.lit(NEAR)).alias("after")
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), *around)
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     def add_block(blocks, block):
         return F.concat(blocks, F.array(F.aggregate(block, begin(F.element_at(blocks, -1)["at"]), add)))
 
     # Adding to an array copies it, so many matches are taken in blocks.
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), values.alias("value")), lambda p: p["value"].isNotNull())
+    after = F.slice(gaps, F.lit(2), F.size(gaps))
+    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), values.alias("value"), after.alias("next")), lambda p: p["value"].isNotNull())
     blocks = F.transform(F.array(pairs), lambda p: F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / BLOCK).cast("int")), lambda i: F.slice(p, i * BLOCK + 1, F.lit(BLOCK))))
     spans = F.aggregate(F.flatten(blocks), F.array(begin(F.lit(0))), add_block, lambda found: F.flatten(found["spans"]))
     return F.when(possible, spans).otherwise(F.array().cast(_SPAN))
@@ -129,13 +135,22 @@ def _looks_like(value: Column) -> dict[str, Column]:
 
 
 def _instances(found: DataFrame) -> DataFrame:
-    """Instances and other numbers with the word before them and, if they are known personal data, their kind."""
+    """Instances and other numbers with the words around them and, if they are known personal data, their kind."""
     spans = _matches(F.col("text"), INSTANCE, F.col("text").rlike("[0-9@]"))
     rows = found.select("doc_id", "mark", F.explode(spans).alias("w"))
     valid = _valid(F.col("w.value"))
     kind = F.coalesce(*[F.when(F.col("w.value").rlike(f"^(?:{PATTERNS[k]})$") & valid[k], F.lit(k)) for k in KINDS])
-    context = F.lower(F.regexp_extract("w.before", r"([\p{L}\p{M}_]++)[^\p{L}\p{M}_]*$", 1))
-    return rows.select("doc_id", "mark", "w.start", "w.end", "w.value", context.alias("context"), kind.alias("kind"))
+    return rows.select("doc_id", "mark", "w.start", "w.end", "w.value", _contexts(F.col("w")).alias("contexts"), kind.alias("kind"))
+
+
+def _contexts(span: Column) -> Column:
+    """The patterns that extract a span, with ``*`` in its place: ``call *``, ``please call *``
+    and ``call * today``. Without a word before it there is none."""
+    before = F.lower(F.regexp_extract(span["before"], f"{WORD}{GAP}*+$", 1))
+    second = F.lower(F.regexp_extract(span["before"], f"{WORD}{GAP}++{WORD}{GAP}*+$", 1))
+    after = F.lower(F.regexp_extract(span["after"], f"^{GAP}*+{WORD}", 1))
+    longer = F.when(second != "", F.concat_ws(" ", second, before, F.lit("*"))), F.when(after != "", F.concat_ws(" ", before, F.lit("*"), after))
+    return F.when(before != "", F.array_compact(F.array(F.concat_ws(" ", before, F.lit("*")), *longer)))
 
 
 def _best(scores: dict[str, Column]) -> Column:
@@ -145,7 +160,7 @@ def _best(scores: dict[str, Column]) -> Column:
 
 def _discover(instances: DataFrame) -> DataFrame:
     """``_value, _kind`` of instances that are personal data by the patterns they stand in."""
-    edges = instances.where("context <> ''").groupBy("value", "context").agg(F.min("kind").alias("kind"))
+    edges = instances.select("value", "kind", F.explode("contexts").alias("context")).groupBy("value", "context").agg(F.min("kind").alias("kind"))
     edges = store(edges, "instances")
     seeds = edges.where("kind is not null").groupBy("value").agg(F.min("kind").alias("kind"))
     edges = edges.select("value", "context")

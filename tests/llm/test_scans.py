@@ -1,8 +1,10 @@
 """Operators that read each text once, against other implementations and held-out rows.
 All texts, people and numbers are made up for the tests."""
 
+import hashlib
 import os
 import random
+import re
 
 import pytest
 from tokenizers import Tokenizer
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 from stridekit.llm.bpe import WordBpe, encode_texts
 from stridekit.llm.contamination import contaminated
 from stridekit.llm.languages import identify_languages
-from stridekit.llm.licenses import license_scan
+from stridekit.llm.licenses import NAMES, document_licenses, license_scan, read_notices
 from stridekit.llm.personal_data import document_personal_data, find_personal_data, mask_personal_data
 from stridekit.llm.toxicity import score_toxicity
 
@@ -55,6 +57,33 @@ def test_licences(spark):
     assert all(rows[i].n_base == 0 and rows[i].labels == "" for i in range(n))
 
 
+def test_licence_names_match_a_plain_search(spark, tmp_path):
+    rng = random.Random(8)
+    words = "gnu general public license GNU General Public License apache Apache cc by BY mit MIT é x7".split()
+    separators = [" ", "-", "\n", ", ", "_", "é "]
+    texts = ODD + ["".join(rng.choice(words) + rng.choice(separators) for _ in range(rng.randrange(60))) for _ in range(300)]
+    docs(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in document_licenses(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        places = [(at, label) for name, label in NAMES.items() for at in range(len(found)) if found[at : at + len(name.split())] == name.split()]
+        starts = [at for at, _ in places]
+        labels = ",".join(sorted({label for _, label in places}))
+        assert tuple(rows[i])[1:6] == (len(found), len(starts), min(starts, default=None), max(starts, default=None), labels)
+        assert set(rows[i].base_labels.split(",")) <= {*rows[i].labels.split(","), ""}
+
+
+def test_every_paragraph_of_a_notice_is_found(spark):
+    """Each stands between other words. Where licences share wording, only the closest one counts."""
+    notices = read_notices()
+    assert read_notices("[a]\nOne, two.\n\nThree\n[b]\n\nFour") == [("one two", "a"), ("three", "a"), ("four", "b")]
+    texts = ["Some words before. " + words + " And some after it." for words, _ in notices]
+    rows = {r.doc_id: r for r in license_scan(docs(spark, texts + ["the software is free and the license is here " * 50]), names={}).collect()}
+    assert [rows[i].labels for i in range(len(notices))] == [label for _, label in notices]
+    assert all(rows[i].score == 1 for i in range(len(notices))) and rows[len(notices)].labels == ""
+
+
 def test_contamination_with_other_values(spark):
     item = "A train leaves the station at 9 and covers 120 km before it meets Robert who walked 7 km from the village"
     other = item.replace("120", "340").replace("Robert", "Selma").replace("7", "8")
@@ -146,6 +175,33 @@ def test_personal_data(spark, tmp_path):
     assert masked[len(ODD)] == expected
 
 
+def plain_spans(text):
+    """Personal data by the patterns alone, read by Python's own expressions."""
+    digits = lambda value: [int(c) for c in value if c in "0123456789"]
+    luhn = lambda value: sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits(value)))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(v)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m[0])]
+
+
+def test_patterns_match_a_plain_search(spark, tmp_path):
+    """Made-up texts of pieces that can join to personal data."""
+    rng = random.Random(9)
+    pieces = [LUHN_VALID, "4111-1111", "10.0.0.255", "1.2", "300", "0010", "+1", "+49 (30) 12", "555", "a.b", "c-d", "é", "🙂", "x@y", *"@@..-- ()+%_7\n"]
+    texts = ODD + ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(500)]
+    docs(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        spans = plain_spans(text or "")
+        assert tuple(rows[i])[1:5] == tuple(sum(s[0] == kind for s in spans) for kind in ("email", "ip", "card", "phone")), text
+        assert rows[i].base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest(), text
+
+
 def luhn_number(rng):
     """A made-up number that passes the Luhn check."""
     start = "4" + "".join(rng.choices("0123456789", k=14))
@@ -181,6 +237,16 @@ def test_contexts_with_many_unknown_identifiers(spark):
     assert not any(found[i] for i in range(first, first + len(dates)))
 
 
+def test_contexts_of_several_words(spark):
+    """In these made-up texts ``on`` stands before dates and numbers alike; the words around it tell them apart."""
+    known = [f"ring on +1 555 01{i} 9999" for i in range(10, 30)] + [f"on +1 555 02{i} 9999 after" for i in range(10, 30)]
+    dates = [f"born on 2024-{m:02}-{d} in" for m in range(1, 13) for d in range(10, 20)]
+    asked = ["ring on 555 0110 77", "on 555 0111 77 after", "on 555 0112 77", "born on 555 0113 77 in"]
+    found = {r.doc_id: r.learned or [] for r in find_personal_data(docs(spark, known + dates + asked)).collect()}
+    first = len(known) + len(dates)
+    assert [[s.kind for s in found[first + i]] for i in range(4)] == [["phone"], ["phone"], [], []]
+
+
 def test_personal_data_in_long_runs(spark):
     """Runs of one sort of character neither end the task nor take quadratic time."""
     runs = ["1" * 200_000, "1 " * 100_000, "1." * 100_000 + "x", "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "+" * 100_000 + "1"]
