@@ -1,14 +1,15 @@
 """Score texts for toxicity with a bidirectional gated recurrent network in numpy.
 
-Each word enters the network as two kinds of input: a score of the whole word and scores of
-its four-character pieces (largest and mean), all learned from labelled texts. Gated
-recurrent units read a window of words in both directions, attention pools their states, and
+Each word enters the network as a learned vector of the whole word and one of its most telling
+piece of four characters, beside counted scores of the word and its pieces. Gated recurrent
+units read a window of words in both directions, attention pools their states, and
 a logistic unit gives the window's score. Windows of 32 words overlap by half and cover the
 whole text; a text is as toxic as its worst window.
 
-Fitting runs on the driver from a bounded sample (``per_class`` texts with each label): one
-half gives the word scores, the other trains the network, so the network sees scores of
-texts they were not counted on. A toxic text need not be toxic everywhere, so training goes
+Fitting runs on the driver from a bounded sample (``per_class`` texts with each label). The
+vectors are trained together with the network. While it trains, each half of the sample has scores
+counted on the other half, so the network sees scores of texts they were not counted on;
+afterwards they are counted on all. A toxic text need not be toxic everywhere, so training goes
 over the window of each text that scores highest at the time.
 """
 
@@ -28,9 +29,12 @@ from stridekit.sources.tables import read_table
 
 WINDOW, STRIDE = 32, 16
 STATES = 8
-INPUTS = 4
+COUNTED = 3
+VECTOR = 2
+INPUTS = COUNTED + 2 * VECTOR + 1
 BUCKETS = 1 << 18
 PIECE = 4
+VECTOR_RATE = 1.0
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -49,12 +53,12 @@ def _buckets(texts: Texts):
 
 
 class ToxicityModel:
-    """Word and piece scores and the network's weights; small enough to send to every task."""
+    """Scores and vectors of words and pieces and the network's weights; small enough to send to every task."""
 
     def __init__(self, texts: Sequence[str], toxic: Sequence[int], seed: int = 7):
         toxic = np.array(toxic, dtype=bool)
-        counted = np.arange(len(texts)) % 2 == 0
-        self.word_scores, self.piece_scores = self._scores([t for t, c in zip(texts, counted) if c], toxic[counted])
+        self.scores = self._scores(texts, toxic)
+        self.vectors = np.zeros((2, BUCKETS, VECTOR), np.float32)
         rng = np.random.default_rng(seed)
         self.weights = {}
         for side in ("ahead", "back"):
@@ -66,9 +70,10 @@ class ToxicityModel:
         self.weights["out_bias"] = np.zeros((1, 1))
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
         self.slope, self.shift = 1.0, 0.0
-        self._train([t for t, c in zip(texts, counted) if not c], toxic[~counted], rng)
+        self._train(texts, toxic, rng)
 
-    def _scores(self, texts: Sequence[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def _scores(texts: Sequence[str], toxic: np.ndarray) -> np.ndarray:
         """Log ratio of the shares of toxic and of other texts that hold a word or piece."""
         counts = np.zeros((2, 2, BUCKETS))
         for buffer in text_buffers(pa.array(texts, pa.string())):
@@ -80,26 +85,33 @@ class ToxicityModel:
         n = np.array([max(1, (~toxic).sum()), max(1, toxic.sum())], dtype=float)
         even = 4 * n / n.sum()  # holds back words seen only a few times
         rate = (counts + even[None, :, None]) / n[None, :, None]
-        scores = np.log(rate[:, 1] / rate[:, 0]).astype(np.float32)
-        return scores[0], scores[1]
+        return np.log(rate[:, 1] / rate[:, 0]).astype(np.float32)
 
-    def _inputs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """One column per word, and where each text's words begin."""
+    @staticmethod
+    def _read(texts: Texts, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counted scores and the buckets (of the word and its most telling piece), a column per
+        word, and where each text's words begin."""
         words, whole, pieces = _buckets(texts)
         if not len(words.starts):
-            return np.zeros((INPUTS, 0), np.float32), words.first
-        piece = self.piece_scores[pieces]
-        lengths = words.ends - words.starts
+            return np.zeros((COUNTED, 0), np.float32), np.zeros((2, 0), np.int64), words.first
+        piece = scores[1][pieces]
         # Pieces count from each place where all of a piece lies in the word; a shorter word
         # has one, which then includes what follows it.
         last = np.maximum(words.starts + 1, words.ends - PIECE + 1)
         bounds = np.stack([words.starts, np.minimum(last, len(piece) - 1)], axis=1).ravel()
-        largest = np.maximum.reduceat(piece, bounds)[::2]
+        ranked = ((piece * 2**20).astype(np.int64) << 18) | pieces.astype(np.int64)
+        telling = np.maximum.reduceat(ranked, bounds)[::2] & (BUCKETS - 1)
         sums = np.append(0.0, np.cumsum(piece, dtype=np.float64))
         mean = (sums[last] - sums[words.starts]) / (last - words.starts)
-        short = lengths < PIECE
-        rows = [self.word_scores[whole], np.where(short, 0, largest), np.where(short, 0, mean), np.ones(len(whole))]
-        return np.stack(rows).astype(np.float32), words.first
+        short = words.ends - words.starts < PIECE
+        telling[short] = 0
+        counted = np.stack([scores[0][whole], np.where(short, 0, scores[1][telling]), np.where(short, 0, mean)])
+        return counted.astype(np.float32), np.stack([whole, telling]), words.first
+
+    def _inputs(self, counted: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """All inputs, a column per word; the last is 1 and tells words from padding."""
+        learned = [self.vectors[k][buckets[k]].T for k in (0, 1)]
+        return np.concatenate([counted, *learned, np.ones((1, counted.shape[1]), np.float32)])
 
     @staticmethod
     def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,9 +123,10 @@ class ToxicityModel:
         start = first[:-1][text] + number * STRIDE
         return text, start, np.minimum(WINDOW, first[1:][text] - start)
 
-    def _gather(self, inputs: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    @staticmethod
+    def _gather(inputs: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Inputs as (word in window, input, window); places past a text's end are zero."""
-        padded = np.concatenate([inputs, np.zeros((INPUTS, 1), np.float32)], axis=1)
+        padded = np.concatenate([inputs, np.zeros((len(inputs), 1), inputs.dtype)], axis=1)
         step = np.arange(WINDOW)[:, None]
         at = np.where(step < size, start + step, inputs.shape[1])
         return padded[:, at].transpose(1, 0, 2)
@@ -144,7 +157,7 @@ class ToxicityModel:
         return (logits, states, attention, pooled, kept) if keep else logits
 
     def _gradient(self, x: np.ndarray, target: np.ndarray, share: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the weighted logistic loss by going back through the windows."""
+        """Gradient of the weighted logistic loss by going back through the windows; ``inputs`` is that of ``x``."""
         w = self.weights
         logits, states, attention, pooled, kept = self._forward(x, keep=True)
         d_logit = ((_sigmoid(logits) - target) * share)[None]
@@ -152,6 +165,7 @@ class ToxicityModel:
         d_pooled = w["out"].T @ d_logit
         d_attention = np.einsum("sn,tsn->tn", d_pooled, states)
         d_attention = attention * (d_attention - (attention * d_attention).sum(axis=0))
+        d_x = np.zeros_like(x)
         out["attend"] = np.einsum("tn,tsn->s", d_attention, states)[None]
         d_states = attention[:, None] * d_pooled[None] + d_attention[:, None] * w["attend"].T[None]
         for side, order, rows in (("ahead", range(WINDOW - 1, -1, -1), slice(0, STATES)), ("back", range(WINDOW), slice(STATES, 2 * STATES))):
@@ -166,42 +180,57 @@ class ToxicityModel:
                 d_a = np.concatenate([d_reset, d_update, d_new])
                 d_b = np.concatenate([d_reset, d_update, d_new * reset])
                 into += d_a @ x[t].T
+                d_x[t] += w[f"{side}_in"].T @ d_a
                 bias += d_a.sum(axis=1, keepdims=True)
                 state += d_b @ h.T
                 d_h = d_h * update + w[f"{side}_state"].T @ d_b
             out |= {f"{side}_in": into, f"{side}_state": state, f"{side}_bias": bias}
-        return out
+        return out | {"inputs": d_x}
 
     def _train(self, texts: Sequence[str], toxic: np.ndarray, rng, epochs: int = 10, batch: int = 128, rate: float = 0.01) -> None:
-        buffers = [(b.first_row, *self._inputs(b)) for b in text_buffers(pa.array(texts, pa.string()))]
+        halves = [np.arange(k, len(texts), 2) for k in (0, 1)]
+        read = []
+        for own, other in (halves, halves[::-1]):
+            scores = self._scores([texts[i] for i in other], toxic[other])
+            buffers = text_buffers(pa.array([texts[i] for i in own], pa.string()))
+            read += [(own[b.first_row : b.first_row + len(b)], *self._read(b, scores)) for b in buffers]
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.weights.items()}
         share = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())).astype(np.float32) * len(toxic)
+        learned = slice(COUNTED, COUNTED + 2 * VECTOR)
         step = 0
         for epoch in range(epochs):
-            windows, owners = [], []
-            for row, inputs, first in buffers:
+            windows, places, owners = [], [], []
+            for rows, counted, buckets, first in read:
                 text, start, size = self._windows(first)
-                x = self._gather(inputs, start, size)
-                rank = self._forward(x) if epoch else x[:, :2].max(axis=(0, 1))
+                inputs = self._inputs(counted, buckets)
+                rank = self._window_logits(inputs, start, size) if epoch else self._gather(counted[:2], start, size).max(axis=(0, 1))
                 order = np.lexsort((-rank, text))
                 best = order[np.searchsorted(text[order], np.arange(len(first) - 1))]
-                windows.append(x[:, :, best])
-                owners.append(row + np.arange(len(first) - 1))
+                windows.append(self._gather(inputs, start[best], size[best]))
+                places.append(self._gather(buckets, start[best], size[best]))
+                owners.append(rows)
             if not windows:
                 return
-            x, owner = np.concatenate(windows, axis=2), np.concatenate(owners)
+            x, place, owner = np.concatenate(windows, axis=2), np.concatenate(places, axis=2), np.concatenate(owners)
             order = rng.permutation(len(owner))
             for at in range(0, len(order), batch):
                 rows = order[at : at + batch]
                 step += 1
-                found = self._gradient(x[:, :, rows], toxic[owner[rows]].astype(np.float32), share[owner[rows]] / len(rows))
+                now, near = x[:, :, rows], place[:, :, rows]
+                filled = now[:, -1:]
+                now[:, learned] = filled * np.concatenate([self.vectors[k][near[:, k]].transpose(0, 2, 1) for k in (0, 1)], axis=1)
+                found = self._gradient(now, toxic[owner[rows]].astype(np.float32), share[owner[rows]] / len(rows))
+                slopes = (found.pop("inputs")[:, learned] * filled).transpose(0, 2, 1)
+                for k in (0, 1):
+                    np.add.at(self.vectors[k], near[:, k], -VECTOR_RATE * slopes[..., k * VECTOR : (k + 1) * VECTOR])
                 for key, slope in found.items():
                     first_moment, second_moment = moments[key]
                     first_moment += 0.1 * (slope - first_moment)
                     second_moment += 0.01 * (slope * slope - second_moment)
                     fair = np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                     self.weights[key] -= (rate * fair * first_moment / (np.sqrt(second_moment) + 1e-8)).astype(np.float32)
-        self._calibrate(np.concatenate([self.text_logits(b) for b in text_buffers(pa.array(texts, pa.string()))]), toxic)
+        logits = np.concatenate([self._logits(*r[1:]) for r in read])
+        self._calibrate(logits, toxic[np.concatenate([r[0] for r in read])])
 
     def _calibrate(self, logits: np.ndarray, toxic: np.ndarray) -> None:
         """Put score 0.5 where the fewest texts of the sample fall on the wrong side."""
@@ -213,17 +242,18 @@ class ToxicityModel:
         low, high = ordered[max(0, cut - 1)], ordered[min(cut, len(ordered) - 1)]
         self.shift = float(-(low + high) / 2)
 
-    def text_logits(self, texts: Texts, at_once: int = 8192) -> np.ndarray:
+    def _window_logits(self, inputs: np.ndarray, start: np.ndarray, size: np.ndarray, at_once: int = 8192) -> np.ndarray:
+        parts = [slice(i, i + at_once) for i in range(0, len(start), at_once)]
+        return np.concatenate([self._forward(self._gather(inputs, start[p], size[p])) for p in parts])
+
+    def _logits(self, counted: np.ndarray, buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Largest window logit of each text."""
-        inputs, first = self._inputs(texts)
         text, start, size = self._windows(first)
-        logits = np.concatenate([
-            self._forward(self._gather(inputs, start[i : i + at_once], size[i : i + at_once])) for i in range(0, len(start), at_once)
-        ])
-        return np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(texts))))
+        logits = self._window_logits(self._inputs(counted, buckets), start, size)
+        return np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(first) - 1)))
 
     def score(self, texts: Texts) -> np.ndarray:
-        return _sigmoid(self.slope * (self.text_logits(texts).astype(np.float64) + self.shift))
+        return _sigmoid(self.slope * (self._logits(*self._read(texts, self.scores)).astype(np.float64) + self.shift))
 
 
 def with_toxicity(docs: DataFrame, labelled: DataFrame, name: str = "score", per_class: int = 3000, keep: Sequence[str] | None = None) -> DataFrame:
