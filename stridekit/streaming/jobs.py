@@ -16,6 +16,7 @@ from stridekit.plans.cleaning import CLEAN_COLUMNS, clean_results
 from stridekit.plans.points import share_within
 from stridekit.plans.races import RACE, participation, rank_races
 from stridekit.sources.results import parse_result_lines
+from stridekit.sources.tables import table_path
 from stridekit.streaming.storage import append, fresh_run_dir
 
 COUNT_SCHEMA = "city string, year string, distance string, participants bigint"
@@ -39,7 +40,12 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def table_stream(tables_dir: str, table: str) -> dict:
-    return {"source": tables_dir, "file_glob": f"{table}.parquet"}
+    """A table as the source of a stream, be it one Parquet file or a folder of them.
+
+    Spark streams from folders or from patterns, so the table's name is written as a pattern
+    that only this name matches.
+    """
+    return {"source": table_path(tables_dir, f"{{{table}}}")}
 
 
 def trigger(writer, available_now: bool):

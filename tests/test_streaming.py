@@ -1,8 +1,10 @@
 """Streaming and incremental jobs: restarts lose nothing and double nothing."""
 
 import pyspark.sql.functions as F
+import pytest
 from pyspark.sql import Window
 
+from stridekit.plans.catalog import QUERIES
 from stridekit.plans.cleaning import clean_results
 from stridekit.plans.races import participation
 from stridekit.plans.points import share_within
@@ -144,6 +146,18 @@ def test_stream_queries_equal_batch_queries_on_odd_tables(spark, odd_dir):
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
+SEVERAL_FILES = {
+    "stream_clean_race_files": "race_files",
+}
+
+
+@pytest.mark.parametrize("query", SEVERAL_FILES)
+def test_streams_read_tables_of_several_files(spark, sf001, tmp_path, query):
+    table = SEVERAL_FILES[query]
+    read_table(spark, sf001, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert_same_rows(spark_rows(QUERIES[query](spark, str(tmp_path))), spark_rows(QUERIES[query](spark, sf001)))
+
+
 def test_incremental_batch_without_kept_rows(spark, tmp_path):
     """Made-up versions of one file: only the second has a result."""
     source, table, progress = (str(tmp_path / n) for n in ("source", "table", "progress"))
