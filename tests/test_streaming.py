@@ -148,6 +148,7 @@ def test_stream_queries_equal_batch_queries_on_odd_tables(spark, odd_dir):
 
 SEVERAL_FILES = {
     "stream_clean_race_files": "race_files",
+    "stream_monthly_deliveries": "race_files",
 }
 
 
