@@ -149,6 +149,7 @@ def test_stream_queries_equal_batch_queries_on_odd_tables(spark, odd_dir):
 SEVERAL_FILES = {
     "stream_clean_race_files": "race_files",
     "stream_monthly_deliveries": "race_files",
+    "stream_race_participation": "result_lines",
 }
 
 
