@@ -150,6 +150,7 @@ SEVERAL_FILES = {
     "stream_clean_race_files": "race_files",
     "stream_monthly_deliveries": "race_files",
     "stream_race_participation": "result_lines",
+    "stream_share_within_radius": "points",
 }
 
 
