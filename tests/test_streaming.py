@@ -151,6 +151,7 @@ SEVERAL_FILES = {
     "stream_monthly_deliveries": "race_files",
     "stream_race_participation": "result_lines",
     "stream_share_within_radius": "points",
+    "stream_top_races": "result_lines",
 }
 
 
