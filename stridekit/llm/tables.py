@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -116,8 +117,8 @@ def map_texts(rows: DataFrame, text: str, schema: str | StructType, start) -> Da
     return rows.mapInArrow(run, schema)
 
 
-def labelled_sample(docs: DataFrame, labelled: DataFrame, label: str, per_label: int) -> list:
-    """At most ``per_label`` texts of each label value for fitting a model on the driver.
+def _labelled_texts(docs: DataFrame, labelled: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``_id, _label, text`` of at most ``per_label`` ids of each label value.
 
     ``labelled`` has ``doc_id`` and ``label``. Rows are picked by a hash of the id, so the
     pick is the same in every run; only the picked ids are joined with the texts. Hashes are
@@ -133,5 +134,30 @@ def labelled_sample(docs: DataFrame, labelled: DataFrame, label: str, per_label:
     picked = picked.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_label).drop("_place")
     picked = picked.toDF("_id", "_label")
     found = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id"))
-    rows = found.select("_id", "_label", "text").collect()
+    return found.select("_id", "_label", "text")
+
+
+def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(((r[0], r[1], r[2] or "") for r in rows), key=lambda r: (r[0], str(r[1]), r[2]))
+
+
+def labelled_sample(docs: DataFrame, labelled: DataFrame, label: str, per_label: int) -> list:
+    """At most ``per_label`` texts of each label value for fitting a model on the driver."""
+    return _in_order(_labelled_texts(docs, labelled, label, per_label).collect())
+
+
+def fit_in_task(docs: DataFrame, labelled: DataFrame, label: str, per_label: int, fit: Callable[[list, list], object]) -> object:
+    """What ``fit(texts, labels)`` returns for at most ``per_label`` texts of each label value.
+
+    One task fits, so neither the texts nor what fitting needs takes memory on the driver,
+    which gets the model alone.
+    """
+
+    def run(batches):
+        rows = _in_order(r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
+        model = pickle.dumps(fit([r[2] for r in rows], [r[1] for r in rows]))
+        yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
+
+    sample = _labelled_texts(docs, labelled, label, per_label).repartition(1)
+    fitted = sample.mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else None

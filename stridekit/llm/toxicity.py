@@ -6,7 +6,7 @@ units read a window of words in both directions, attention pools their states, a
 a logistic unit gives the window's score. Windows of 32 words overlap by half and cover the
 whole text; a text is as toxic as its worst window.
 
-Fitting runs on the driver from a bounded sample (``per_class`` texts with each label). The
+One task fits the model to a bounded sample (``per_class`` texts with each label). The
 vectors are trained together with the network. While it trains, each half of the sample has scores
 counted on the other half, so the network sees scores of texts they were not counted on;
 afterwards they are counted on all. A toxic text need not be toxic everywhere, so training goes
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from stridekit.llm.tables import labelled_sample, map_texts
+from stridekit.llm.tables import fit_in_task, map_texts
 from stridekit.llm.text_arrays import LETTER_OR_DIGIT, LOWER_ASCII, Texts, find_words, text_buffers, word_hashes
 from stridekit.sources.tables import read_table
 
@@ -256,6 +256,10 @@ class ToxicityModel:
         return _sigmoid(self.slope * (self._logits(*self._read(texts, self.scores)).astype(np.float64) + self.shift))
 
 
+def _fit(texts: list[str], toxic: list[int]) -> ToxicityModel | None:
+    return ToxicityModel(texts, toxic) if len(set(toxic)) > 1 and len(texts) >= 4 else None
+
+
 def with_toxicity(docs: DataFrame, labelled: DataFrame, name: str = "score", per_class: int = 3000, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` (``doc_id, text``; all columns or those of ``keep``) with the score of each row, 0 to 1, as ``name``.
 
@@ -264,9 +268,7 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, name: str = "score", per
     labels nothing can be learned and every score is 0. Repeated rows are answered each.
     """
     keep = list(docs.columns if keep is None else keep)
-    sample = labelled_sample(docs, labelled, "toxic", per_class)
-    both = len({r[1] for r in sample}) > 1 and len(sample) >= 4
-    model = docs.sparkSession.sparkContext.broadcast(ToxicityModel([r[2] for r in sample], [r[1] for r in sample]) if both else None)
+    model = docs.sparkSession.sparkContext.broadcast(fit_in_task(docs, labelled, "toxic", per_class, _fit))
 
     def start():
         def step(rows, texts):

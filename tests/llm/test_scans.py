@@ -14,7 +14,7 @@ from stridekit.llm.contamination import contaminated
 from stridekit.llm.languages import identify_languages
 from stridekit.llm.licenses import NAMES, document_licenses, license_scan, read_notices
 from stridekit.llm.personal_data import document_personal_data, find_personal_data, mask_personal_data
-from stridekit.llm.toxicity import score_toxicity
+from stridekit.llm.toxicity import ToxicityModel, score_toxicity
 
 ODD = [None, "", " ", "İstanbul ΣΑΣ ﬁ é 1½ don't 'S", "a<|endoftext|>b <|x", "\x1c\x85​　z", "日本語 text 🙂🙂", "x" * 5000]
 
@@ -301,3 +301,16 @@ def test_toxicity(spark):
     assert sum(right) >= 0.95 * len(right)
     assert all(0 <= s <= 1 for s in rows.values()) and len(rows) == 802
     assert {r.score for r in score_toxicity(docs(spark, texts[:3]), labels.limit(0)).collect()} == {0.0}
+
+
+def test_toxicity_is_learned_in_a_task(spark, monkeypatch):
+    """Fitting takes much memory, which the driver must not need."""
+
+    def here(*_):
+        raise AssertionError("fitted on the driver")
+
+    monkeypatch.setattr(ToxicityModel, "__init__", here)
+    texts = ["a kind word" if i % 3 else "a vile word" for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
+    rows = score_toxicity(docs(spark, texts), labels).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 3 == 0) for r in rows) and len(rows) == 60
